@@ -74,7 +74,8 @@ def upsert_items(
 
     `update_order` ranks several updates of one key (the largest wins), e.g.
     landing time and file. Target rows always lose to an update. `extra` names
-    update columns carried into the result (null for target rows). The result
+    update columns carried into the result (taken from the target when it has
+    them, else null for target rows). The result
     gains `origin`: 'update' or 'store'. Re-applying the same updates yields the
     same table.
     """
@@ -94,7 +95,10 @@ def upsert_items(
         F.struct(*tgt_order).alias("_prio"),
         F.struct(
             *value_cols,
-            *[F.lit(None).cast(updates.schema[e].dataType).alias(e) for e in extra],
+            *[
+                (F.col(e) if e in target.columns else F.lit(None).cast(updates.schema[e].dataType)).alias(e)
+                for e in extra
+            ],
             F.lit("store").alias("origin"),
         ).alias("_v"),
     )

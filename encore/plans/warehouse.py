@@ -273,3 +273,31 @@ def incremental_daily_kpis(spark, root):
         rows = enrich.enrich_listens(listens, t.songs, t.users)
         cumulative.apply_load(spark, rows, enriched_path, {"genre_stats": kpi_path}, load_id)
     return cumulative.read_kpis(spark, kpi_path)
+
+
+# CSV round trips
+
+
+def enriched_csv_roundtrip(spark, root):
+    """Enriched listens written as headered CSV and read back, typed."""
+    from encore.plans.files import ENRICHED_SCHEMA
+    from encore.sources.csv import read_csv, write_csv
+
+    path = scratch_path(spark, "enriched_csv")
+    write_csv(enriched_all(spark, root), path)
+    return read_csv(spark, path, ENRICHED_SCHEMA)
+
+
+def kpi_csv_roundtrip(spark, root):
+    """Both KPI tables written under one result root; the genre KPIs read back."""
+    from encore.sources.csv import read_csv, write_csv
+
+    result_root = scratch_path(spark, "kpis_csv")
+    enriched = enriched_all(spark, root)
+    write_csv(kpis.genre_stats(enriched), f"{result_root}/genre_stats")
+    write_csv(kpis.top_songs_per_genre(enriched), f"{result_root}/top_songs_per_genre")
+    schema = (
+        "day TIMESTAMP, track_genre STRING, listen_count BIGINT, unique_listeners BIGINT, "
+        "total_listen_time BIGINT, avg_listen_time_per_user DOUBLE"
+    )
+    return read_csv(spark, f"{result_root}/genre_stats", schema)
