@@ -11,7 +11,22 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table `name` below `root`; Catalyst prunes columns and pushes filters."""
-    return spark.read.parquet(table_path(root, name))
+    return with_parallelism(spark.read.parquet(table_path(root, name)))
+
+
+def with_parallelism(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A table stored as a single row group is read by a single task, and every
+    per-row expression before the first shuffle would run there. When the scan
+    has fewer input partitions than the default parallelism, the rows are
+    redistributed round-robin once; a large table already has many splits and
+    is returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 class Tables:
