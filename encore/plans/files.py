@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from encore.operators import enrich, kpis, manifest, serving
 from encore.session import use_utc
-from encore.sources.csv import read_csv, scan_result_parts, write_csv
+from encore.sinks.csv import write_csv
+from encore.sources.csv import read_csv, scan_result_parts
 from encore.sources.landing import list_landing, read_listen_files
 
 ENRICHED_SCHEMA = (

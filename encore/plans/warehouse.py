@@ -281,7 +281,8 @@ def incremental_daily_kpis(spark, root):
 def enriched_csv_roundtrip(spark, root):
     """Enriched listens written as headered CSV and read back, typed."""
     from encore.plans.files import ENRICHED_SCHEMA
-    from encore.sources.csv import read_csv, write_csv
+    from encore.sinks.csv import write_csv
+    from encore.sources.csv import read_csv
 
     path = scratch_path(spark, "enriched_csv")
     write_csv(enriched_all(spark, root), path)
@@ -290,7 +291,8 @@ def enriched_csv_roundtrip(spark, root):
 
 def kpi_csv_roundtrip(spark, root):
     """Both KPI tables written under one result root; the genre KPIs read back."""
-    from encore.sources.csv import read_csv, write_csv
+    from encore.sinks.csv import write_csv
+    from encore.sources.csv import read_csv
 
     result_root = scratch_path(spark, "kpis_csv")
     enriched = enriched_all(spark, root)

@@ -1,4 +1,4 @@
-"""Comma-separated files written and read without losing text.
+"""Comma-separated files read back without losing text (see encore.sinks.csv).
 
 The reader and writer options make a round trip exact: quotes are doubled as in
 RFC 4180 instead of backslash-escaped, edge spaces are kept, timestamps carry
@@ -22,11 +22,6 @@ CSV_OPTIONS = {
     "escape": '"',
     "timestampFormat": TIMESTAMP_FORMAT,
 }
-WRITE_OPTIONS = {
-    **CSV_OPTIONS,
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
 READ_OPTIONS = {
     **CSV_OPTIONS,
     "multiLine": "true",
@@ -40,25 +35,6 @@ def string_schema(columns: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])
 
 
-def write_csv(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), balance: bool = True
-) -> None:
-    """Overwrite `path` with headered CSV; with `partition_by`, only those partitions.
-
-    Partitioned writes are rebalanced on the partition columns first: AQE splits
-    a partition value holding many rows and merges small ones, so no task writes
-    a third of the data and no task writes one file per partition value.
-    """
-    out = df
-    if partition_by and balance:
-        out = df.hint("rebalance", *partition_by)
-    writer = out.write.mode("overwrite").options(**WRITE_OPTIONS)
-    if partition_by:
-        out.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        writer = writer.partitionBy(*partition_by)
-    writer.csv(path)
-
-
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, **options) -> DataFrame:
     """Read CSV this library wrote, typed by `schema`."""
     return spark.read.options(**{**READ_OPTIONS, **options}).schema(schema).csv(path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import manifest
 from encore.operators.union import union_parts
+from encore.sinks.csv import write_csv
 from encore.sources import csv as csvio
 from encore.sources.landing import list_landing, read_listen_files
 
@@ -72,8 +73,8 @@ TRICKY_SCHEMA = "a string, b string, c string, d string, e string, n bigint, t t
 def test_csv_round_trip_is_exact(spark, tmp_root):
     df = spark.createDataFrame(TRICKY, TRICKY_SCHEMA)
     path = os.path.join(tmp_root, "rt")
-    csvio.write_csv(df, path)
-    csvio.write_csv(df, path)
+    write_csv(df, path)
+    write_csv(df, path)
     back = csvio.read_csv(spark, path, TRICKY_SCHEMA)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 
@@ -81,7 +82,7 @@ def test_csv_round_trip_is_exact(spark, tmp_root):
 def test_result_parts_skip_markers_and_fail_when_empty(spark, tmp_root):
     df = spark.createDataFrame([(1, "x"), (2, "y"), (2, "y")], "n int, s string").repartition(3)
     path = os.path.join(tmp_root, "parts")
-    csvio.write_csv(df, path)
+    write_csv(df, path)
     _write(os.path.join(path, "notes.txt"), "not a part\n")
     back = csvio.scan_result_parts(spark, path, "n int, s string")
     assert sorted(map(tuple, back.collect())) == [(1, "x"), (2, "y"), (2, "y")]
