@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import enrich, kpis, manifest, serving
 from encore.session import use_utc
+from encore.sinks import serving as serving_table
 from encore.sinks.csv import write_csv
 from encore.sources.csv import read_csv, scan_result_parts
 from encore.sources.landing import list_landing, read_listen_files
@@ -172,8 +173,9 @@ def load_serving(
 ) -> tuple[DataFrame, DataFrame]:
     """Upsert one KPI result set into its serving table, file by file in landing order.
 
-    Returns the merged table (read back from its new location) and the number
-    of items put per file. A failing write raises and fails the load.
+    The serving table starts as a copy of `store` and is updated in place, day
+    by day. Returns the table and the number of items put per file. A failing
+    write raises and fails the load; rerunning the load gives the same table.
     """
     if table == "genre_stats":
         items = serving.genre_stats_items(results, by=["source_key"])
@@ -182,18 +184,21 @@ def load_serving(
         items = serving.top_songs_items(results, by=["source_key"])
         key, attrs = serving.TOP_SONGS_KEY, serving.TOP_ITEM_COLUMNS
     items = items.join(prep.routes.select("source_key", "landed_at"), "source_key")
-    merged = serving.upsert_items(
-        store.select(*attrs),
+    path = run.serving(table)
+    serving_table.initialise(
+        store.select(*attrs).withColumn("source_key", F.lit(None).cast("string")), path, [*attrs, "source_key"]
+    )
+    serving_table.upsert(
+        spark,
+        path,
         items,
         key,
         attrs,
         update_order=[F.col("landed_at"), F.col("source_key")],
         extra=["source_key"],
     )
-    path = run.serving(table)
-    merged.write.mode("overwrite").parquet(path)
     counts = items.groupBy("source_key").agg(F.count(F.lit(1)).alias("items"))
-    return spark.read.parquet(path).drop("origin"), counts
+    return serving_table.read(spark, path), counts
 
 
 def archive_files(spark: SparkSession, run: Run, man: DataFrame, archive_root: str) -> DataFrame:

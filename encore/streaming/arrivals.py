@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from encore.operators import enrich, kpis, manifest, serving
 from encore.plans import cumulative
 from encore.session import use_utc
+from encore.sinks import serving as serving_table
 from encore.sources.landing import BINARY_FILE_SCHEMA, inventory_of, read_listen_files
 
 MAX_FILES_PER_TRIGGER = 3
@@ -166,52 +167,38 @@ def per_file_kpis(
     return handle
 
 
-def latest_version(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    """The serving table as of the last batch before `before`, if any."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
-        return None
-    prior = df.where(F.col(BATCH) < before)
-    last = prior.agg(F.max(BATCH)).collect()[0][0]
-    if last is None:
-        return None
-    return prior.where(F.col(BATCH) == last).drop(BATCH)
-
-
 def serving_upsert(
     path: str, store: DataFrame, snaps: Snapshots, table: str
 ) -> Callable[[BatchContext], None]:
-    """Upsert the batch's per-file items into a serving table kept as versions.
+    """Upsert the batch's per-file items into a day-partitioned serving table.
 
-    Version b is version b-1 (or the initial store) merged with batch b's items
-    in arrival order, written as partition b. A replayed batch rebuilds the same
-    version from the same predecessor.
+    The table starts as a copy of `store`. Each batch merges its items, in
+    arrival order within the batch, into the days they touch; a replayed batch
+    applies the same items again, which changes nothing.
     """
+    attrs = serving.GENRE_ITEM_COLUMNS if table == "genre_stats" else serving.TOP_ITEM_COLUMNS
+    serving_table.initialise(store.withColumn("source_key", F.lit(None).cast("string")), path, [*attrs, "source_key"])
 
     def handle(ctx: BatchContext) -> None:
-        spark = ctx.spark
         enriched = ctx.enriched(snaps)
         if table == "genre_stats":
             items = serving.genre_stats_items(kpis.genre_stats(enriched, by=["source_key"]), by=["source_key"])
-            key, attrs = serving.GENRE_STATS_KEY, serving.GENRE_ITEM_COLUMNS
+            key = serving.GENRE_STATS_KEY
         else:
             items = serving.top_songs_items(
                 kpis.top_songs_per_genre(enriched, by=["source_key"]), by=["source_key"]
             )
-            key, attrs = serving.TOP_SONGS_KEY, serving.TOP_ITEM_COLUMNS
+            key = serving.TOP_SONGS_KEY
         items = items.join(ctx.accepted.select("source_key", "landed_at"), "source_key")
-        previous = latest_version(spark, path, ctx.batch_id)
-        base = store.select(*attrs) if previous is None else previous
-        merged = serving.upsert_items(
-            base,
+        serving_table.upsert(
+            ctx.spark,
+            path,
             items,
             key,
             attrs,
             update_order=[F.col("landed_at"), F.col("source_key")],
             extra=["source_key"],
         )
-        overwrite_partition(merged.drop("origin"), path, ctx.batch_id)
 
     return handle
 
@@ -235,10 +222,3 @@ def chain(*handlers: Callable[[BatchContext], None]) -> Callable[[BatchContext],
             h(ctx)
 
     return handle
-
-
-def read_versions(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of a versioned serving table."""
-    df = spark.read.parquet(path)
-    last = df.agg(F.max(BATCH)).collect()[0][0]
-    return df.where(F.col(BATCH) == last).drop(BATCH)

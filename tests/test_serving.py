@@ -53,13 +53,14 @@ def test_later_update_wins(spark):
 
 def test_item_json_keeps_nulls(spark):
     items = warehouse.genre_stats_items(spark, data_dir("sf0.01"))
-    js = serving.item_json(items, serving.GENRE_STATS_KEY, serving.GENRE_ITEM_COLUMNS)
-    pairs = items.join(js, ["day", "track_genre"]).collect()
-    assert len(pairs) == items.count()
-    for r in pairs:
+    cols = serving.GENRE_ITEM_COLUMNS
+    rows = serving.item_json(items, cols, cols).collect()
+    assert len(rows) == items.count()
+    assert any(r["total_listen_time"] is None for r in rows)
+    for r in rows:
         parsed = json.loads(r["item"])
-        assert set(parsed) == set(serving.GENRE_ITEM_COLUMNS)
-        for c in serving.GENRE_ITEM_COLUMNS:
+        assert set(parsed) == set(cols)
+        for c in cols:
             assert parsed[c] == r[c]
 
 
@@ -71,3 +72,25 @@ def test_item_texts(spark):
         | ~F.col("listen_count").rlike(r"^\d+$")
     )
     assert bad.count() == 0
+
+
+def test_day_partitioned_table_rewrites_only_touched_days(spark, tmp_root):
+    from encore.sinks import serving as table
+
+    path = f"{tmp_root}/serving"
+    store = spark.createDataFrame(
+        [
+            ("2024-06-01T00:00:00.000Z", "pop", "A", "9", "1"),
+            ("2024-06-02T00:00:00.000Z", "pop", "B", "8", "1"),
+            (None, "pop", "C", "7", "1"),
+        ],
+        SCHEMA,
+    )
+    table.initialise(store, path, ATTRS)
+    items = spark.createDataFrame([("2024-06-02T00:00:00.000Z", "pop", "X", "1", "1"), (None, "pop", "Y", "2", "1")], SCHEMA)
+    table.upsert(spark, path, items, serving.TOP_SONGS_KEY, ATTRS)
+    once = sorted(map(tuple, table.read(spark, path).collect()), key=str)
+    table.upsert(spark, path, items, serving.TOP_SONGS_KEY, ATTRS)
+    twice = sorted(map(tuple, table.read(spark, path).collect()), key=str)
+    assert once == twice
+    assert sorted(r[2] for r in once) == ["A", "X", "Y"]
