@@ -303,3 +303,12 @@ def kpi_csv_roundtrip(spark, root):
         "total_listen_time BIGINT, avg_listen_time_per_user DOUBLE"
     )
     return read_csv(spark, f"{result_root}/genre_stats", schema)
+
+
+def late_listens(spark, root):
+    t = _t(spark, root)
+    return quality.late_listens(t.listens, t.landing_files)
+
+
+def genre_variants(spark, root):
+    return quality.genre_variants(_t(spark, root).songs)
