@@ -26,7 +26,7 @@ from encore.session import use_utc
 from encore.sinks import serving as serving_table
 from encore.sinks.csv import write_csv
 from encore.sources.csv import read_csv, scan_result_parts
-from encore.sources.landing import list_landing, read_listen_files
+from encore.sources.landing import list_landing, open_path, read_listen_files
 
 ENRICHED_SCHEMA = (
     "source_key STRING, user_id STRING, track_id STRING, listen_time TIMESTAMP, device STRING, "
@@ -201,33 +201,51 @@ def load_serving(
     return serving_table.read(spark, path), counts
 
 
+ARCHIVE_SCHEMA = "bucket STRING, key STRING, archive_key STRING, archived BOOLEAN"
+
+
+def _mover(landing: str, archive_root: str):
+    src_base, dst_base = landing.rstrip("/"), archive_root.rstrip("/")
+
+    def move(batches):
+        import pyarrow.fs as pafs
+
+        for pdf in batches:
+            archive_keys, moved = [], []
+            for bucket, key in zip(pdf["bucket"], pdf["key"]):
+                archive_key = None if key is None else f"archived/{key}"
+                ok = False
+                if bucket is not None and key is not None:
+                    fs, src = open_path(f"{src_base}/{bucket}/{key}")
+                    dst_fs, dst = open_path(f"{dst_base}/{bucket}/{archive_key}")
+                    if fs.get_file_info(src).type == pafs.FileType.File:
+                        dst_fs.create_dir(dst.rsplit("/", 1)[0], recursive=True)
+                        fs.move(src, dst)
+                        ok = True
+                    else:
+                        # a retried task finds its earlier moves done
+                        ok = dst_fs.get_file_info(dst).type == pafs.FileType.File
+                archive_keys.append(archive_key)
+                moved.append(ok)
+            yield pdf.assign(archive_key=archive_keys, archived=moved)
+
+    return move
+
+
 def archive_files(spark: SparkSession, run: Run, man: DataFrame, archive_root: str) -> DataFrame:
     """Move each announced object to <archive_root>/<bucket>/archived/<key>.
 
-    A move is a rename on the file system (a server-side copy and delete on an
-    object store); only metadata passes through the driver. An object that is
-    missing is reported as not archived; it does not fail the run.
+    The moves run in tasks, each on its own share of the objects: a rename on a
+    file system, a server-side copy and delete on an object store. An object
+    that is missing is reported as not archived and does not fail the run. The
+    result is written before it is returned, so it is never recomputed after the
+    objects have moved.
     """
-    pairs = man.select("bucket", "key").distinct().collect()
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path_cls = jvm.org.apache.hadoop.fs.Path
-    rows = []
-    for p in pairs:
-        bucket, key = p["bucket"], p["key"]
-        archive_key = None if key is None else f"archived/{key}"
-        moved = False
-        if bucket is not None and key is not None:
-            src = path_cls(f"{run.landing.rstrip('/')}/{bucket}/{key}")
-            dst = path_cls(f"{archive_root.rstrip('/')}/{bucket}/{archive_key}")
-            fs = src.getFileSystem(conf)
-            if fs.exists(src) and fs.getFileStatus(src).isFile():
-                fs.mkdirs(dst.getParent())
-                moved = bool(fs.rename(src, dst))
-        rows.append((bucket, key, archive_key, moved))
-    return spark.createDataFrame(
-        rows, "bucket STRING, key STRING, archive_key STRING, archived BOOLEAN"
-    )
+    pairs = man.select("bucket", "key").distinct()
+    moved = pairs.mapInPandas(_mover(run.landing, archive_root), ARCHIVE_SCHEMA)
+    path = f"{run.out}/archived"
+    moved.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 @dataclass
@@ -282,8 +300,8 @@ def run_all(
     report_path = f"{run.out}/report"
     report.write.mode("overwrite").parquet(report_path)
     archived = archive_files(spark, run, prep.manifest, archive_root)
-    archived.write.mode("overwrite").parquet(f"{run.out}/archived")
-    archived = spark.read.parquet(f"{run.out}/archived")
+    prep.files.unpersist()
+    prep.routes.unpersist()
     final = spark.read.parquet(report_path).join(archived, ["bucket", "key"], "left").select(
         "bucket",
         "key",
