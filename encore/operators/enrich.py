@@ -84,8 +84,14 @@ def enrich_listens(listens: DataFrame, songs: DataFrame, users: DataFrame) -> Da
     projections of the snapshots run before `distinct`, since they define what a
     duplicate is.
     """
-    with_songs = fill_unknown(join_songs(listens, clean_songs(songs)))
-    with_users = join_users(with_songs, clean_users(users))
+    return enrich_with_clean(listens, clean_songs(songs), clean_users(users))
+
+
+def enrich_with_clean(listens: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
+    """enrich_listens with snapshots already reduced by clean_songs and clean_users,
+    e.g. cleaned once and cached for all batches of a stream."""
+    with_songs = fill_unknown(join_songs(listens, songs))
+    with_users = join_users(with_songs, users)
     return (
         with_users.withColumn("listen_time", parse_listen_time(F.col("listen_time")))
         .withColumn("duration_ms", parse_duration_ms(F.col("duration_ms")))

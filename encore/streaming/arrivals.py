@@ -69,8 +69,24 @@ def overwrite_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "par
 
 @dataclass
 class Snapshots:
+    """The song and user snapshots a stream enriches against.
+
+    They are reduced to their distinct enrichment rows once, on first use, and
+    kept cached for all batches instead of being re-read and re-deduplicated by
+    every micro-batch.
+    """
+
     songs: DataFrame
     users: DataFrame
+    _clean: tuple | None = None
+
+    def clean(self) -> tuple[DataFrame, DataFrame]:
+        if self._clean is None:
+            self._clean = (
+                enrich.clean_songs(self.songs).cache(),
+                enrich.clean_users(self.users).cache(),
+            )
+        return self._clean
 
 
 class BatchContext:
@@ -96,7 +112,8 @@ class BatchContext:
     def enriched(self, snaps: Snapshots) -> DataFrame:
         """The batch's enriched rows, computed once and shared by all handlers."""
         if self._enriched is None:
-            self._enriched = enrich.enrich_listens(self.listens(), snaps.songs, snaps.users).cache()
+            songs, users = snaps.clean()
+            self._enriched = enrich.enrich_with_clean(self.listens(), songs, users).cache()
         return self._enriched
 
     def release(self) -> None:
