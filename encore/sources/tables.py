@@ -11,7 +11,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table `name` below `root`; Catalyst prunes columns and pushes filters."""
-    return with_parallelism(spark.read.parquet(table_path(root, name)))
+    return spark.read.parquet(table_path(root, name))
 
 
 def with_parallelism(df: DataFrame) -> DataFrame:
@@ -29,8 +29,16 @@ def with_parallelism(df: DataFrame) -> DataFrame:
     return df
 
 
+# Fact tables whose per-row work should start spread over all cores.
+FACT_TABLES = ("listens",)
+
+
 class Tables:
-    """Lazy handles on the tables of a folder, e.g. Tables(spark, root).listens."""
+    """Lazy handles on the tables of a folder, e.g. Tables(spark, root).listens.
+
+    Fact tables are spread over the cores when their scan has too few splits;
+    snapshots and manifests are small and are aggregated or broadcast anyway.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -39,4 +47,5 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        df = read_table(self.spark, self.root, name)
+        return with_parallelism(df) if name in FACT_TABLES else df
