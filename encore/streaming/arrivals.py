@@ -129,8 +129,13 @@ def start(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    until_caught_up: bool = False,
 ) -> StreamingQuery:
-    """Run `handler` on every micro-batch; the checkpoint commits after it returns."""
+    """Run `handler` on every micro-batch; the checkpoint commits after it returns.
+
+    `until_caught_up` runs micro-batches until the source has nothing new and
+    then stops, for sources that plan one batch at a time.
+    """
 
     def each(batch: DataFrame, batch_id: int) -> None:
         use_utc(batch.sparkSession)
@@ -141,6 +146,11 @@ def start(
             ctx.release()
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    if until_caught_up:
+        query = writer.trigger(processingTime="0 seconds").start()
+        query.processAllAvailable()
+        query.stop()
+        return query
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:

@@ -1,0 +1,101 @@
+"""A streaming source of landed objects that includes zero-byte objects.
+
+Spark's file sources skip empty files, so an object that landed with no bytes
+never appears in a file stream. This source lists the landing area itself
+(object metadata only, as Spark's file source does on the driver) and emits one
+row per object in (modification time, path) order, at most `maxFilesPerTrigger`
+objects per micro-batch. Its offset is the last object taken, so a restarted
+query continues after it and a replayed batch re-reads exactly its objects.
+Objects are never opened here; headers are read by the batch handlers.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
+
+SOURCE_NAME = "landed_objects"
+SCHEMA = "path STRING, size_bytes BIGINT, landed_at TIMESTAMP"
+START = {"mtime_us": -1, "path": ""}
+
+
+def _listing(root: str) -> list[tuple[int, str, int]]:
+    """(modification time in microseconds, URI, size) of every object below root."""
+    from encore.sources.landing import open_path
+
+    fs, base = open_path(root)
+    import pyarrow.fs as pafs
+
+    infos = fs.get_file_info(pafs.FileSelector(base, recursive=True))
+    prefix = root[: len(root) - len(base)] if root.endswith(base) else ""
+    out = []
+    for info in infos:
+        if info.type != pafs.FileType.File:
+            continue
+        name = info.path.rsplit("/", 1)[-1]
+        if name.startswith((".", "_")):
+            continue
+        out.append((info.mtime_ns // 1000, prefix + info.path, info.size))
+    out.sort()
+    return out
+
+
+class _Reader(SimpleDataSourceStreamReader):
+    def __init__(self, root: str, max_files: int):
+        self.root = root
+        self.max_files = max_files
+
+    def initialOffset(self) -> dict:
+        return dict(START)
+
+    @staticmethod
+    def _after(f, offset) -> bool:
+        return (f[0], f[1]) > (offset["mtime_us"], offset["path"])
+
+    @staticmethod
+    def _row(f):
+        import datetime as dt
+
+        t = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=f[0])
+        return (f[1], f[2], t)
+
+    def read(self, start: dict):
+        new = [f for f in _listing(self.root) if self._after(f, start)][: self.max_files]
+        if not new:
+            return iter([]), start
+        end = {"mtime_us": new[-1][0], "path": new[-1][1]}
+        return iter([self._row(f) for f in new]), end
+
+    def readBetweenOffsets(self, start: dict, end: dict):
+        return iter(
+            [
+                self._row(f)
+                for f in _listing(self.root)
+                if self._after(f, start) and not self._after(f, end)
+            ]
+        )
+
+
+class LandedObjects(DataSource):
+    """Options: path (the landing root), maxFilesPerTrigger (default 3)."""
+
+    @classmethod
+    def name(cls) -> str:
+        return SOURCE_NAME
+
+    def schema(self) -> str:
+        return SCHEMA
+
+    def simpleStreamReader(self, schema) -> SimpleDataSourceStreamReader:
+        return _Reader(self.options["path"], int(self.options.get("maxFilesPerTrigger", 3)))
+
+
+def landed_objects(spark: SparkSession, root: str, max_files: int = 3) -> DataFrame:
+    """The stream of every landed object, zero-byte ones included."""
+    spark.dataSource.register(LandedObjects)
+    return (
+        spark.readStream.format(SOURCE_NAME)
+        .option("path", root)
+        .option("maxFilesPerTrigger", max_files)
+        .load()
+    )
