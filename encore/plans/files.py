@@ -276,6 +276,8 @@ def run_all(
     on the landing area.
     """
     prep = prepare(spark, run, notifications)
+    if prep.routes.isEmpty():
+        return _nothing_to_load(spark, run, prep, genre_store, top_store, archive_root)
     enriched = enrich_files(spark, run, prep)
     stats, top = kpi_files(spark, run, prep)
     genre_serving, gs_counts = load_serving(spark, run, prep, genre_store, stats, "genre_stats")
@@ -314,6 +316,38 @@ def run_all(
     return RunResult(final, archived, enriched, stats, top, genre_serving, top_serving)
 
 
+def _nothing_to_load(spark, run, prep, genre_store, top_store, archive_root) -> RunResult:
+    """No accepted file was announced: nothing is enriched or loaded.
+
+    Announced objects (invalid or missing) are still archived and reported; with
+    no messages at all the run writes only an empty manifest.
+    """
+    zero = F.lit(0).cast("bigint")
+    per_file = prep.manifest.groupBy("bucket", "key").agg(F.max("validated").alias("validated"))
+    report_path = f"{run.out}/report"
+    per_file.write.mode("overwrite").parquet(report_path)
+    archived = archive_files(spark, run, prep.manifest, archive_root)
+    report = spark.read.parquet(report_path).join(archived, ["bucket", "key"], "left").select(
+        "bucket",
+        "key",
+        "validated",
+        zero.alias("enriched_rows"),
+        zero.alias("genre_stats_items"),
+        zero.alias("top_songs_items"),
+        F.coalesce(F.col("archived"), F.lit(False)).alias("archived"),
+    )
+    empty = spark.createDataFrame([], ENRICHED_SCHEMA)
+    return RunResult(
+        report,
+        archived,
+        empty,
+        spark.createDataFrame([], GENRE_STATS_SCHEMA),
+        spark.createDataFrame([], TOP_SONGS_SCHEMA),
+        genre_store,
+        top_store,
+    )
+
+
 def daily_run(spark, run, notifications, genre_store, top_store, archive_root) -> DataFrame:
     """The scheduled run's per-file report (see run_all)."""
     return run_all(spark, run, notifications, genre_store, top_store, archive_root).report

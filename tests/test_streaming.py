@@ -96,3 +96,21 @@ def test_serving_upsert_stream_keeps_last_writer(spark, tmp_root, snaps):
     assert rows[("2024-06-01T00:00:00.000Z", "pop")].source_key == "in/d.csv"
     assert rows[("2024-06-01T00:00:00.000Z", "rock")].source_key == "in/a.csv"
     assert table.groupBy("day", "track_genre").count().where(F.col("count") > 1).count() == 0
+
+
+def test_landed_objects_stream_includes_zero_byte_objects(spark, tmp_root):
+    from encore.streaming import listing
+
+    landing = _land(tmp_root)
+    empty = os.path.join(landing, "bkt", "in", "zz-empty.csv")
+    open(empty, "w").close()
+    os.utime(empty, (1717200000 + 90, 1717200000 + 90))
+    out = f"{tmp_root}/arrivals"
+    arrivals.start(
+        listing.landed_objects(spark, landing), arrivals.record_arrivals(out), landing, f"{tmp_root}/ck",
+        until_caught_up=True,
+    )
+    rows = {r.source_key: (r.validated, r.batch_id) for r in spark.read.parquet(out).collect()}
+    assert len(rows) == 7
+    assert rows["in/zz-empty.csv"] == (False, 0)
+    assert [rows[k][1] for k in ("in/a.csv", "in/b.csv", "in/c.csv", "in/d.csv", "in/e.csv", "in/f.csv")] == [0, 0, 1, 1, 1, 2]
