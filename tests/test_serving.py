@@ -94,3 +94,25 @@ def test_day_partitioned_table_rewrites_only_touched_days(spark, tmp_root):
     twice = sorted(map(tuple, table.read(spark, path).collect()), key=str)
     assert once == twice
     assert sorted(r[2] for r in once) == ["A", "X", "Y"]
+
+
+def test_publish_puts_every_item_through_the_writer(spark, tmp_root):
+    import glob
+    import os
+    import uuid
+
+    from encore.sinks.serving import publish
+
+    out = os.path.join(tmp_root, "store")
+    os.makedirs(out)
+
+    def put_batch(batch, folder=out):
+        with open(os.path.join(folder, f"{uuid.uuid4().hex}.jsonl"), "w") as f:
+            for item in batch:
+                f.write(json.dumps(item) + "\n")
+
+    items = warehouse.genre_stats_items(spark, data_dir("sf0.001"))
+    n = publish(items, put_batch, batch_size=7)
+    written = [json.loads(line) for p in glob.glob(os.path.join(out, "*.jsonl")) for line in open(p)]
+    assert n == items.count() == len(written)
+    assert any(item["total_listen_time"] is None for item in written)
