@@ -26,7 +26,7 @@ from encore.session import use_utc
 from encore.sinks import serving as serving_table
 from encore.sinks.csv import write_csv
 from encore.sources.csv import read_csv, scan_result_parts
-from encore.sources.landing import list_landing, open_path, read_listen_files
+from encore.sources.landing import open_path, probe_objects, read_listen_files
 
 ENRICHED_SCHEMA = (
     "source_key STRING, user_id STRING, track_id STRING, listen_time TIMESTAMP, device STRING, "
@@ -91,26 +91,24 @@ class Prepared:
 
 
 def prepare(spark: SparkSession, run: Run, notifications: DataFrame) -> Prepared:
-    """Parse the queue, check each announced file and route the accepted ones.
+    """Parse the queue, check each announced object and route the accepted ones.
 
-    The manifest is written as a table first; everything after reads it back,
-    so the listing and header reads happen once per run.
+    Only announced objects are looked up and opened (their first line), so the
+    cost follows the queue, not the size of the landing area. The manifest is
+    written as a table first; everything after reads it back.
     """
     use_utc(spark)
-    inventory = list_landing(spark, run.landing)
-    man = manifest.file_manifest(manifest.parse_notifications(notifications), inventory)
+    records = manifest.parse_notifications(notifications).cache()
+    objects = probe_objects(records.withColumnRenamed("key", "source_key"), run.landing).cache()
+    man = manifest.file_manifest(records, objects)
     man.write.mode("overwrite").parquet(run.manifest)
     man = spark.read.parquet(run.manifest)
-    announced = manifest.announced_accepted(man)
-    files = inventory.join(
-        announced,
-        (inventory["bucket"] == announced["bucket"]) & (inventory["source_key"] == announced["key"]),
-        "left_semi",
-    ).cache()
+    records.unpersist()
+    files = manifest.accepted_files(objects).cache()
     routes = manifest.route_files(files, run.run_ts).join(
         files.select("source_key", "landed_at"), "source_key"
     )
-    return Prepared(inventory, man, files, routes.cache())
+    return Prepared(objects, man, files, routes.cache())
 
 
 def enrich_files(spark: SparkSession, run: Run, prep: Prepared) -> DataFrame:
@@ -302,8 +300,8 @@ def run_all(
     report_path = f"{run.out}/report"
     report.write.mode("overwrite").parquet(report_path)
     archived = archive_files(spark, run, prep.manifest, archive_root)
-    prep.files.unpersist()
-    prep.routes.unpersist()
+    for df in (prep.inventory, prep.files, prep.routes):
+        df.unpersist()
     final = spark.read.parquet(report_path).join(archived, ["bucket", "key"], "left").select(
         "bucket",
         "key",

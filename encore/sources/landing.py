@@ -133,6 +133,42 @@ def inventory_of(files: DataFrame, root: str) -> DataFrame:
     return located.mapInPandas(_with_headers, INVENTORY_SCHEMA)
 
 
+def _prober(root: str):
+    base = root.rstrip("/")
+
+    def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pyarrow.fs as pafs
+
+        for pdf in batches:
+            out = []
+            for bucket, key in zip(pdf["bucket"], pdf["source_key"]):
+                if bucket is None or key is None:
+                    continue
+                uri = f"{base}/{bucket}/{key}"
+                fs, path = open_path(uri)
+                info = fs.get_file_info(path)
+                if info.type != pafs.FileType.File:
+                    continue
+                size = int(info.size or 0)
+                header = first_line(uri) if size else None
+                landed = pd.Timestamp(info.mtime_ns, unit="ns", tz="UTC") if info.mtime_ns else None
+                out.append((uri, bucket, key, size, landed, header))
+            yield pd.DataFrame(out, columns=[f.name for f in INVENTORY_SCHEMA.fields])
+
+    return probe
+
+
+def probe_objects(pairs: DataFrame, root: str) -> DataFrame:
+    """Inventory rows of the named objects only: (bucket, source_key) pairs.
+
+    Each object is looked up where it should be (<root>/<bucket>/<key>) by a
+    per-task helper; objects that do not exist are left out. Nothing else in the
+    landing area is listed or opened, and zero-byte objects are found too.
+    """
+    named = pairs.select("bucket", "source_key").distinct()
+    return named.mapInPandas(_prober(root), INVENTORY_SCHEMA)
+
+
 def layout_names(header: str) -> list[str]:
     """Column names of a header line, for binding: BOM and quotes removed, lower case."""
     text = header[1:] if header.startswith(BOM) else header

@@ -56,7 +56,7 @@ class _Reader(SimpleDataSourceStreamReader):
     def _row(f):
         import datetime as dt
 
-        t = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=f[0])
+        t = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=f[0])
         return (f[1], f[2], t)
 
     def read(self, start: dict):
