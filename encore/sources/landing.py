@@ -151,7 +151,9 @@ def _prober(root: str):
                     continue
                 size = int(info.size or 0)
                 header = first_line(uri) if size else None
-                landed = pd.Timestamp(info.mtime_ns, unit="ns", tz="UTC") if info.mtime_ns else None
+                landed = (
+                    pd.Timestamp(info.mtime_ns // 1000, unit="us", tz="UTC") if info.mtime_ns else None
+                )
                 out.append((uri, bucket, key, size, landed, header))
             yield pd.DataFrame(out, columns=[f.name for f in INVENTORY_SCHEMA.fields])
 
