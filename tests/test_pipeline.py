@@ -34,7 +34,8 @@ def _setup(spark, tmp_root):
             if header is not None:
                 f.write("\n".join([header, *lines]) + "\n")
         t = dt.datetime(2024, 6, 2, 0, minute, tzinfo=dt.timezone.utc).timestamp()
-        os.utime(path, (t, t))
+        ns = int(t * 1e9) + 123456789
+        os.utime(path, ns=(ns, ns))
     songs = os.path.join(tmp_root, "songs.parquet")
     users = os.path.join(tmp_root, "users.parquet")
     spark.createDataFrame(SONGS, "track_id string, track_name string, track_genre string, artists string, album_name string, duration_ms string").write.parquet(songs)
