@@ -28,6 +28,7 @@ def _t(spark: SparkSession, root: str) -> Tables:
 
 
 def enriched_all(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched listens over the whole listens table."""
     t = _t(spark, root)
     return enrich.enrich_listens(t.listens, t.songs, t.users)
 
@@ -46,32 +47,39 @@ def enriched_accepted(spark: SparkSession, root: str, landed_before=None) -> Dat
 
 
 def coerce_types(spark, root):
+    """Every listen with listen_time parsed to a UTC timestamp (null when unreadable)."""
     return enrich.coerce_types(_t(spark, root).listens)
 
 
 def clean_users(spark, root):
+    """The user snapshot reduced to distinct (user_id, user_name) pairs."""
     return enrich.clean_users(_t(spark, root).users)
 
 
 def clean_songs(spark, root):
+    """The song catalog reduced to distinct rows of the six enrichment columns."""
     return enrich.clean_songs(_t(spark, root).songs)
 
 
 def join_songs(spark, root):
+    """Every listen with its catalog rows (left join on exact track_id; raw text)."""
     t = _t(spark, root)
     return enrich.join_songs(t.listens, enrich.clean_songs(t.songs))
 
 
 def join_users(spark, root):
+    """Every listen with its user names (left join on exact user_id; raw text)."""
     t = _t(spark, root)
     return enrich.join_users(t.listens, enrich.clean_users(t.users))
 
 
 def fill_unknown(spark, root):
+    """The song join with missing artists and album names set to 'Unknown'."""
     return enrich.fill_unknown(join_songs(spark, root))
 
 
 def enrich_listens(spark, root):
+    """All listens enriched with song and user attributes."""
     return enriched_all(spark, root)
 
 
@@ -79,54 +87,67 @@ def enrich_listens(spark, root):
 
 
 def genre_stats(spark, root):
+    """Daily plays, unique listeners and listening time per genre, all listens."""
     return kpis.genre_stats(enriched_all(spark, root))
 
 
 def genre_stats_sql(spark, root):
+    """genre_stats written as Spark SQL over a view of the enriched listens."""
     return kpis.genre_stats_sql(enriched_all(spark, root))
 
 
 def genre_stats_sorted(spark, root):
+    """genre_stats in global order by day and genre, nulls first."""
     return kpis.order_stats(kpis.genre_stats(enriched_all(spark, root)))
 
 
 def genre_stats_per_file(spark, root):
+    """genre_stats computed for each landed file on its own."""
     return kpis.genre_stats(enriched_all(spark, root), by=["source_key"])
 
 
 def song_plays(spark, root):
+    """Plays per day, genre and exact title."""
     return kpis.song_plays(enriched_all(spark, root))
 
 
 def rank_songs(spark, root):
+    """Every title numbered within its day and genre by plays, ties by title."""
     return kpis.rank_songs(kpis.song_plays(enriched_all(spark, root)))
 
 
 def top_songs_per_genre(spark, root):
+    """The three most played titles per day and genre."""
     return kpis.top_songs_per_genre(enriched_all(spark, root))
 
 
 def top_songs_top10(spark, root):
+    """The ten most played titles per day and genre (k as a parameter)."""
     return kpis.top_songs_per_genre(enriched_all(spark, root), k=10)
 
 
 def top_songs_sorted(spark, root):
+    """The top three titles in global order by day, genre and rank."""
     return kpis.order_top_songs(kpis.top_songs_per_genre(enriched_all(spark, root)))
 
 
 def top_songs_per_file(spark, root):
+    """The top three titles per day and genre for each landed file on its own."""
     return kpis.top_songs_per_genre(enriched_all(spark, root), by=["source_key"])
 
 
 def top_songs_sql(spark, root):
+    """top_songs_per_genre written as Spark SQL with a ranked derived table."""
     return kpis.top_songs_sql(enriched_all(spark, root))
 
 
 def daily_genre_stats(spark, root):
+    """True daily genre KPIs over all accepted files together."""
     return kpis.genre_stats(enriched_accepted(spark, root))
 
 
 def daily_top_songs(spark, root):
+    """True daily top three titles per genre over all accepted files together."""
     return kpis.top_songs_per_genre(enriched_accepted(spark, root))
 
 
@@ -134,21 +155,25 @@ def daily_top_songs(spark, root):
 
 
 def unmatched_tracks(spark, root):
+    """Track ids heard but missing from the catalog, with listens and files."""
     t = _t(spark, root)
     return quality.unmatched_tracks(t.listens, t.songs)
 
 
 def unmatched_users(spark, root):
+    """User ids heard but missing from the user snapshot, with listens."""
     t = _t(spark, root)
     return quality.unmatched_users(t.listens, t.users)
 
 
 def multi_genre_tracks(spark, root):
+    """Tracks with several catalog rows and the extra rows their listens add."""
     t = _t(spark, root)
     return quality.multi_genre_tracks(t.listens, t.songs)
 
 
 def user_name_conflicts(spark, root):
+    """User ids with several names in the snapshot."""
     return quality.user_name_conflicts(_t(spark, root).users)
 
 
@@ -160,10 +185,12 @@ def bad_listen_times(spark, root):
 
 
 def approx_unique_listeners(spark, root):
+    """Exact plays and approximate distinct listeners per day and genre."""
     return approx.approx_unique_listeners(enriched_all(spark, root))
 
 
 def approx_daily_listeners(spark, root):
+    """Exact listens and approximate distinct listeners per day."""
     return approx.approx_daily_listeners(_t(spark, root).listens)
 
 
@@ -171,14 +198,17 @@ def approx_daily_listeners(spark, root):
 
 
 def genre_stats_items(spark, root):
+    """genre_stats rows as all-text serving items."""
     return serving.genre_stats_items(genre_stats(spark, root))
 
 
 def top_songs_items(spark, root):
+    """Top-song rows as all-text serving items."""
     return serving.top_songs_items(top_songs_per_genre(spark, root))
 
 
 def genre_stats_item_json(spark, root):
+    """Each genre serving item as one JSON object text, nulls kept."""
     return serving.item_json(
         genre_stats_items(spark, root), serving.GENRE_STATS_KEY, serving.GENRE_ITEM_COLUMNS
     )
@@ -191,6 +221,7 @@ def _write_serving(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
 
 
 def upsert_genre_stats(spark, root):
+    """Genre items merged into the stored serving table, written and read back."""
     t = _t(spark, root)
     merged = serving.upsert_items(
         t.genre_stats_store,
@@ -202,6 +233,7 @@ def upsert_genre_stats(spark, root):
 
 
 def upsert_top_songs(spark, root):
+    """Top-song items merged into the stored serving table, written and read back."""
     t = _t(spark, root)
     merged = serving.upsert_items(
         t.top_songs_store,
@@ -216,18 +248,22 @@ def upsert_top_songs(spark, root):
 
 
 def validate_files(spark, root):
+    """Each landed file checked for the required header columns."""
     return manifest.validate_files(_t(spark, root).landing_files)
 
 
 def parse_notifications(spark, root):
+    """One (bucket, key) row per object record of each queue message."""
     return manifest.parse_notifications(_t(spark, root).notifications)
 
 
 def parse_notifications_decoded(spark, root):
+    """As parse_notifications, with URL-decoded object keys."""
     return manifest.parse_notifications(_t(spark, root).notifications, decode=True)
 
 
 def file_manifest(spark, root):
+    """Each queue record flagged by whether its object landed and passes."""
     t = _t(spark, root)
     return manifest.file_manifest(manifest.parse_notifications(t.notifications), t.landing_files)
 
@@ -240,14 +276,17 @@ def file_manifest_job(spark, root):
 
 
 def valid_files(spark, root):
+    """The manifest records whose object passed validation."""
     return manifest.valid_records(file_manifest(spark, root))
 
 
 def route_files(spark, root):
+    """Output locations of each landed file for one run stamp."""
     return manifest.route_files(_t(spark, root).landing_files, ROUTE_RUN_TS)
 
 
 def poll_notifications(spark, root):
+    """Queue records grouped into polls of at most three messages."""
     return manifest.poll_records(_t(spark, root).notifications)
 
 
@@ -255,6 +294,7 @@ def poll_notifications(spark, root):
 
 
 def write_enriched_by_day(spark, root):
+    """Enriched listens of accepted files stored partitioned by day, read back."""
     path = scratch_path(spark, "enriched_by_day")
     cumulative.write_enriched_by_day(enriched_accepted(spark, root), path)
     return cumulative.read_enriched_by_day(spark, path)
@@ -306,9 +346,11 @@ def kpi_csv_roundtrip(spark, root):
 
 
 def late_listens(spark, root):
+    """Listens dated before the day their file landed, per file and day."""
     t = _t(spark, root)
     return quality.late_listens(t.listens, t.landing_files)
 
 
 def genre_variants(spark, root):
+    """Genre spellings that differ only in case or surrounding spaces."""
     return quality.genre_variants(_t(spark, root).songs)
