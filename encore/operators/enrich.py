@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.numbers import parse_duration_ms
 from encore.functions.times import parse_listen_time
+from encore.operators.skew import salted_left_join
 
 LISTEN_COLUMNS = ["source_key", "user_id", "track_id", "listen_time", "device"]
 USER_COLUMNS = ["user_id", "user_name"]
@@ -56,11 +57,20 @@ def _check_no_collision(left: DataFrame, right: DataFrame, key: str) -> None:
         )
 
 
-def join_songs(listens: DataFrame, songs: DataFrame) -> DataFrame:
-    """Every listen paired with every clean song row of its track_id (left outer)."""
+def join_songs(listens: DataFrame, songs: DataFrame, hot_tracks=None, salts: int = 32) -> DataFrame:
+    """Every listen paired with every clean song row of its track_id (left outer).
+
+    `hot_tracks` names track ids to spread over `salts` tasks by salting (see
+    encore.operators.skew; listens without a track id are spread as well, even
+    with an empty list); by default Spark's broadcast and AQE skew handling
+    decide.
+    """
     cols = _listen_columns(listens)
     left = listens.select(*cols)
     _check_no_collision(left, songs, "track_id")
+    if hot_tracks is not None:
+        joined = salted_left_join(left, songs.select(*SONG_COLUMNS), "track_id", hot_tracks, salts)
+        return joined.select(*cols, *SONG_ATTRIBUTES)
     joined = left.join(songs, left["track_id"] == songs["track_id"], "left")
     return joined.select(*[left[c] for c in cols], *[songs[c] for c in SONG_ATTRIBUTES])
 
@@ -77,20 +87,25 @@ def fill_unknown(df: DataFrame, cols=FILLED_COLUMNS, value: str = UNKNOWN) -> Da
     return df.na.fill(value, list(cols))
 
 
-def enrich_listens(listens: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
+def enrich_listens(
+    listens: DataFrame, songs: DataFrame, users: DataFrame, hot_tracks=None
+) -> DataFrame:
     """The enriched listens: both joins, the Unknown fill and typed time and length.
 
     Conversions run after the joins so the join keys stay exact text; the
     projections of the snapshots run before `distinct`, since they define what a
-    duplicate is.
+    duplicate is. `hot_tracks` (e.g. from encore.operators.skew.frequent_keys)
+    salts the song join for those tracks.
     """
-    return enrich_with_clean(listens, clean_songs(songs), clean_users(users))
+    return enrich_with_clean(listens, clean_songs(songs), clean_users(users), hot_tracks)
 
 
-def enrich_with_clean(listens: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
+def enrich_with_clean(
+    listens: DataFrame, songs: DataFrame, users: DataFrame, hot_tracks=None
+) -> DataFrame:
     """enrich_listens with snapshots already reduced by clean_songs and clean_users,
     e.g. cleaned once and cached for all batches of a stream."""
-    with_songs = fill_unknown(join_songs(listens, songs))
+    with_songs = fill_unknown(join_songs(listens, songs, hot_tracks))
     with_users = join_users(with_songs, users)
     return (
         with_users.withColumn("listen_time", parse_listen_time(F.col("listen_time")))
