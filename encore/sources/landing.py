@@ -1,9 +1,11 @@
 """The landing area: an inventory of landed objects and a reader of listen files.
 
-Objects live at <root>/<bucket>/<key>. The inventory lists them with Spark's
-binaryFile source, selecting only metadata columns so no content is read, and
-reads each file's first line in a small per-task helper (one short read per
-file). Listen files are then read with the CSV source, one read per distinct
+Objects live at <root>/<bucket>/<key>. An inventory row holds an object's path,
+bucket, key, size, landing time and first line. `list_landing` lists the whole
+area with Spark's binaryFile source, selecting only metadata columns so no
+content is read; `probe_objects` looks up only the objects a queue announced.
+Either reads each file's first line in a small per-task helper (one short read
+per file). Listen files are then read with the CSV source, one read per distinct
 header layout: Spark binds CSV columns by position, so files with different
 headers must never share a read. Each read binds columns by the header's names.
 """
