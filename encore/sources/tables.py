@@ -23,10 +23,12 @@ def with_parallelism(df: DataFrame) -> DataFrame:
     redistributed round-robin once; a large table already has many splits and
     is returned unchanged, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 # Fact tables whose per-row work should start spread over all cores.
