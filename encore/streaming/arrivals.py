@@ -162,15 +162,52 @@ def start(
 
 
 def record_arrivals(out: str) -> Callable[[BatchContext], None]:
-    """Each arrival with its validation flag, in the partition of its batch."""
+    """Each arrival with its validation flag and path, in the partition of its batch."""
 
     def handle(ctx: BatchContext) -> None:
-        rows = manifest.validate_files(ctx.inventory).select("source_key", "validated")
-        overwrite_partition(rows, out, ctx.batch_id)
+        checked = manifest.validate_files(ctx.inventory)
+        rows = ctx.inventory.select("source_key", "path").join(checked, "source_key")
+        overwrite_partition(rows.select("source_key", "validated", "path"), out, ctx.batch_id)
 
     return handle
 
 
+def _archiver(archive_dir: str):
+    base = archive_dir.rstrip("/")
+
+    def move(batches):
+        import pyarrow.fs as pafs
+
+        from encore.sources.landing import _root_path, open_path
+
+        for pdf in batches:
+            done = []
+            for uri in pdf["path"]:
+                fs, src = open_path(uri)
+                dst_fs, dst = open_path(base + _root_path(uri))
+                if fs.get_file_info(src).type == pafs.FileType.File:
+                    dst_fs.create_dir(dst.rsplit("/", 1)[0], recursive=True)
+                    fs.move(src, dst)
+                done.append(dst_fs.get_file_info(dst).type == pafs.FileType.File)
+            yield pdf.assign(archived=done)
+
+    return move
+
+
+def archive_consumed(consumed: DataFrame, archive_dir: str) -> DataFrame:
+    """Move committed files that are still in the landing area to the archive.
+
+    The file source archives a batch's files only when it plans the next batch,
+    so after a run stops, the files of its last batch remain. Called once the
+    query has stopped, this moves them with the same layout as the file source
+    (the archive folder followed by the file's full path), in tasks. Returns
+    (path, archived).
+    """
+    return consumed.select("path").distinct().mapInPandas(
+        _archiver(archive_dir), "path STRING, archived BOOLEAN"
+    )
+
+
 def write_enriched(out: str, snaps: Snapshots) -> Callable[[BatchContext], None]:
     def handle(ctx: BatchContext) -> None:
         overwrite_partition(ctx.enriched(snaps), out, ctx.batch_id)
