@@ -149,3 +149,16 @@ def test_polls_hold_three_messages(spark):
     polls = {r.message_id: r.poll for r in manifest.assign_polls(df).collect()}
     order = sorted(rows, key=lambda r: (r[1], r[0]))
     assert [polls[m] for m, _, _ in order] == [i // 3 for i in range(10)]
+
+
+def test_probe_finds_named_objects_only(spark, landing):
+    from encore.sources.landing import probe_objects
+
+    pairs = spark.createDataFrame(
+        [("bkt", "in/plain.csv"), ("bkt", "in/empty.csv"), ("bkt", "in/gone.csv"), ("other", "in/plain.csv"), (None, "x")],
+        "bucket string, source_key string",
+    )
+    got = {(r.bucket, r.source_key): (r.size_bytes, r.header) for r in probe_objects(pairs, landing).collect()}
+    assert set(got) == {("bkt", "in/plain.csv"), ("bkt", "in/empty.csv")}
+    assert got[("bkt", "in/empty.csv")] == (0, None)
+    assert got[("bkt", "in/plain.csv")][1] == "user_id,track_id,listen_time"

@@ -114,3 +114,19 @@ def test_landed_objects_stream_includes_zero_byte_objects(spark, tmp_root):
     assert len(rows) == 7
     assert rows["in/zz-empty.csv"] == (False, 0)
     assert [rows[k][1] for k in ("in/a.csv", "in/b.csv", "in/c.csv", "in/d.csv", "in/e.csv", "in/f.csv")] == [0, 0, 1, 1, 1, 2]
+
+
+def test_consumed_files_end_in_the_archive(spark, tmp_root):
+    landing = _land(tmp_root)
+    archive = f"{tmp_root}/archive"
+    out = f"{tmp_root}/arrivals"
+    q = arrivals.start(
+        arrivals.file_arrivals(spark, landing, archive_dir=archive), arrivals.record_arrivals(out), landing, f"{tmp_root}/ck"
+    )
+    q.awaitTermination()
+    moved = arrivals.archive_consumed(spark.read.parquet(out), archive).collect()
+    assert len(moved) == len(FILES) and all(r.archived for r in moved)
+    left = [f for _, _, fs in os.walk(landing) for f in fs]
+    assert left == []
+    archived = [f for _, _, fs in os.walk(archive) for f in fs]
+    assert sorted(archived) == sorted(name for name, _, _ in FILES)
