@@ -29,6 +29,5 @@ def write_csv(
         out = df.hint("rebalance", *partition_by)
     writer = out.write.mode("overwrite").options(**WRITE_OPTIONS)
     if partition_by:
-        out.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.csv(path)

@@ -56,11 +56,10 @@ def file_arrivals(
 
 def overwrite_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one batch's rows as the batch's own partition, replacing it if present."""
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (
         df.withColumn(BATCH, F.lit(int(batch_id)).cast("bigint"))
-        .write.mode("overwrite")
+        .write.option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
         .partitionBy(BATCH)
         .format(fmt)
         .save(path)
