@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from encore.functions.headers import passes_contract
 from encore.operators import enrich, kpis, manifest, serving
 from encore.plans import cumulative
 from encore.session import use_utc
@@ -164,9 +165,10 @@ def record_arrivals(out: str) -> Callable[[BatchContext], None]:
     """Each arrival with its validation flag and path, in the partition of its batch."""
 
     def handle(ctx: BatchContext) -> None:
-        checked = manifest.validate_files(ctx.inventory)
-        rows = ctx.inventory.select("source_key", "path").join(checked, "source_key")
-        overwrite_partition(rows.select("source_key", "validated", "path"), out, ctx.batch_id)
+        rows = ctx.inventory.select(
+            "source_key", passes_contract(F.col("header")).alias("validated"), "path"
+        )
+        overwrite_partition(rows, out, ctx.batch_id)
 
     return handle
 
