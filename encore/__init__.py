@@ -8,6 +8,12 @@ incrementally with Structured Streaming.
 
 Everything is written with the DataFrame and SQL APIs so that Catalyst plans
 the joins, aggregations and windows; Python runs only small per-task helpers.
-"""
 
-__all__ = ["session"]
+  encore.functions   column expressions (times, numbers, text forms, headers)
+  encore.operators   DataFrame -> DataFrame operators
+  encore.sources     readers: tables, the landing area, exact CSV, result parts
+  encore.sinks       writers: partitioned CSV, day-partitioned serving tables
+  encore.plans       whole jobs over tables or landed files; cumulative days
+  encore.streaming   landed files and queue messages as streams
+  encore.cli         command-line entry points
+"""
