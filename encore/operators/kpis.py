@@ -144,3 +144,32 @@ def top_songs_sql(enriched: DataFrame, k: int = TOP_K, view: str = ENRICHED_VIEW
     """top_songs_per_genre through Spark SQL over a temp view of the enriched rows."""
     enriched.createOrReplaceTempView(view)
     return enriched.sparkSession.sql(TOP_SONGS_SPARK_SQL.format(view=view, k=int(k)))
+
+
+def genre_daily_share(enriched: DataFrame) -> DataFrame:
+    """Each genre's share of its day's plays and of its day's distinct listeners.
+
+    Day totals come from their own aggregation: distinct listeners of a day are
+    not the sum over genres, since one user can hear several genres. Shares are
+    rounded half up to 5 decimals; a day without listeners gives 0.0.
+    """
+    stats = genre_stats(enriched)
+    days = (
+        enriched.withColumn("day", day_of(F.col("listen_time")))
+        .groupBy("day")
+        .agg(
+            F.count(F.lit(1)).alias("day_listen_count"),
+            F.count_distinct("user_id").alias("day_listeners"),
+        )
+    )
+    joined = stats.join(days, stats["day"].eqNullSafe(days["day"])).drop(days["day"])
+    return joined.select(
+        "day",
+        "track_genre",
+        "listen_count",
+        "day_listen_count",
+        safe_average(F.col("listen_count"), F.col("day_listen_count")).alias("play_share"),
+        "unique_listeners",
+        "day_listeners",
+        safe_average(F.col("unique_listeners"), F.col("day_listeners")).alias("listener_share"),
+    )

@@ -354,3 +354,8 @@ def late_listens(spark, root):
 def genre_variants(spark, root):
     """Genre spellings that differ only in case or surrounding spaces."""
     return quality.genre_variants(_t(spark, root).songs)
+
+
+def genre_daily_share(spark, root):
+    """Each genre's share of the day's plays and listeners, accepted files only."""
+    return kpis.genre_daily_share(enriched_accepted(spark, root))
