@@ -196,7 +196,7 @@ def load_serving(
         extra=["source_key"],
     )
     counts = items.groupBy("source_key").agg(F.count(F.lit(1)).alias("items"))
-    return serving_table.read(spark, path), counts
+    return serving_table.read(spark, path, [*attrs, "source_key"]), counts
 
 
 ARCHIVE_SCHEMA = "bucket STRING, key STRING, archive_key STRING, archived BOOLEAN"

@@ -116,3 +116,13 @@ def test_publish_puts_every_item_through_the_writer(spark, tmp_root):
     written = [json.loads(line) for p in glob.glob(os.path.join(out, "*.jsonl")) for line in open(p)]
     assert n == items.count() == len(written)
     assert any(item["total_listen_time"] is None for item in written)
+
+
+def test_upsert_into_an_empty_store(spark, tmp_root):
+    from encore.sinks import serving as table
+
+    path = f"{tmp_root}/empty_serving"
+    table.initialise(spark.createDataFrame([], SCHEMA), path, ATTRS)
+    items = spark.createDataFrame([("2024-06-02T00:00:00.000Z", "pop", "X", "1", "1")], SCHEMA)
+    table.upsert(spark, path, items, serving.TOP_SONGS_KEY, ATTRS)
+    assert [r.track_name for r in table.read(spark, path, ATTRS).collect()] == ["X"]
