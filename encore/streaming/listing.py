@@ -40,6 +40,11 @@ def _listing(root: str) -> list[tuple[int, str, int]]:
     return out
 
 
+def object_paths(root: str) -> list[str]:
+    """Paths of every object below root, in landing order (metadata only)."""
+    return [path for _, path, _ in _listing(root)]
+
+
 class _Reader(SimpleDataSourceStreamReader):
     def __init__(self, root: str, max_files: int):
         self.root = root
