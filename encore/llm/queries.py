@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from encore.llm import packing
+from encore.llm import packing, warc
+from encore.session import scratch_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,3 +22,13 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all pages in web archives, equal ones once, and read the archives back."""
+    files = warc.write_archives(warc.page_records(table(spark, folder, "pages")), scratch_path(spark, "archives"))
+    page = lambda column: F.try_element_at(F.split(column, ":"), F.lit(3)).cast("long")
+    return warc.read_archives(files).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"),
+    )
