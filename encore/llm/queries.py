@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from encore.llm import packing, warc
+from encore.llm import classifier, packing, rules, warc
+from encore.llm.labels import labelled_sample
+from encore.llm.statistics import text_statistics
 from encore.session import scratch_path
 
 
@@ -32,3 +34,29 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"),
     )
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents stay under fixed limits and under a decision list learned from the quality labels."""
+    documents = table(spark, folder, "documents")
+    learned = rules.learn_rules(*labelled_sample(documents, table(spark, folder, "labels"), "quality"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return text_statistics(documents).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & rules.keeps(learned)).alias("kept"),
+    )
+
+
+def held_out() -> Column:
+    """Whether a document's label is kept for measuring, not for learning."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that a document is of good quality, learned from the labels that aren't held out."""
+    documents = table(spark, folder, "documents")
+    sample = labelled_sample(documents, table(spark, folder, "labels"), "quality", usable=~held_out())
+    model = classifier.fit_rules(spark, *sample)
+    return text_statistics(documents).select("doc_id", held_out().alias("held_out"), model.score().alias("score")).select(
+        "*", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
