@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from encore.llm import classifier, packing, rules, warc
+from encore.llm import classifier, decontamination, packing, rules, warc
 from encore.llm.labels import labelled_sample
 from encore.llm.statistics import text_statistics
 from encore.session import scratch_path
@@ -60,3 +60,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return text_statistics(documents).select("doc_id", held_out().alias("held_out"), model.score().alias("score")).select(
         "*", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat ten words in a row of a benchmark item, and of which items."""
+    leaks = decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return leaks.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
