@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from encore.llm import classifier, decontamination, packing, rules, warc
+from encore.llm import classifier, decontamination, licenses, packing, rules, warc
 from encore.llm.labels import labelled_sample
 from encore.llm.statistics import text_statistics
 from encore.session import scratch_path
@@ -69,3 +69,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names, and where."""
+    return licenses.license_scan(table(spark, folder, "documents"))
