@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from encore.llm import classifier, decontamination, licenses, packing, rules, warc
+from encore.llm import classifier, decontamination, licenses, packing, rules, sharding, warc
 from encore.llm.labels import labelled_sample
 from encore.llm.statistics import text_statistics
 from encore.session import scratch_path
@@ -74,3 +74,12 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that each document names, and where."""
     return licenses.license_scan(table(spark, folder, "documents"))
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents dealt to 24 shards of nearly equal size."""
+    dealt = sharding.shard_documents(table(spark, folder, "documents"))
+    return dealt.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
