@@ -18,7 +18,7 @@ PARCELS = 256
 #: A group of more than this share of a shard is cut into parcels of its own.
 LARGE = 1 / 64
 #: How much bytes, words and rows count in the dot product.
-WEIGHTS = (0.8, 0.1, 0.1)
+WEIGHTS = (0.98, 0.01, 0.01)
 #: Rows numbered by one task.
 NUMBERED = 20_000
 
