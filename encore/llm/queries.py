@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from encore.llm import classifier, decontamination, licenses, packing, rules, sharding, warc
+from encore.llm import classifier, decontamination, licenses, packing, passages, rules, sharding, warc
 from encore.llm.labels import labelled_sample
 from encore.llm.statistics import text_statistics
 from encore.session import scratch_path
@@ -83,3 +83,9 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without passages of 13 words or more that an earlier document has."""
+    kept = passages.remove_repeats(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
