@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from encore.llm import classifier, decontamination, licenses, packing, passages, rules, sharding, warc
+from encore.llm import classifier, decontamination, licenses, packing, passages, rules, sharding, suffixes, warc
 from encore.llm.labels import labelled_sample
 from encore.llm.statistics import text_statistics
 from encore.session import scratch_path
@@ -89,3 +89,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without passages of 13 words or more that an earlier document has."""
     kept = passages.remove_repeats(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without strings of 100 bytes or more that stand earlier in the corpus."""
+    kept = suffixes.remove_repeated_bytes(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
