@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from encore.llm import classifier, decontamination, licenses, packing, passages, rules, sharding, suffixes, warc
+from encore.llm import classifier, decontamination, licenses, packing, passages, rules, sharding, simhash, suffixes, warc
 from encore.llm.labels import labelled_sample
 from encore.llm.statistics import text_statistics
 from encore.session import scratch_path
@@ -95,3 +95,9 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without strings of 100 bytes or more that stand earlier in the corpus."""
     kept = suffixes.remove_repeated_bytes(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    groups = simhash.near_duplicates(table(spark, folder, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
