@@ -2,11 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-STAGES = []
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from encore.llm import classifier, decontamination, packing, simhash, suffixes
+from encore.llm.files import stored
+from encore.llm.labels import held_out, labelled_sample
+from encore.llm.statistics import text_statistics
+
+#: Documents that are less likely than this to be of good quality are rejected.
+LEAST_QUALITY = 0.7
+
+
+def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents that the quality classifier accepts."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    model = classifier.fit_rules(spark, *labelled_sample(docs, labels, "quality", usable=~held_out()))
+    return text_statistics(docs, with_rows=True).where(model.score() >= LEAST_QUALITY).select("row.*")
+
+
+def different_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near duplicates, that with the smallest doc_id.
+
+    A row that repeats another's doc_id and text is dropped; documents without an id stay.
+    """
+    groups = simhash.near_duplicates(docs)
+    others = groups.where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+
+
+def unrepeated_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents without byte strings that stand earlier in the corpus; those left without a word go."""
+    others = tuple(name for name in docs.columns if name not in ("doc_id", "text", "n_chars"))
+    kept = suffixes.remove_repeated_bytes(docs, carry=others)
+    # A cut inside a character leaves bytes that are none.
+    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("kept").cast("string"))
+    cut = kept.select("doc_id", "n_removed", text.alias("text"), "rest")
+    cut = cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return cut.select("doc_id", "text", "rest.*", F.char_length("text").cast("long").alias("n_chars")).select(docs.columns)
+
+
+def unleaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents without passages of the benchmark."""
+    return decontamination.without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents' tokens in sequences for training."""
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+STAGES = [
+    ("quality classifier", good_documents),
+    ("near-duplicate removal", different_documents),
+    ("repeated byte string removal", unrepeated_texts),
+    ("benchmark decontamination", unleaked_documents),
+    ("packing", training_sequences),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of a folder; each reads what the one before it wrote."""
-    raise NotImplementedError
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 #: Bytes of text in a chunk. Larger chunks send fewer messages and need more memory in a task.
 CHUNK_BYTES = 4 << 20
@@ -74,13 +75,18 @@ class Chunk:
         self.ids, self.given = given[order], ids.take(pa.array(order))
         texts = rows.column("text").cast(pa.large_binary()).fill_null(b"").to_pylist()
         self.texts: list[bytes] = [texts[k] for k in order]
+        self.rest = rows.column("rest").combine_chunks().take(pa.array(order))
 
 
-def in_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFrame, int]:
-    """The documents' ids and texts with the number of their chunk, and how many chunks there are."""
+def in_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, carry: tuple[str, ...] = ()) -> tuple[DataFrame, int]:
+    """The documents' ids and texts with the number of their chunk, and how many chunks there are.
+
+    Columns to carry along are put into a struct named rest.
+    """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(1, -(-size // chunk_bytes))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rest = F.struct(*carry) if carry else F.lit(None).cast("int")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), rest.alias("rest"))
     return texts.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int").alias("chunk"), "*"), count
 
 
@@ -97,8 +103,6 @@ def ask(chunks: DataFrame, replies: DataFrame | None, question: Callable[..., Ro
     text = "bucket int, chunk int, a binary, b binary, c binary, d binary"
 
     def send(rows: pa.Table, got: pa.Table | None = None) -> pa.Table:
-        if not len(rows):
-            return schema.empty_table()
         chunk = Chunk(rows)
         sent = question(chunk, [] if got is None else got.to_pylist())
         return _table(({"chunk": chunk.number} | message for message in sent), schema)
@@ -115,14 +119,14 @@ def answer(messages: DataFrame, reply: Callable[[list[dict]], Rows]) -> DataFram
     return messages.groupBy("bucket").applyInArrow(lambda rows: _table(reply(rows.to_pylist()), schema), text)
 
 
-def conclude(chunks: DataFrame, replies: DataFrame, finish: Callable[[Chunk, list[dict]], pa.Table], schema: str) -> DataFrame:
-    """What each chunk makes of the last replies: finish(chunk, replies to it) gives the result's rows."""
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import _parse_datatype_string
-
-    empty = to_arrow_schema(_parse_datatype_string(schema)).empty_table()
+def conclude(
+    chunks: DataFrame, replies: DataFrame, finish: Callable[[Chunk, list[dict]], pa.Table], columns: dict[str, DataType]
+) -> DataFrame:
+    """What each chunk makes of the last replies: finish(chunk, replies to it) gives these columns and rest."""
+    schema = StructType([StructField(name, kind) for name, kind in columns.items()] + [chunks.schema["rest"]])
 
     def end(rows: pa.Table, got: pa.Table) -> pa.Table:
-        return finish(Chunk(rows), got.to_pylist()) if len(rows) else empty
+        # Replies go to chunks that asked, so a chunk always has documents.
+        return finish(chunk := Chunk(rows), got.to_pylist()).append_column("rest", chunk.rest)
 
     return chunks.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(end, schema)

@@ -36,16 +36,8 @@ def _covered(hits: Column) -> Column:
     return F.aggregate(hits, F.struct(F.lit(0).alias("end"), F.lit(0).alias("words")), step, lambda seen: seen["words"])
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = GRAM_WORDS) -> DataFrame:
-    """The benchmark passages in each document.
-
-    Returns a row for each document: doc_id; n_words; hits, the start and words of every run of words that
-    an item also has; n_hit, the words inside them; and items, the sorted ids of items whose runs occur.
-    Runs are looked up by hash in a broadcast table and then compared word by word. A null text has no
-    words, a null item_id is not listed, rows that share a doc_id are judged each by its own text, and an
-    empty benchmark or table gives no hits or rows.
-    """
-    grams = benchmark_grams(benchmark, size)
+def _judged(docs: DataFrame, grams: DataFrame, size: int) -> DataFrame:
+    """Each document as a struct named row, with its words and the runs (hits) that the benchmark has too."""
     lengths = [(row.n, row.grams) for row in
                grams.groupBy(F.size("gram_words").alias("n")).agg(F.count_distinct("gram").alias("grams")).collect()]
     keys = grams.select("gram", "gram_words").distinct()
@@ -60,13 +52,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = GRAM_WORDS) ->
         F.sort_array(F.collect_set(F.struct("start", "gram_words", "gram"))).alias("found")
     )
 
-    judged = docs.select("doc_id", "text").join(found, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left")
-    judged = judged.select("doc_id", "found", words("text").alias("doc_words"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"))
+    judged = rows.join(found, F.col("own_id").eqNullSafe(F.col("hit_id")), "left")
+    judged = judged.select("row", "found", words("row.text").alias("doc_words"))
     real = F.filter("found", lambda hit: F.slice(
         "doc_words", hit["start"] + 1, F.size(hit["gram_words"])) == hit["gram_words"])
-    judged = judged.select("doc_id", F.size("doc_words").cast("long").alias("n_words"), real.alias("hits"))
-    judged = judged.select(
-        "doc_id", "n_words", "hits",
+    return judged.select("row", "doc_words", real.alias("hits"))
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, size: int = GRAM_WORDS) -> DataFrame:
+    """The documents, with all their columns, that share no run of `size` words with a benchmark item."""
+    judged = _judged(docs, benchmark_grams(benchmark, size), size)
+    return judged.where(F.coalesce(F.size("hits"), F.lit(0)) <= 0).select("row.*")
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = GRAM_WORDS) -> DataFrame:
+    """The benchmark passages in each document.
+
+    Returns a row for each document: doc_id; n_words; hits, the start and words of every run of words that
+    an item also has; n_hit, the words inside them; and items, the sorted ids of items whose runs occur.
+    Runs are looked up by hash in a broadcast table and then compared word by word. A null text has no
+    words, a null item_id is not listed, rows that share a doc_id are judged each by its own text, and an
+    empty benchmark or table gives no hits or rows.
+    """
+    grams = benchmark_grams(benchmark, size)
+    judged = _judged(docs.select("doc_id", "text"), grams, size).select(
+        "row.doc_id", F.size("doc_words").cast("long").alias("n_words"), "hits",
         F.coalesce(_covered(F.col("hits")), F.lit(0)).cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct(F.col("hits.gram"))).alias("grams"),
     )

@@ -14,6 +14,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StringType
 
 from encore.llm.chunks import (
     CHUNK_BYTES, Chunk, answer, ask, bucket_cuts, conclude, found_in, in_chunks, pack_numbers, pack_sorted,
@@ -114,4 +115,5 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS, chunk_bytes: int =
 
     hits = answer(ask(chunks, None, send_blocks), match_blocks)
     earlier = answer(ask(chunks, hits, send_windows), match_windows)
-    return conclude(chunks, earlier, remove, "doc_id long, n_words long, n_removed long, text string")
+    columns = {"doc_id": LongType(), "n_words": LongType(), "n_removed": LongType(), "text": StringType()}
+    return conclude(chunks, earlier, remove, columns).drop("rest")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from encore.llm import classifier, decontamination, licenses, packing, passages, rules, sharding, simhash, suffixes, warc
-from encore.llm.labels import labelled_sample
+from encore.llm.labels import held_out, labelled_sample
 from encore.llm.statistics import text_statistics
 from encore.session import scratch_path
 
@@ -47,11 +47,6 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def held_out() -> Column:
-    """Whether a document's label is kept for measuring, not for learning."""
-    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-
-
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that a document is of good quality, learned from the labels that aren't held out."""
     documents = table(spark, folder, "documents")

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from encore.llm.words import SEPARATORS, Words, covered, mixed, texts_of
 
@@ -75,7 +76,7 @@ def count_texts(texts: list[bytes]) -> dict[str, np.ndarray]:
     return out
 
 
-def slices(batch: pa.RecordBatch, texts: list[bytes]) -> Iterator[tuple[int, int]]:
+def slices(texts: list[bytes]) -> Iterator[tuple[int, int]]:
     """Runs of rows whose texts together are of bounded size."""
     low, held = 0, 0
     for k, text in enumerate(texts):
@@ -87,22 +88,25 @@ def slices(batch: pa.RecordBatch, texts: list[bytes]) -> Iterator[tuple[int, int
         yield low, len(texts)
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
+def text_statistics(docs: DataFrame, with_rows: bool = False) -> DataFrame:
     """Counts over each document's whole text (doc_id, n_words and COUNTS).
 
-    A null text counts as empty; repeated rows are counted each; other columns are dropped.
+    A null text counts as empty; repeated rows are counted each. Other columns are dropped, unless
+    `with_rows` asks for the whole row as a struct named row, in place of doc_id.
     """
+    key = StructField("row", docs.schema) if with_rows else StructField("doc_id", LongType())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = texts_of(batch.column(1))
-            for low, high in slices(batch, texts):
+            for low, high in slices(texts):
                 found = count_texts(texts[low:high])
                 columns = [pa.array(found[name].astype(np.int64)) for name in ("n_words", *COUNTS)]
-                yield pa.record_batch([batch.column(0)[low:high], *columns], ["doc_id", "n_words", *COUNTS])
+                yield pa.record_batch([batch.column(0)[low:high], *columns], [key.name, "n_words", *COUNTS])
 
-    schema = ", ".join(f"{name} long" for name in ("doc_id", "n_words", *COUNTS))
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(count, schema)
+    schema = StructType([key] + [StructField(name, LongType()) for name in ("n_words", *COUNTS)])
+    first = F.struct("*").alias("row") if with_rows else F.col("doc_id").cast("long")
+    return docs.select(first, F.col("text").cast("string")).mapInArrow(count, schema)
 
 
 #: Features that don't depend on a text's length: a count, and the count that it is divided by.

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, LongType
 
 from encore.llm.chunks import (
     CHUNK_BYTES, Chunk, answer, ask, bucket_cuts, conclude, found_in, in_chunks, pack_numbers, pack_sorted,
@@ -86,17 +87,19 @@ def repeated_starts(data: bytes, starts: np.ndarray, stretch: int) -> np.ndarray
     return out
 
 
-def remove_repeated_bytes(docs: DataFrame, stretch: int = STRETCH, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, stretch: int = STRETCH, chunk_bytes: int = CHUNK_BYTES, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Remove each byte inside a string of `stretch` bytes that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller doc_id, or at an earlier byte of the same one. Returns doc_id,
-    n_bytes, n_removed, n_spans (maximal runs removed) and kept, the other bytes, for each row. A cut may
-    fall inside a character. A null text is empty. A null doc_id counts as larger than all others. Rows
+    n_bytes, n_removed, n_spans (maximal runs removed) and kept, the other bytes, for each row, and the
+    columns to carry along as a struct named rest. A cut may fall inside a character. A null text is empty. A null doc_id counts as larger than all others. Rows
     with the same doc_id count as one text that is there once.
     """
     if stretch < MARK_BYTES:
         raise ValueError(f"a string must have {MARK_BYTES} bytes at least")
-    chunks, count = in_chunks(docs, chunk_bytes)
+    chunks, count = in_chunks(docs, chunk_bytes, carry)
 
     def send_marks(chunk: Chunk, _: list[dict]) -> Iterator[dict]:
         found = np.unique(marks(chunk.texts, stretch)[2])
@@ -206,4 +209,5 @@ def remove_repeated_bytes(docs: DataFrame, stretch: int = STRETCH, chunk_bytes:
 
     shared = answer(ask(chunks, None, send_marks), match_marks)
     repeated = answer(ask(chunks, shared, send_stretches), match_stretches)
-    return conclude(chunks, repeated, remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    columns = dict.fromkeys(("doc_id", "n_bytes", "n_removed", "n_spans"), LongType()) | {"kept": BinaryType()}
+    return conclude(chunks, repeated, remove, columns)
