@@ -18,6 +18,8 @@ from encore.llm.statistics import FEATURES, feature
 PRECISION = 0.9
 MAX_RULES = 12
 MAX_CONDITIONS = 4
+#: Deals rows to growing (two thirds) and pruning, in the same way each time.
+SEED = 5
 #: Thresholds tried per feature, at even shares of the values.
 THRESHOLDS = 64
 
@@ -89,7 +91,7 @@ def learn_rules(values: np.ndarray, labels: np.ndarray) -> list[list[Condition]]
     """An ordered list of rules that tell rejected rows (label 0); empty if none is precise enough."""
     bad = labels == 0
     rules: list[list[Condition]] = []
-    place = np.arange(len(values))
+    place = np.random.default_rng(SEED).permutation(len(values))
     while len(rules) < MAX_RULES and bad.any():
         growing = place % 3 != 2
         rule = _prune(_grow(values[growing], bad[growing]), values[~growing], bad[~growing])
