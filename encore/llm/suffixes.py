@@ -60,7 +60,9 @@ def marks(texts: list[bytes], stretch: int) -> tuple[np.ndarray, np.ndarray, np.
         return empty, empty, empty.astype(np.uint64)
     mark = place[starts]
     begins = np.flatnonzero(np.append(True, (mark[1:] != mark[:-1]) | (starts[1:] != starts[:-1] + 1)))
-    return starts[begins], np.diff(np.append(begins, len(starts))), hashes[mark[begins]] >> np.uint64(64 - MARK_BITS)
+    # Marks are least hashes; mixing them again spreads them evenly over the buckets.
+    values = mixed(hashes[mark[begins]]) >> np.uint64(64 - MARK_BITS)
+    return starts[begins], np.diff(np.append(begins, len(starts))), values
 
 
 def repeated_starts(data: bytes, starts: np.ndarray, stretch: int) -> np.ndarray:
