@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 def parse_duration_ms(text: Column) -> Column:
     """Track length text to whole milliseconds.
 
-    The text, without surrounding spaces, is read as a decimal number and
-    truncated toward zero ('213000.0' gives 213000); other text such as 'n/a'
-    gives null. A decimal keeps the fraction exact before truncation.
+    The text, without surrounding spaces, is read as a number and truncated
+    toward zero ('213000.99' gives 213000). Text that is no number, such as
+    'n/a', and numbers beyond 64 bits give null. The fraction of a plain number
+    is cut off as text, since a cast would round a long one.
     """
-    return F.trim(text).try_cast("decimal(38,10)").cast("bigint")
+    trimmed = F.trim(text)
+    whole = F.regexp_extract(trimmed, r"^([+-]?[0-9]*)\.?[0-9]*$", 1)
+    plain = trimmed.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")
+    digits = F.when(whole.rlike("[0-9]"), whole).otherwise(F.lit("0"))
+    return F.when(plain, digits.try_cast("bigint")).otherwise(
+        trimmed.try_cast("decimal(38,10)").try_cast("bigint")
+    )
 
 
 def safe_average(total: Column, listeners: Column, scale: int = 5) -> Column:

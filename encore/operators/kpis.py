@@ -97,39 +97,35 @@ def order_top_songs(top: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 ENRICHED_VIEW = "enriched_listens"
 
-# The daily genre KPIs as SQL over a view of the enriched listens, with the
-# grouping in a named subquery.
+# Each listener's plays of a genre and day are summed first, so that listeners need no DISTINCT.
 GENRE_STATS_SPARK_SQL = """
-WITH per_group AS (
-  SELECT date_trunc('DAY', listen_time) AS day,
-         track_genre,
-         count(*) AS listen_count,
-         count(DISTINCT user_id) AS unique_listeners,
-         CAST(sum(duration_ms) AS BIGINT) AS total_listen_time
+WITH heard AS (
+  SELECT date_trunc('DAY', listen_time) AS day, track_genre, user_id,
+         count(*) AS plays, sum(duration_ms) AS length_ms
   FROM {view}
-  GROUP BY date_trunc('DAY', listen_time), track_genre
+  GROUP BY ALL
+), genres AS (
+  SELECT day, track_genre, CAST(sum(plays) AS BIGINT) AS listen_count, count(user_id) AS unique_listeners,
+         CAST(sum(length_ms) AS BIGINT) AS total_listen_time
+  FROM heard
+  GROUP BY ALL
 )
-SELECT day, track_genre, listen_count, unique_listeners, total_listen_time,
-       CASE WHEN unique_listeners > 0
-            THEN round(try_divide(CAST(total_listen_time AS DOUBLE), unique_listeners), 5)
-            ELSE 0.0 END AS avg_listen_time_per_user
-FROM per_group
+SELECT *, if(unique_listeners = 0, 0.0D, round(total_listen_time / nullif(unique_listeners, 0), 5))
+          AS avg_listen_time_per_user
+FROM genres
 """
 
-# The top three titles per day and genre as SQL with a ranked derived table.
 TOP_SONGS_SPARK_SQL = """
-SELECT day, track_genre, track_name, play_count, rank
-FROM (
-  SELECT date_trunc('DAY', listen_time) AS day,
-         track_genre,
-         track_name,
-         count(*) AS play_count,
-         CAST(row_number() OVER (
-           PARTITION BY date_trunc('DAY', listen_time), track_genre
-           ORDER BY count(*) DESC, track_name ASC NULLS LAST) AS INT) AS rank
+WITH plays AS (
+  SELECT date_trunc('DAY', listen_time) AS day, track_genre, track_name, count(*) AS play_count
   FROM {view}
-  GROUP BY date_trunc('DAY', listen_time), track_genre, track_name
-) ranked
+  GROUP BY ALL
+)
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER by_plays AS INT) AS rank
+  FROM plays
+  WINDOW by_plays AS (PARTITION BY day, track_genre ORDER BY play_count DESC, track_name NULLS LAST)
+)
 WHERE rank <= {k}
 """
 
@@ -146,29 +142,48 @@ def top_songs_sql(enriched: DataFrame, k: int = TOP_K, view: str = ENRICHED_VIEW
     return enriched.sparkSession.sql(TOP_SONGS_SPARK_SQL.format(view=view, k=int(k)))
 
 
+def day_totals(heard: DataFrame) -> DataFrame:
+    """Plays and listeners of each genre and of its whole day.
+
+    `heard` has a row for each day, genre and listener (null for unknown ones)
+    with their plays. A listener counts for a day in the first genre they heard,
+    so that genres add up to the day without a second aggregation of listens.
+    """
+    listener = Window.partitionBy("day", "user_id").orderBy("track_genre")
+    first = F.col("user_id").isNotNull() & (F.row_number().over(listener) == 1)
+    genres = heard.withColumn("first", first.cast("int")).groupBy("day", "track_genre").agg(
+        F.sum("plays").cast("bigint").alias("listen_count"),
+        F.count("user_id").alias("unique_listeners"),
+        F.sum("first").alias("first"),
+    )
+    day = Window.partitionBy("day")
+    return genres.select(
+        "day",
+        "track_genre",
+        "listen_count",
+        "unique_listeners",
+        F.sum("listen_count").over(day).alias("day_listens"),
+        F.sum("first").over(day).alias("day_listeners"),
+    )
+
+
 def genre_daily_share(enriched: DataFrame) -> DataFrame:
     """Each genre's share of its day's plays and of its day's distinct listeners.
 
-    Day totals come from their own aggregation: distinct listeners of a day are
-    not the sum over genres, since one user can hear several genres. Shares are
-    rounded half up to 5 decimals; a day without listeners gives 0.0.
+    Distinct listeners of a day are not the sum over genres, since one user can
+    hear several genres. Shares are rounded half up to 5 decimals; a day without
+    listeners gives 0.0.
     """
-    stats = genre_stats(enriched)
-    days = (
-        enriched.withColumn("day", day_of(F.col("listen_time")))
-        .groupBy("day")
-        .agg(
-            F.count(F.lit(1)).alias("day_listen_count"),
-            F.count_distinct("user_id").alias("day_listeners"),
-        )
+    heard = (
+        enriched.groupBy(day_of(F.col("listen_time")).alias("day"), "track_genre", "user_id")
+        .agg(F.count(F.lit(1)).alias("plays"))
     )
-    joined = stats.join(days, stats["day"].eqNullSafe(days["day"])).drop(days["day"])
-    return joined.select(
+    return day_totals(heard).select(
         "day",
         "track_genre",
         "listen_count",
-        "day_listen_count",
-        safe_average(F.col("listen_count"), F.col("day_listen_count")).alias("play_share"),
+        F.col("day_listens").alias("day_listen_count"),
+        safe_average(F.col("listen_count"), F.col("day_listens")).alias("play_share"),
         "unique_listeners",
         "day_listeners",
         safe_average(F.col("unique_listeners"), F.col("day_listeners")).alias("listener_share"),

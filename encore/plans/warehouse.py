@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators import approx, enrich, kpis, manifest, quality, serving
+from encore.operators import approx, enrich, kpis, manifest, quality, serving, sessions
 from encore.plans import cumulative
 from encore.session import scratch_path, use_utc
 from encore.sources.tables import Tables
@@ -359,3 +359,14 @@ def genre_variants(spark, root):
 def genre_daily_share(spark, root):
     """Each genre's share of the day's plays and listeners, accepted files only."""
     return kpis.genre_daily_share(enriched_accepted(spark, root))
+
+
+def listening_sessions(spark, root):
+    """Each listener's sittings, with their length and the variety heard."""
+    return sessions.listening_sessions(_t(spark, root).listens)
+
+
+def file_quality_job(spark, root):
+    """How usable the lines of each landed file are."""
+    t = _t(spark, root)
+    return quality.file_quality(t.listens, t.landing_files, t.songs, t.users)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 
@@ -38,9 +39,9 @@ def tune(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
-    On a cluster this must be a file system every executor can reach. When the
-    session has none (a local run or a test) a local folder is created and
-    registered, as Spark would for local mode.
+    On a cluster this must be a file system every executor can reach, so a
+    cluster session without one raises an error. A session whose executors all
+    run in its own process gets a local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,6 +51,8 @@ def shared_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="encore-ckpt-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s", local)
     sc.setCheckpointDir(local)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from conftest import data_dir
+from tables import data_dir
 from encore.operators import approx, enrich, kpis
 from encore.plans import warehouse
 

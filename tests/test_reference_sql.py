@@ -3,7 +3,7 @@
 import pytest
 
 import compare
-from conftest import data_dir
+from tables import data_dir
 from encore.operators.sql import available, reference_sql
 from encore.plans import warehouse
 

@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables import data_dir
 from encore.operators import serving
 from encore.plans import warehouse
 

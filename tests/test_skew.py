@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables import data_dir
 from encore.operators import enrich, kpis
 from encore.operators.skew import frequent_keys, salted_left_join
 from encore.plans import warehouse
