@@ -28,9 +28,9 @@ ENRICHED_COLUMNS = LISTEN_COLUMNS + SONG_ATTRIBUTES + ["user_name"]
 
 
 def _listen_columns(listens: DataFrame) -> list[str]:
-    """The listen columns present, in contract order; other extras are dropped."""
+    """The listen columns present, in order, with the file's bucket; other extras are dropped."""
     present = set(listens.columns)
-    return [c for c in LISTEN_COLUMNS if c in present]
+    return [c for c in ("bucket", *LISTEN_COLUMNS) if c in present]
 
 
 def coerce_types(listens: DataFrame) -> DataFrame:
@@ -110,5 +110,5 @@ def enrich_with_clean(
     return (
         with_users.withColumn("listen_time", parse_listen_time(F.col("listen_time")))
         .withColumn("duration_ms", parse_duration_ms(F.col("duration_ms")))
-        .select(*[c for c in ENRICHED_COLUMNS if c in with_users.columns])
+        .select(*[c for c in ("bucket", *ENRICHED_COLUMNS) if c in with_users.columns])
     )

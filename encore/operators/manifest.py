@@ -142,7 +142,7 @@ def route_files(landing: DataFrame, run_ts: dt.datetime) -> DataFrame:
     processed = F.concat(F.lit("processed/"), F.replace(F.col("source_key"), F.lit("/"), F.lit("_")), stamp)
     presentation = F.concat(F.lit("presentation/"), processed, stamp)
     return landing.select(
-        "source_key",
+        *[c for c in ("bucket", "source_key") if c in landing.columns],
         F.when(ok, processed).alias("processed_key"),
         F.when(ok, presentation).alias("presentation_key"),
         F.when(ok, F.concat(presentation, F.lit("/genre_stats"))).alias("genre_stats_key"),

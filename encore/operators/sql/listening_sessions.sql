@@ -6,13 +6,15 @@ WITH played AS (
          END AS heard_at
   FROM listens WHERE user_id IS NOT NULL
 ),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY heard_at) AS k FROM played WHERE heard_at IS NOT NULL
+),
 marked AS (
   SELECT *, CASE WHEN heard_at - lag(heard_at) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
-  FROM played WHERE heard_at IS NOT NULL
-  WINDOW w AS (PARTITION BY user_id ORDER BY heard_at)
+  FROM ordered WINDOW w AS (PARTITION BY user_id ORDER BY k)
 ),
 numbered AS (
-  SELECT *, sum(begins) OVER (PARTITION BY user_id ORDER BY heard_at ROWS UNBOUNDED PRECEDING) AS n FROM marked
+  SELECT *, sum(begins) OVER (PARTITION BY user_id ORDER BY k ROWS UNBOUNDED PRECEDING) AS n FROM marked
 )
 SELECT user_id, min(heard_at) AS session_start, max(heard_at) AS session_end,
        CAST(count(*) AS BIGINT) AS listens, CAST(count(DISTINCT track_id) AS BIGINT) AS tracks

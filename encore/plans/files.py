@@ -1,21 +1,21 @@
 """The file pipeline: queue messages to manifest, enrichment, per-file KPIs,
 serving loads and archiving, as one Spark application per run.
 
-Every announced, accepted file is processed once, and its results are kept
-apart by file: per-file results are partitions of one table each, named by the
-file's route (route_files), so one write serves all files of a run and Spark's
-dynamic partition overwrite replaces exactly the folders of the files written.
-
-  <out>/manifest/                                        manifest rows (Parquet)
-  <out>/processed/processed_key=<key>/                   enriched rows (CSV)
-  <out>/presentation/genre_stats/genre_stats_key=<key>/  genre KPIs (CSV)
-  <out>/presentation/top_songs_per_genre/top_songs_key=<key>/
-  <out>/serving/<table>/                                 merged serving table (Parquet)
+Every announced, accepted file is processed once, and its results stand alone at
+the places that route_files names. All files of a run are written by one
+distributed write, whose finished parts are then moved to their places.
+
+  <out>/manifest/, <out>/objects/       manifest rows and announced objects (Parquet)
+  <out>/<bucket>/<processed_key>/       a file's enriched rows (CSV)
+  <out>/<bucket>/<genre_stats_key>/     its genre KPIs (CSV)
+  <out>/<bucket>/<top_songs_key>/       its top songs (CSV)
+  <out>/serving/<table>/                merged serving table (Parquet)
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +25,9 @@ from encore.operators import enrich, kpis, manifest, serving
 from encore.session import use_utc
 from encore.sinks import serving as serving_table
 from encore.sinks.csv import write_csv
-from encore.sources.csv import read_csv, scan_result_parts
-from encore.sources.landing import open_path, probe_objects, read_listen_files
+from encore.sinks.objects import archive_objects, place_parts
+from encore.sources.csv import scan_result_parts
+from encore.sources.landing import FILE, LISTEN_OUTPUT, locate, probe_objects, read_listen_files
 
 ENRICHED_SCHEMA = (
     "source_key STRING, user_id STRING, track_id STRING, listen_time TIMESTAMP, device STRING, "
@@ -54,16 +55,12 @@ class Run:
     run_ts: dt.datetime
 
     @property
-    def processed(self) -> str:
-        return f"{self.out}/processed"
+    def stamp(self) -> str:
+        return manifest.run_stamp(self.run_ts)
 
     @property
-    def genre_stats(self) -> str:
-        return f"{self.out}/presentation/genre_stats"
-
-    @property
-    def top_songs(self) -> str:
-        return f"{self.out}/presentation/top_songs_per_genre"
+    def objects(self) -> str:
+        return f"{self.out}/objects"
 
     @property
     def manifest(self) -> str:
@@ -94,71 +91,75 @@ def prepare(spark: SparkSession, run: Run, notifications: DataFrame) -> Prepared
     """Parse the queue, check each announced object and route the accepted ones.
 
     Only announced objects are looked up and opened (their first line), so the
-    cost follows the queue, not the size of the landing area. The manifest is
-    written as a table first; everything after reads it back.
+    cost follows the queue, not the size of the landing area. What was found is
+    written as tables first; everything after reads them.
     """
     use_utc(spark)
-    records = manifest.parse_notifications(notifications).cache()
-    objects = probe_objects(records.withColumnRenamed("key", "source_key"), run.landing).cache()
-    man = manifest.file_manifest(records, objects)
-    man.write.mode("overwrite").parquet(run.manifest)
-    man = spark.read.parquet(run.manifest)
-    records.unpersist()
-    files = manifest.accepted_files(objects).cache()
-    routes = manifest.route_files(files, run.run_ts).join(
-        files.select("source_key", "landed_at"), "source_key"
-    )
-    return Prepared(objects, man, files, routes.cache())
+    records = manifest.parse_notifications(notifications)
+    probe_objects(records.withColumnRenamed("key", "source_key"), run.landing).write.mode("overwrite").parquet(run.objects)
+    objects = spark.read.parquet(run.objects)
+    manifest.file_manifest(records, objects).write.mode("overwrite").parquet(run.manifest)
+    files = manifest.accepted_files(objects)
+    routes = manifest.route_files(files, run.run_ts).join(files.select(*FILE, "landed_at"), FILE)
+    return Prepared(objects, spark.read.parquet(run.manifest), files, routes)
+
+
+def write_results(results: DataFrame, routes: DataFrame, key: str, out: str) -> None:
+    """Write each file's rows as headered CSV to <out>/<bucket>/<its route named `key`>.
+
+    Every routed file gets its folder, also without rows. Writing again to the
+    same places replaces what is read there.
+    """
+    token = uuid.uuid4().hex
+    staged = f"{out}/staged/{token}"
+    columns = [c for c in results.columns if c != "bucket"]
+    places = routes.select(*FILE, F.col(key).alias("output_key"), F.sha1(F.concat_ws("/", "bucket", key)).alias("route"))
+    write_csv(results.join(places.select(*FILE, "route"), FILE).select(*columns, "route"), f"{staged}/parts", ["route"])
+    placed = place_parts(places, f"{staged}/parts", out, token, ",".join(columns))
+    placed.write.mode("overwrite").parquet(f"{staged}/placed")
+
+
+def read_results(spark: SparkSession, routes: DataFrame, out: str, pattern: str, schema: str) -> DataFrame:
+    """The rows of the routed files' folders that match a pattern, each with its file's bucket."""
+    found = scan_result_parts(spark, f"{out}/*/{pattern}", schema)
+    bucket = locate(F.col("_metadata.file_path"), out, encoded=True)[0]
+    return found.select(bucket.alias("bucket"), "*").join(routes.select(*FILE), FILE, "left_semi")
 
 
 def enrich_files(spark: SparkSession, run: Run, prep: Prepared) -> DataFrame:
-    """Enrich each accepted file's listens and write them under its processed_key."""
-    listens = read_listen_files(spark, prep.files, run.landing)
+    """Enrich each accepted file's listens and write them to its processed_key."""
+    listens = read_listen_files(spark, prep.files, run.landing, ["bucket", *LISTEN_OUTPUT])
     enriched = enrich.enrich_listens(
         listens, read_snapshot(spark, run.songs), read_snapshot(spark, run.users)
     )
-    routed = enriched.join(prep.routes.select("source_key", "processed_key"), "source_key")
-    write_csv(routed.select(*enrich.ENRICHED_COLUMNS, "processed_key"), run.processed, ["processed_key"])
+    write_results(enriched, prep.routes, "processed_key", run.out)
     return read_processed(spark, run, prep)
 
 
-def _keys(routes: DataFrame, col: str) -> list[str]:
-    """The run's route keys: one per accepted file, used for partition pruning."""
-    return [r[0] for r in routes.select(col).collect()]
-
-
 def read_processed(spark: SparkSession, run: Run, prep: Prepared) -> DataFrame:
-    keys = _keys(prep.routes, "processed_key")
-    df = read_csv(spark, run.processed, ENRICHED_SCHEMA + ", processed_key STRING")
-    return df.where(F.col("processed_key").isin(keys)).drop("processed_key")
+    return read_results(spark, prep.routes, run.out, f"processed/*{run.stamp}", ENRICHED_SCHEMA)
 
 
 def kpi_files(spark: SparkSession, run: Run, prep: Prepared) -> tuple[DataFrame, DataFrame]:
-    """Per-file genre KPIs, then top songs, each written under its route key.
+    """Per-file genre KPIs, then top songs, each written to its route.
 
     The enriched rows are read back from the processed folders, as the KPI job
     of a separate run would; genre stats are written before top songs.
     """
     enriched = read_processed(spark, run, prep)
-    stats = kpis.genre_stats(enriched, by=["source_key"])
-    gs_routes = prep.routes.select("source_key", "genre_stats_key")
-    write_csv(stats.join(gs_routes, "source_key"), run.genre_stats, ["genre_stats_key"])
-    top = kpis.top_songs_per_genre(enriched, by=["source_key"])
-    ts_routes = prep.routes.select("source_key", "top_songs_key")
-    write_csv(top.join(ts_routes, "source_key"), run.top_songs, ["top_songs_key"])
+    write_results(kpis.genre_stats(enriched, by=FILE), prep.routes, "genre_stats_key", run.out)
+    write_results(kpis.top_songs_per_genre(enriched, by=FILE), prep.routes, "top_songs_key", run.out)
     return read_genre_results(spark, run, prep), read_top_results(spark, run, prep)
 
 
 def read_genre_results(spark: SparkSession, run: Run, prep: Prepared) -> DataFrame:
-    keys = _keys(prep.routes, "genre_stats_key")
-    df = scan_result_parts(spark, run.genre_stats, GENRE_STATS_SCHEMA + ", genre_stats_key STRING")
-    return df.where(F.col("genre_stats_key").isin(keys)).drop("genre_stats_key")
+    pattern = f"presentation/processed/*{run.stamp * 2}/genre_stats"
+    return read_results(spark, prep.routes, run.out, pattern, GENRE_STATS_SCHEMA)
 
 
 def read_top_results(spark: SparkSession, run: Run, prep: Prepared) -> DataFrame:
-    keys = _keys(prep.routes, "top_songs_key")
-    df = scan_result_parts(spark, run.top_songs, TOP_SONGS_SCHEMA + ", top_songs_key STRING")
-    return df.where(F.col("top_songs_key").isin(keys)).drop("top_songs_key")
+    pattern = f"presentation/processed/*{run.stamp * 2}/top_songs_per_genre"
+    return read_results(spark, prep.routes, run.out, pattern, TOP_SONGS_SCHEMA)
 
 
 def load_serving(
@@ -176,12 +177,12 @@ def load_serving(
     write raises and fails the load; rerunning the load gives the same table.
     """
     if table == "genre_stats":
-        items = serving.genre_stats_items(results, by=["source_key"])
+        items = serving.genre_stats_items(results, by=FILE)
         key, attrs = serving.GENRE_STATS_KEY, serving.GENRE_ITEM_COLUMNS
     else:
-        items = serving.top_songs_items(results, by=["source_key"])
+        items = serving.top_songs_items(results, by=FILE)
         key, attrs = serving.TOP_SONGS_KEY, serving.TOP_ITEM_COLUMNS
-    items = items.join(prep.routes.select("source_key", "landed_at"), "source_key")
+    items = items.join(prep.routes.select(*FILE, "landed_at"), FILE)
     path = run.serving(table)
     serving_table.initialise(
         store.select(*attrs).withColumn("source_key", F.lit(None).cast("string")), path, [*attrs, "source_key"]
@@ -192,57 +193,23 @@ def load_serving(
         items,
         key,
         attrs,
-        update_order=[F.col("landed_at"), F.col("source_key")],
+        update_order=[F.col("landed_at"), F.col("source_key"), F.col("bucket")],
         extra=["source_key"],
     )
-    counts = items.groupBy("source_key").agg(F.count(F.lit(1)).alias("items"))
+    counts = items.groupBy(*FILE).agg(F.count(F.lit(1)).alias("items"))
     return serving_table.read(spark, path, [*attrs, "source_key"]), counts
 
 
-ARCHIVE_SCHEMA = "bucket STRING, key STRING, archive_key STRING, archived BOOLEAN"
-
-
-def _mover(landing: str, archive_root: str):
-    src_base, dst_base = landing.rstrip("/"), archive_root.rstrip("/")
-
-    def move(batches):
-        import pyarrow.fs as pafs
-
-        for pdf in batches:
-            archive_keys, moved = [], []
-            for bucket, key in zip(pdf["bucket"], pdf["key"]):
-                archive_key = None if key is None else f"archived/{key}"
-                ok = False
-                if bucket is not None and key is not None:
-                    fs, src = open_path(f"{src_base}/{bucket}/{key}")
-                    dst_fs, dst = open_path(f"{dst_base}/{bucket}/{archive_key}")
-                    if fs.get_file_info(src).type == pafs.FileType.File:
-                        dst_fs.create_dir(dst.rsplit("/", 1)[0], recursive=True)
-                        fs.move(src, dst)
-                        ok = True
-                    else:
-                        # a retried task finds its earlier moves done
-                        ok = dst_fs.get_file_info(dst).type == pafs.FileType.File
-                archive_keys.append(archive_key)
-                moved.append(ok)
-            yield pdf.assign(archive_key=archive_keys, archived=moved)
-
-    return move
-
-
-def archive_files(spark: SparkSession, run: Run, man: DataFrame, archive_root: str) -> DataFrame:
+def archive_files(spark: SparkSession, run: Run, prep: Prepared, archive_root: str) -> DataFrame:
     """Move each announced object to <archive_root>/<bucket>/archived/<key>.
 
-    The moves run in tasks, each on its own share of the objects: a rename on a
-    file system, a server-side copy and delete on an object store. An object
-    that is missing is reported as not archived and does not fail the run. The
-    result is written before it is returned, so it is never recomputed after the
-    objects have moved.
+    An object that wasn't in the landing area is reported as not archived and
+    does not fail the run. The result is written before it is returned.
     """
-    pairs = man.select("bucket", "key").distinct()
-    moved = pairs.mapInPandas(_mover(run.landing, archive_root), ARCHIVE_SCHEMA)
+    landed = prep.inventory.select("bucket", F.col("source_key").alias("key"), F.lit(True).alias("landed"))
+    named = prep.manifest.select("bucket", "key").distinct().join(landed, ["bucket", "key"], "left")
     path = f"{run.out}/archived"
-    moved.write.mode("overwrite").parquet(path)
+    archive_objects(named, run.landing, archive_root).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -281,14 +248,14 @@ def run_all(
     genre_serving, gs_counts = load_serving(spark, run, prep, genre_store, stats, "genre_stats")
     top_serving, ts_counts = load_serving(spark, run, prep, top_store, top, "top_songs")
     counts = (
-        enriched.groupBy("source_key").agg(F.count(F.lit(1)).alias("enriched_rows"))
-        .join(gs_counts.withColumnRenamed("items", "genre_stats_items"), "source_key", "full")
-        .join(ts_counts.withColumnRenamed("items", "top_songs_items"), "source_key", "full")
+        enriched.groupBy(*FILE).agg(F.count(F.lit(1)).alias("enriched_rows"))
+        .join(gs_counts.withColumnRenamed("items", "genre_stats_items"), FILE, "full")
+        .join(ts_counts.withColumnRenamed("items", "top_songs_items"), FILE, "full")
         .withColumnRenamed("source_key", "key")
     )
     per_file = prep.manifest.groupBy("bucket", "key").agg(F.max("validated").alias("validated"))
     zero = F.lit(0).cast("bigint")
-    report = per_file.join(counts, "key", "left").select(
+    report = per_file.join(counts, ["bucket", "key"], "left").select(
         "bucket",
         "key",
         "validated",
@@ -299,9 +266,7 @@ def run_all(
     )
     report_path = f"{run.out}/report"
     report.write.mode("overwrite").parquet(report_path)
-    archived = archive_files(spark, run, prep.manifest, archive_root)
-    for df in (prep.inventory, prep.files, prep.routes):
-        df.unpersist()
+    archived = archive_files(spark, run, prep, archive_root)
     final = spark.read.parquet(report_path).join(archived, ["bucket", "key"], "left").select(
         "bucket",
         "key",
@@ -324,7 +289,7 @@ def _nothing_to_load(spark, run, prep, genre_store, top_store, archive_root) ->
     per_file = prep.manifest.groupBy("bucket", "key").agg(F.max("validated").alias("validated"))
     report_path = f"{run.out}/report"
     per_file.write.mode("overwrite").parquet(report_path)
-    archived = archive_files(spark, run, prep.manifest, archive_root)
+    archived = archive_files(spark, run, prep, archive_root)
     report = spark.read.parquet(report_path).join(archived, ["bucket", "key"], "left").select(
         "bucket",
         "key",

@@ -282,7 +282,7 @@ def valid_files(spark, root):
 
 def route_files(spark, root):
     """Output locations of each landed file for one run stamp."""
-    return manifest.route_files(_t(spark, root).landing_files, ROUTE_RUN_TS)
+    return manifest.route_files(_t(spark, root).landing_files, ROUTE_RUN_TS).drop("bucket")
 
 
 def poll_notifications(spark, root):

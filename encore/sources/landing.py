@@ -12,7 +12,9 @@ headers must never share a read. Each read binds columns by the header's names.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +39,14 @@ INVENTORY_SCHEMA = T.StructType(
 
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
-HEADER_READ_LIMIT = 1 << 20
+FILE = ["bucket", "source_key"]
+#: Paths that one read names, about.
+PATHS_PER_READ = 5_000
+
+
+def spread(objects: DataFrame, *by: str) -> DataFrame:
+    """Deal objects to several tasks per core, as Spark would put their few bytes into one."""
+    return objects.repartition(4 * objects.sparkSession.sparkContext.defaultParallelism, *by)
 
 
 def _root_path(root: str) -> str:
@@ -81,18 +90,13 @@ def open_path(uri: str):
     return pafs.FileSystem.from_uri(uri)
 
 
-def first_line(uri: str, limit: int = HEADER_READ_LIMIT) -> str | None:
+def first_line(uri: str) -> str | None:
     """The first line of a file without its line end; None for an empty file."""
     fs, path = open_path(uri)
     chunks = []
-    size = 0
-    with fs.open_input_stream(path) as f:
-        while size < limit:
-            buf = f.read(64 * 1024)
-            if not buf:
-                break
+    with fs.open_input_stream(path, compression=None) as f:
+        while buf := f.read(64 * 1024):
             chunks.append(buf)
-            size += len(buf)
             if b"\n" in buf:
                 break
     data = b"".join(chunks)
@@ -170,22 +174,23 @@ def probe_objects(pairs: DataFrame, root: str) -> DataFrame:
     landing area is listed or opened, and zero-byte objects are found too.
     """
     named = pairs.select("bucket", "source_key").distinct()
-    return named.mapInPandas(_prober(root), INVENTORY_SCHEMA)
+    return spread(named, "bucket", "source_key").mapInPandas(_prober(root), INVENTORY_SCHEMA)
 
 
 def layout_names(header: str) -> list[str]:
-    """Column names of a header line, for binding: BOM and quotes removed, lower case."""
+    """Column names of a header line, for binding: byte-order mark and quotes removed, lower case.
+
+    Where several names differ only in case, the one written in lower case keeps
+    the name and the others get a number.
+    """
     text = header[1:] if header.startswith(BOM) else header
-    names = []
-    for n in text.split(","):
-        if len(n) >= 2 and n.startswith('"') and n.endswith('"'):
-            n = n[1:-1]
-        names.append(n.lower())
+    names = [n[1:-1] if len(n) >= 2 and n.startswith('"') and n.endswith('"') else n for n in text.split(",")]
+    out: list[str] = [""] * len(names)
     seen: dict[str, int] = {}
-    out = []
-    for n in names:
-        seen[n] = seen.get(n, 0) + 1
-        out.append(n if seen[n] == 1 else f"{n}_{seen[n]}")
+    for k in sorted(range(len(names)), key=lambda k: names[k] != names[k].lower()):
+        name = names[k].lower()
+        seen[name] = seen.get(name, 0) + 1
+        out[k] = name if seen[name] == 1 else f"{name}_{seen[name]}"
     return out
 
 
@@ -199,40 +204,55 @@ LISTEN_READ_OPTIONS = {
 }
 
 
+def _hidden_lines(files: DataFrame) -> DataFrame:
+    """Lines after the first of files that Spark's sources skip for their names (path, line)."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import io
+
+        for rows in batches:
+            for uri in rows["path"]:
+                store, path = open_path(uri)
+                with store.open_input_stream(path, compression=None) as source:
+                    lines = io.TextIOWrapper(io.BufferedReader(source), "utf-8", "replace", newline="\n")
+                    next(lines, None)
+                    while part := lines.readlines(1 << 20):
+                        yield pd.DataFrame({"path": uri, "line": [line.rstrip("\r\n") for line in part]})
+
+    return spread(files.select("path"), "path").mapInPandas(run, "path string, line string").where("line != ''")
+
+
 def read_listen_files(
     spark: SparkSession, files: DataFrame, root: str, columns=LISTEN_OUTPUT
 ) -> DataFrame:
     """Data lines of the given landed files, bound by header name and tagged by file.
 
-    `files` has path and header (inventory rows). Only the distinct layouts and
-    their file paths reach the driver, as Spark needs paths to plan a read; rows
-    never do. A missing column is null in all of a file's rows; values keep their
-    exact text and an empty field is null.
+    `files` has path and header (inventory rows). Files with one header layout are
+    read together, about PATHS_PER_READ at a time. Spark's sources skip files
+    whose names begin with '_' or '.', so those are read line by line in tasks. A
+    missing column is null in all of a file's rows; values keep their exact text
+    and an empty field is null. `columns` may include bucket.
     """
-    groups = files.groupBy("header").agg(F.collect_list("path").alias("paths")).collect()
+    name = F.substring_index("path", "/", -1)
+    known = files.where(F.col("header").isNotNull()).withColumn("hidden", name.rlike("^[_.]"))
+    piece = F.pmod(F.xxhash64("path"), F.lit(1 + known.count() // PATHS_PER_READ))
+    groups = known.withColumn("piece", piece).groupBy("header", "hidden", "piece").agg(F.collect_list("path").alias("paths"))
     parts = []
-    for g in groups:
-        if g["header"] is None:
-            continue
-        names = layout_names(g["header"])
+    for group in groups.toLocalIterator():
+        names = layout_names(group["header"])
         schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))])
-        df = spark.read.options(**LISTEN_READ_OPTIONS).schema(schema).csv(g["paths"])
-        df = df.select(
-            F.col("_metadata.file_path").alias("_path"),
-            *[F.col(f"_c{i}").alias(n) for i, n in enumerate(names)],
-        )
-        df = df.withColumn("source_key", locate(F.col("_path"), root, encoded=True)[1])
-        parts.append(
-            df.select(
-                *[
-                    (F.col(c) if c in names or c == "source_key" else F.lit(None).cast("string")).alias(c)
-                    for c in columns
-                ]
-            )
-        )
+        if group["hidden"]:
+            lines = _hidden_lines(spark.createDataFrame([(path,) for path in group["paths"]], "path string"))
+            parsed = F.from_csv("line", ", ".join(f"_c{i} string" for i in range(len(names))), {**LISTEN_READ_OPTIONS, "header": "false"})
+            df = lines.select("path", parsed.alias("fields")).select("path", "fields.*")
+        else:
+            exact = [re.sub(r"([\[\]{}*?\\])", r"\\\1", path) for path in group["paths"]]
+            df = spark.read.options(**LISTEN_READ_OPTIONS).schema(schema).csv(exact)
+            df = df.withColumn("path", F.col("_metadata.file_path"))
+        bucket, key = locate(F.col("path"), root, encoded=not group["hidden"])
+        bound = {"bucket": bucket, "source_key": key}
+        bound |= {n: F.col(f"_c{i}") for i, n in enumerate(names) if n not in bound}
+        parts.append(df.select(*[bound.get(c, F.lit(None).cast("string")).alias(c) for c in columns]))
     if not parts:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in columns))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)

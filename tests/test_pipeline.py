@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from encore.operators import manifest
 from encore.plans import files
+from encore.sources.landing import LISTEN_OUTPUT, probe_objects, read_listen_files
 
 SONGS = [("A", "Alpha", "pop", None, "y", "100"), ("B", "Beta", "rock", "x", "y", "200.0")]
 USERS = [("1", "Ana"), ("2", "Bo"), ("2", "Bob")]
@@ -73,8 +75,45 @@ def test_run_all(spark, tmp_root):
     top = {(r.day, r.track_genre, r.rank): r.track_name for r in res.top_serving.collect()}
     assert top[("2024-06-01T00:00:00.000Z", "pop", "1")] == "Alpha"
     assert top[("2024-06-01T00:00:00.000Z", "pop", "3")] == "Old"
-    processed = spark.read.option("header", True).csv(run.processed)
-    assert processed.select("processed_key").distinct().collect()[0][0] == "processed/in_a.csv20240602120000"
+    routes = manifest.route_files(spark.read.parquet(run.objects), run.run_ts).where("source_key = 'in/a.csv'").first()
+    for key, rows in (("processed_key", 3), ("genre_stats_key", 2), ("top_songs_key", 2)):
+        assert spark.read.option("header", True).csv(f"{run.out}/bkt/{routes[key]}").count() == rows
+
+
+def test_equal_keys_in_two_buckets_stay_apart_and_a_rerun_replaces_results(spark, tmp_root):
+    run = _setup(spark, tmp_root)
+    other = os.path.join(run.landing, "other", "in", "a.csv")
+    os.makedirs(os.path.dirname(other))
+    with open(other, "w") as f:
+        f.write("user_id,track_id,listen_time\n1,B,2024-06-01 10:00:00\n")
+    bodies = [_message("m1", ["in/a.csv"]), ("m2", _message("", ["in/a.csv"])[1].replace("bkt", "other"))]
+    for _ in range(2):
+        prep = files.prepare(spark, run, spark.createDataFrame(bodies, "message_id string, body string"))
+        enriched = files.enrich_files(spark, run, prep)
+        stats, top = files.kpi_files(spark, run, prep)
+        assert {(r.bucket, r["count"]) for r in enriched.groupBy("bucket").count().collect()} == {("bkt", 3), ("other", 1)}
+        assert {(r.bucket, r["count"]) for r in stats.groupBy("bucket").count().collect()} == {("bkt", 2), ("other", 1)}
+
+
+def test_files_are_read_whatever_their_names_and_headers(spark, tmp_root):
+    landing = os.path.join(tmp_root, "landing")
+    base = os.path.join(landing, "bkt")
+    os.makedirs(base)
+    lines = {"_x.csv": 'user_id,track_id,listen_time\n1,"A,""B",t\n', ".y.csv": "user_id,track_id,listen_time\n2,B,\n",
+             "a[1].csv": "user_id,track_id,listen_time\n3,C,t\n", "b*{c}?.csv": "USER_ID,user_id,track_id,listen_time\n9,4,D,t\n"}
+    for name, text in lines.items():
+        with open(os.path.join(base, name), "w") as f:
+            f.write(text)
+    pairs = spark.createDataFrame([("bkt", name) for name in lines], "bucket string, source_key string")
+    found = read_listen_files(spark, probe_objects(pairs, landing), landing, ["bucket", *LISTEN_OUTPUT])
+    assert {tuple(r)[:5] for r in found.collect()} == {
+        ("bkt", "_x.csv", "1", 'A,"B', "t"), ("bkt", ".y.csv", "2", "B", None), ("bkt", "a[1].csv", "3", "C", "t"), ("bkt", "b*{c}?.csv", "4", "D", "t"),
+    }
+
+
+def test_objects_are_dealt_to_many_tasks(spark, tmp_root):
+    pairs = spark.range(5000).select(F.lit("bkt").alias("bucket"), F.col("id").cast("string").alias("source_key"))
+    assert probe_objects(pairs, tmp_root).rdd.getNumPartitions() >= 8
 
 
 def test_no_messages_is_a_no_op(spark, tmp_root):
