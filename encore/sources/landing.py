@@ -37,8 +37,6 @@ INVENTORY_SCHEMA = T.StructType(
     ]
 )
 
-BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
 FILE = ["bucket", "source_key"]
 #: Paths that one read names, about.
 PATHS_PER_READ = 5_000

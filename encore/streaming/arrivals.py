@@ -1,20 +1,25 @@
 """Landed files as a stream, processed in bounded micro-batches.
 
-The stream is Spark's file source over the landing area in binaryFile format,
-selecting only metadata columns so that no content is read by the source; new
-files are taken in modification-time order, at most `max_files` per trigger,
-and the checkpoint records which files are done. Exact distinct counts and row
-numbers are not supported on streaming DataFrames, so each micro-batch is
-processed with the batch operators inside foreachBatch. Every batch writes its
-outputs to partitions named by its batch id with dynamic overwrite, so a batch
-replayed after a failure rewrites the same partitions and changes nothing.
+The store's events drop one small JSON record (bucket, source_key, landed_at) for
+each landed object into an arrival folder. The stream takes these records in the
+order in which they came, at most `max_files` per trigger, and looks each object up
+where it landed. So no object is missed for its age, its name or its size, and
+the landing area is never listed. The checkpoint records which arrivals are done.
+
+Exact distinct counts and row numbers are not supported on streaming
+DataFrames, so each micro-batch is processed with the batch operators inside
+foreachBatch. Every batch writes its outputs to partitions named by its batch id
+with dynamic overwrite, so a batch replayed after a failure rewrites the same
+partitions and changes nothing.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,36 +27,30 @@ from pyspark.sql.streaming import StreamingQuery
 from encore.functions.headers import passes_contract
 from encore.operators import enrich, kpis, manifest, serving
 from encore.plans import cumulative
+from encore.plans.files import read_snapshot, write_results
 from encore.session import use_utc
 from encore.sinks import serving as serving_table
-from encore.sources.landing import BINARY_FILE_SCHEMA, inventory_of, read_listen_files
+from encore.sinks.objects import ARCHIVE_SCHEMA, archive_objects
+from encore.sources.landing import FILE, LISTEN_OUTPUT, probe_objects, read_listen_files
 
+ARRIVAL_SCHEMA = "bucket STRING, source_key STRING, landed_at TIMESTAMP"
 MAX_FILES_PER_TRIGGER = 3
+#: Spark drops stream input that is older than a week unless told otherwise.
+NEVER_TOO_OLD = "36500d"
 BATCH = "batch_id"
 
 
-def file_arrivals(
-    spark: SparkSession,
-    landing_root: str,
-    max_files: int = MAX_FILES_PER_TRIGGER,
-    archive_dir: str | None = None,
-) -> DataFrame:
-    """A stream of (path, size_bytes, landed_at), one row per new landed file.
-
-    With `archive_dir`, files of committed batches are moved there by the file
-    source itself (cleanSource=archive). Zero-byte files are counted in a
-    trigger but yield no row, as for batch scans.
+def file_arrivals(spark: SparkSession, arrival_dir: str, max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """A stream of (bucket, source_key, landed_at), one row per arrival record.
+
+    Each record is a file of its own. Spark takes them by modification time, so
+    records of objects that landed in the same millisecond may change places.
     """
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
-        .option("recursiveFileLookup", "true")
+    return (
+        spark.readStream.schema(ARRIVAL_SCHEMA)
         .option("maxFilesPerTrigger", max_files)
-    )
-    if archive_dir:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    return reader.load(landing_root).select(
-        "path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("landed_at")
+        .option("maxFileAge", NEVER_TOO_OLD)
+        .json(arrival_dir)
     )
 
 
@@ -71,22 +70,17 @@ def overwrite_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "par
 class Snapshots:
     """The song and user snapshots a stream enriches against.
 
-    They are reduced to their distinct enrichment rows once, on first use, and
-    kept cached for all batches instead of being re-read and re-deduplicated by
-    every micro-batch.
+    `songs` and `users` give the snapshot in force; every batch asks anew, so that
+    a running stream sees a replaced snapshot.
     """
 
-    songs: DataFrame
-    users: DataFrame
-    _clean: tuple | None = None
+    songs: Callable[[], DataFrame]
+    users: Callable[[], DataFrame]
 
-    def clean(self) -> tuple[DataFrame, DataFrame]:
-        if self._clean is None:
-            self._clean = (
-                enrich.clean_songs(self.songs).cache(),
-                enrich.clean_users(self.users).cache(),
-            )
-        return self._clean
+    @classmethod
+    def at(cls, spark: SparkSession, songs: str, users: str) -> Snapshots:
+        """Snapshots kept at two paths, as Parquet or headered CSV."""
+        return cls(lambda: read_snapshot(spark, songs), lambda: read_snapshot(spark, users))
 
 
 class BatchContext:
@@ -96,7 +90,7 @@ class BatchContext:
         self.spark = batch.sparkSession
         self.batch_id = batch_id
         self.root = landing_root
-        self.inventory = inventory_of(batch, landing_root).cache()
+        self.inventory = probe_objects(batch, landing_root).cache()
         self._accepted = None
         self._enriched = None
 
@@ -107,13 +101,12 @@ class BatchContext:
         return self._accepted
 
     def listens(self) -> DataFrame:
-        return read_listen_files(self.spark, self.accepted, self.root)
+        return read_listen_files(self.spark, self.accepted, self.root, ["bucket", *LISTEN_OUTPUT])
 
     def enriched(self, snaps: Snapshots) -> DataFrame:
         """The batch's enriched rows, computed once and shared by all handlers."""
         if self._enriched is None:
-            songs, users = snaps.clean()
-            self._enriched = enrich.enrich_with_clean(self.listens(), songs, users).cache()
+            self._enriched = enrich.enrich_listens(self.listens(), snaps.songs(), snaps.users()).cache()
         return self._enriched
 
     def release(self) -> None:
@@ -129,13 +122,8 @@ def start(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
-    until_caught_up: bool = False,
 ) -> StreamingQuery:
-    """Run `handler` on every micro-batch; the checkpoint commits after it returns.
-
-    `until_caught_up` runs micro-batches until the source has nothing new and
-    then stops, for sources that plan one batch at a time.
-    """
+    """Run `handler` on every micro-batch; the checkpoint commits after it returns."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
         use_utc(batch.sparkSession)
@@ -146,11 +134,6 @@ def start(
             ctx.release()
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    if until_caught_up:
-        query = writer.trigger(processingTime="0 seconds").start()
-        query.processAllAvailable()
-        query.stop()
-        return query
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
@@ -162,56 +145,66 @@ def start(
 
 
 def record_arrivals(out: str) -> Callable[[BatchContext], None]:
-    """Each arrival with its validation flag and path, in the partition of its batch."""
+    """Each arrival with its validation flag, in the partition of its batch."""
 
     def handle(ctx: BatchContext) -> None:
-        rows = ctx.inventory.select(
-            "source_key", passes_contract(F.col("header")).alias("validated"), "path"
-        )
+        rows = ctx.inventory.select(*FILE, passes_contract(F.col("header")).alias("validated"))
         overwrite_partition(rows, out, ctx.batch_id)
 
     return handle
 
 
-def _archiver(archive_dir: str):
-    base = archive_dir.rstrip("/")
+def archive_consumed(spark: SparkSession, arrivals: str, landing: str, archive: str, before: int | None = None) -> None:
+    """Move files of recorded batches that aren't archived yet, and note them in the archive.
 
-    def move(batches):
-        import pyarrow.fs as pafs
+    `arrivals` is what `record_arrivals` wrote. `before` leaves that batch and
+    later ones alone. Without it all go, which is right once the stream stopped.
+    """
+    taken = spark.read.parquet(arrivals)
+    if before is not None:
+        taken = taken.where(F.col(BATCH) < before)
+    log = f"{archive.rstrip('/')}/moves"
+    done = spark.read.schema(f"{ARCHIVE_SCHEMA}, {BATCH} BIGINT")
+    named = taken.select("bucket", F.col("source_key").alias("key"), BATCH)
+    try:
+        named = named.join(done.parquet(log), ["bucket", "key", BATCH], "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    moved = archive_objects(named.withColumn("landed", F.lit(True)), landing, archive)
+    moved.join(named, ["bucket", "key"]).write.mode("append").parquet(log)
+
+
+def archive_previous(arrivals: str, landing: str, archive: str) -> Callable[[BatchContext], None]:
+    """Archive the files of earlier batches, which have committed once a new batch runs."""
 
-        from encore.sources.landing import _root_path, open_path
+    def handle(ctx: BatchContext) -> None:
+        if ctx.batch_id:
+            archive_consumed(ctx.spark, arrivals, landing, archive, before=ctx.batch_id)
 
-        for pdf in batches:
-            done = []
-            for uri in pdf["path"]:
-                fs, src = open_path(uri)
-                dst_fs, dst = open_path(base + _root_path(uri))
-                if fs.get_file_info(src).type == pafs.FileType.File:
-                    dst_fs.create_dir(dst.rsplit("/", 1)[0], recursive=True)
-                    fs.move(src, dst)
-                done.append(dst_fs.get_file_info(dst).type == pafs.FileType.File)
-            yield pdf.assign(archived=done)
+    return handle
 
-    return move
 
+def write_enriched(out: str, snaps: Snapshots) -> Callable[[BatchContext], None]:
+    def handle(ctx: BatchContext) -> None:
+        overwrite_partition(ctx.enriched(snaps), out, ctx.batch_id)
 
-def archive_consumed(consumed: DataFrame, archive_dir: str) -> DataFrame:
-    """Move committed files that are still in the landing area to the archive.
+    return handle
 
-    The file source archives a batch's files only when it plans the next batch,
-    so after a run stops, the files of its last batch remain. Called once the
-    query has stopped, this moves them with the same layout as the file source
-    (the archive folder followed by the file's full path), in tasks. Returns
-    (path, archived).
-    """
-    return consumed.select("path").distinct().mapInPandas(
-        _archiver(archive_dir), "path STRING, archived BOOLEAN"
-    )
 
+def routed_results(out: str, run_ts: dt.datetime, snaps: Snapshots) -> Callable[[BatchContext], None]:
+    """Each accepted file's enriched rows and KPIs at the places that route_files names for `run_ts`.
+
+    A stream keeps its `run_ts` when it is restarted, so that a replayed batch
+    writes to the same places.
+    """
 
-def write_enriched(out: str, snaps: Snapshots) -> Callable[[BatchContext], None]:
     def handle(ctx: BatchContext) -> None:
-        overwrite_partition(ctx.enriched(snaps), out, ctx.batch_id)
+        routes = manifest.route_files(ctx.accepted, run_ts)
+        enriched = ctx.enriched(snaps)
+        write_results(enriched, routes, "processed_key", out)
+        write_results(kpis.genre_stats(enriched, by=FILE), routes, "genre_stats_key", out)
+        write_results(kpis.top_songs_per_genre(enriched, by=FILE), routes, "top_songs_key", out)
 
     return handle
 
@@ -224,9 +217,9 @@ def per_file_kpis(
     def handle(ctx: BatchContext) -> None:
         enriched = ctx.enriched(snaps)
         if stats_out:
-            overwrite_partition(kpis.genre_stats(enriched, by=["source_key"]), stats_out, ctx.batch_id)
+            overwrite_partition(kpis.genre_stats(enriched, by=FILE), stats_out, ctx.batch_id)
         if top_out:
-            top = kpis.top_songs_per_genre(enriched, by=["source_key"])
+            top = kpis.top_songs_per_genre(enriched, by=FILE)
             overwrite_partition(top, top_out, ctx.batch_id)
 
     return handle
@@ -247,21 +240,21 @@ def serving_upsert(
     def handle(ctx: BatchContext) -> None:
         enriched = ctx.enriched(snaps)
         if table == "genre_stats":
-            items = serving.genre_stats_items(kpis.genre_stats(enriched, by=["source_key"]), by=["source_key"])
+            items = serving.genre_stats_items(kpis.genre_stats(enriched, by=FILE), by=FILE)
             key = serving.GENRE_STATS_KEY
         else:
             items = serving.top_songs_items(
-                kpis.top_songs_per_genre(enriched, by=["source_key"]), by=["source_key"]
+                kpis.top_songs_per_genre(enriched, by=FILE), by=FILE
             )
             key = serving.TOP_SONGS_KEY
-        items = items.join(ctx.accepted.select("source_key", "landed_at"), "source_key")
+        items = items.join(ctx.accepted.select(*FILE, "landed_at"), FILE)
         serving_table.upsert(
             ctx.spark,
             path,
             items,
             key,
             attrs,
-            update_order=[F.col("landed_at"), F.col("source_key")],
+            update_order=[F.col("landed_at"), F.col("source_key"), F.col("bucket")],
             extra=["source_key"],
         )
 

@@ -1,5 +1,7 @@
 """File streams on small landing areas the tests write."""
 
+import datetime as dt
+import json
 import os
 
 import pytest
@@ -26,18 +28,26 @@ def _land(root):
     base = os.path.join(root, "landing", "bkt", "in")
     os.makedirs(base)
     for i, (name, header, lines) in enumerate(FILES):
-        path = os.path.join(base, name)
-        with open(path, "w") as f:
-            f.write("\n".join([header, *lines]) + "\n")
-        os.utime(path, (1717200000 + 60 * i, 1717200000 + 60 * i))
+        with open(os.path.join(base, name), "w") as f:
+            f.write("\n".join([header, *lines]) + "\n" if header else "")
+        _arrive(root, name, i)
     return os.path.join(root, "landing")
 
 
+def _arrive(root, name, minute):
+    """The store's record of a landed file; its own age is what Spark sees."""
+    os.makedirs(f"{root}/came", exist_ok=True)
+    came = dt.datetime(2024, 6, 1, 0, minute, tzinfo=dt.timezone.utc)
+    with open(f"{root}/came/{minute:03d}.json", "w") as f:
+        f.write(json.dumps({"bucket": "bkt", "source_key": f"in/{name}", "landed_at": came.isoformat()}))
+    os.utime(f"{root}/came/{minute:03d}.json", (came.timestamp(), came.timestamp()))
+
+
 @pytest.fixture()
 def snaps(spark):
     return arrivals.Snapshots(
-        spark.createDataFrame(SONGS, "track_id string, track_name string, track_genre string, artists string, album_name string, duration_ms string"),
-        spark.createDataFrame(USERS, "user_id string, user_name string"),
+        lambda: spark.createDataFrame(SONGS, "track_id string, track_name string, track_genre string, artists string, album_name string, duration_ms string"),
+        lambda: spark.createDataFrame(USERS, "user_id string, user_name string"),
     )
 
 
@@ -48,7 +58,7 @@ def _rows(df):
 def test_arrivals_come_three_at_a_time(spark, tmp_root):
     landing = _land(tmp_root)
     out = f"{tmp_root}/arrivals"
-    q = arrivals.start(arrivals.file_arrivals(spark, landing), arrivals.record_arrivals(out), landing, f"{tmp_root}/ck")
+    q = arrivals.start(arrivals.file_arrivals(spark, f"{tmp_root}/came"), arrivals.record_arrivals(out), landing, f"{tmp_root}/ck")
     q.awaitTermination()
     rows = {r.source_key: (r.validated, r.batch_id) for r in spark.read.parquet(out).collect()}
     assert {k: v[1] for k, v in rows.items()} == {"in/a.csv": 0, "in/b.csv": 0, "in/c.csv": 0, "in/d.csv": 1, "in/e.csv": 1, "in/f.csv": 1}
@@ -58,10 +68,10 @@ def test_arrivals_come_three_at_a_time(spark, tmp_root):
 def test_restart_and_replay_give_one_run(spark, tmp_root, snaps):
     landing = _land(tmp_root)
     plain, broken = f"{tmp_root}/plain", f"{tmp_root}/broken"
-    q = arrivals.start(arrivals.file_arrivals(spark, landing), arrivals.per_file_kpis(plain, None, snaps), landing, f"{tmp_root}/ck1")
+    q = arrivals.start(arrivals.file_arrivals(spark, f"{tmp_root}/came"), arrivals.per_file_kpis(plain, None, snaps), landing, f"{tmp_root}/ck1")
     q.awaitTermination()
     want = _rows(spark.read.parquet(plain).drop("batch_id"))
-    assert {r[0] for r in want} == {"in/a.csv", "in/b.csv", "in/c.csv", "in/d.csv", "in/e.csv"}
+    assert {r[1] for r in want} == {"in/a.csv", "in/b.csv", "in/c.csv", "in/d.csv", "in/e.csv"}
 
     write = arrivals.per_file_kpis(broken, None, snaps)
 
@@ -70,11 +80,11 @@ def test_restart_and_replay_give_one_run(spark, tmp_root, snaps):
         if ctx.batch_id == 1:
             raise RuntimeError("made-up failure after the write, before the commit")
 
-    q = arrivals.start(arrivals.file_arrivals(spark, landing), failing, landing, f"{tmp_root}/ck2")
+    q = arrivals.start(arrivals.file_arrivals(spark, f"{tmp_root}/came"), failing, landing, f"{tmp_root}/ck2")
     with pytest.raises(Exception):
         q.awaitTermination()
     for _ in range(2):
-        q = arrivals.start(arrivals.file_arrivals(spark, landing), write, landing, f"{tmp_root}/ck2")
+        q = arrivals.start(arrivals.file_arrivals(spark, f"{tmp_root}/came"), write, landing, f"{tmp_root}/ck2")
         q.awaitTermination()
     assert _rows(spark.read.parquet(broken).drop("batch_id")) == want
 
@@ -87,7 +97,7 @@ def test_serving_upsert_stream_keeps_last_writer(spark, tmp_root, snaps):
         "day string, track_genre string, listen_count string, unique_listeners string, total_listen_time string, avg_listen_time_per_user string",
     )
     handler = arrivals.serving_upsert(path, store, snaps, "genre_stats")
-    q = arrivals.start(arrivals.file_arrivals(spark, landing), handler, landing, f"{tmp_root}/ck")
+    q = arrivals.start(arrivals.file_arrivals(spark, f"{tmp_root}/came"), handler, landing, f"{tmp_root}/ck")
     q.awaitTermination()
     table = serving_table.read(spark, path)
     rows = {(r.day, r.track_genre): r for r in table.collect()}
@@ -98,35 +108,58 @@ def test_serving_upsert_stream_keeps_last_writer(spark, tmp_root, snaps):
     assert table.groupBy("day", "track_genre").count().where(F.col("count") > 1).count() == 0
 
 
-def test_landed_objects_stream_includes_zero_byte_objects(spark, tmp_root):
-    from encore.streaming import listing
-
-    landing = _land(tmp_root)
-    empty = os.path.join(landing, "bkt", "in", "zz-empty.csv")
-    open(empty, "w").close()
-    os.utime(empty, (1717200000 + 90, 1717200000 + 90))
-    out = f"{tmp_root}/arrivals"
-    arrivals.start(
-        listing.landed_objects(spark, landing), arrivals.record_arrivals(out), landing, f"{tmp_root}/ck",
-        until_caught_up=True,
+def test_no_object_is_missed(spark, tmp_root):
+    """Later arrivals may have landed long before; names and sizes don't matter."""
+    landing, out = _land(tmp_root), f"{tmp_root}/arrivals"
+    for _ in range(2):
+        source = arrivals.file_arrivals(spark, f"{tmp_root}/came")
+        arrivals.start(source, arrivals.record_arrivals(out), landing, f"{tmp_root}/ck").awaitTermination()
+        for k, (name, age) in enumerate([("_old.csv", 8 * 86400), ("empty.csv", 3600), ("a[1].csv", 0)]):
+            path = f"{landing}/bkt/in/{name}"
+            with open(path, "w") as f:
+                f.write("" if name == "empty.csv" else "user_id,track_id,listen_time\n1,A,t\n")
+            os.utime(path, (1717200000 - age, 1717200000 - age))
+            if not os.path.exists(f"{tmp_root}/came/{30 + k:03d}.json"):
+                _arrive(tmp_root, name, 30 + k)
+                old = 1717200000 - age
+                os.utime(f"{tmp_root}/came/{30 + k:03d}.json", (old, old))
+    rows = {r.source_key: r.validated for r in spark.read.parquet(out).collect()}
+    assert len(rows) == spark.read.parquet(out).count() == len(FILES) + 3
+    assert rows["in/_old.csv"] and rows["in/a[1].csv"] and not rows["in/empty.csv"]
+
+
+def test_consumed_files_are_archived_and_results_are_at_their_routes(spark, tmp_root, snaps):
+    landing, archive, out = _land(tmp_root), f"{tmp_root}/archive", f"{tmp_root}/arrivals"
+    run_ts = dt.datetime(2024, 6, 3)
+    handler = arrivals.chain(
+        arrivals.record_arrivals(out), arrivals.routed_results(f"{tmp_root}/out", run_ts, snaps),
+        arrivals.archive_previous(out, landing, archive),
     )
-    rows = {r.source_key: (r.validated, r.batch_id) for r in spark.read.parquet(out).collect()}
-    assert len(rows) == 7
-    assert rows["in/zz-empty.csv"] == (False, 0)
-    assert [rows[k][1] for k in ("in/a.csv", "in/b.csv", "in/c.csv", "in/d.csv", "in/e.csv", "in/f.csv")] == [0, 0, 1, 1, 1, 2]
-
+    source = arrivals.file_arrivals(spark, f"{tmp_root}/came")
+    arrivals.start(source, handler, landing, f"{tmp_root}/ck").awaitTermination()
+    assert sorted(os.listdir(f"{landing}/bkt/in")) == ["d.csv", "e.csv", "f.csv"]
+    arrivals.archive_consumed(spark, out, landing, archive)
+    assert os.listdir(f"{landing}/bkt/in") == []
+    assert sorted(os.listdir(f"{archive}/bkt/archived/in")) == sorted(name for name, _, _ in FILES)
+    moves = spark.read.parquet(f"{archive}/moves").collect()
+    assert len(moves) == len(FILES) and all(r.archived for r in moves)
+    written = spark.read.option("header", True).csv(f"{tmp_root}/out/bkt/processed/in_d.csv20240603000000")
+    assert written.count() == 2
+
+
+def test_a_replaced_snapshot_is_used_from_the_next_batch_on(spark, tmp_root):
+    landing, songs, users = _land(tmp_root), f"{tmp_root}/songs", f"{tmp_root}/users"
+    names = ["track_id", "track_name", "track_genre", "artists", "album_name", "duration_ms"]
+    spark.createDataFrame(SONGS, names).write.option("header", True).csv(songs)
+    spark.createDataFrame(USERS, ["user_id", "user_name"]).write.option("header", True).csv(users)
+    write = arrivals.write_enriched(f"{tmp_root}/enriched", arrivals.Snapshots.at(spark, songs, users))
+
+    def handler(ctx):
+        write(ctx)
+        new = spark.createDataFrame([(k, n, "new", a, b, d) for k, n, _, a, b, d in SONGS[:1]], names)
+        new.write.mode("overwrite").option("header", True).csv(songs)
 
-def test_consumed_files_end_in_the_archive(spark, tmp_root):
-    landing = _land(tmp_root)
-    archive = f"{tmp_root}/archive"
-    out = f"{tmp_root}/arrivals"
-    q = arrivals.start(
-        arrivals.file_arrivals(spark, landing, archive_dir=archive), arrivals.record_arrivals(out), landing, f"{tmp_root}/ck"
-    )
-    q.awaitTermination()
-    moved = arrivals.archive_consumed(spark.read.parquet(out), archive).collect()
-    assert len(moved) == len(FILES) and all(r.archived for r in moved)
-    left = [f for _, _, fs in os.walk(landing) for f in fs]
-    assert left == []
-    archived = [f for _, _, fs in os.walk(archive) for f in fs]
-    assert sorted(archived) == sorted(name for name, _, _ in FILES)
+    source = arrivals.file_arrivals(spark, f"{tmp_root}/came")
+    arrivals.start(source, handler, landing, f"{tmp_root}/ck").awaitTermination()
+    genres = {(r.batch_id, r.track_genre) for r in spark.read.parquet(f"{tmp_root}/enriched").collect()}
+    assert genres == {(0, "pop"), (0, "rock"), (1, "new")}
