@@ -7,31 +7,34 @@ from pyspark.sql import DataFrame, functions as F
 from encore.llm.files import stored
 
 
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def _least(edges: DataFrame) -> DataFrame:
+    """The smallest neighbour of each node a. Stored, so that Spark can split a join with a node of very many links."""
+    return stored(edges.groupBy("a").agg(F.min("b").alias("least")), "least")
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach: node, component.
 
     Links are pairs of numbers (a, b) in any order. Each round points every node's neighbours at the
-    smallest of them, first the larger ones and then the others, which halves paths at least; it ends when a
+    smallest of them, first the larger ones and then the others, so that paths shrink fast; it ends when a
     round changes nothing. Links of equal nodes and links with a null are ignored.
     """
-    edges = stored(
-        links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))).distinct(), "links"
-    )
-    state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-    while state[0]:
+    given = links.where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
+    edges = stored(given.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    state, before = _state(edges), None
+    while state[0] and state != before:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("least"))
-        least = least.select("a", F.least("a", "least").alias("least"))
-        # Larger neighbours of each node point at the smallest node next to it.
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        # Larger neighbours of each node point at the smallest node next to it, or at itself.
+        larger = both.where("b > a").join(_least(both), "a")
+        large = stored(larger.select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct(), "links")
         # Then each node and its smaller neighbours point at the smallest of those.
-        small = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(small, "a").select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b"))
-        edges = stored(small.distinct(), "links")
-        after = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if after == state:
-            break
-        state = after
+        smaller = large.join(_least(large), "a")
+        other = F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b"))
+        edges = stored(smaller.select(other.alias("a"), F.col("least").alias("b")).distinct(), "links")
+        state, before = _state(edges), state
     nodes = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.unionAll(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -169,6 +169,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, most: int = DIST
     labelled = nodes.join(found, nodes["fingerprint"] == found["node"], "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
-    smallest = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
+    # Stored, so that Spark can split the join where one group has very many fingerprints.
+    smallest = stored(labelled.groupBy("component").agg(F.min("first").alias("component_id")), "smallest")
     named = labelled.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
