@@ -104,3 +104,33 @@ def upsert_items(
     )
     merged = upd.unionByName(tgt).groupBy(*key).agg(F.max_by("_v", "_prio").alias("_v"))
     return merged.select(*key, "_v.*").select(*attributes, *extra, "origin")
+
+
+def reconcile(served: DataFrame, true_items: DataFrame) -> DataFrame:
+    """Served genre items beside the items of the true daily KPIs, by day and genre.
+
+    `served` also names the file an item came from. The status tells whether a
+    key is only on one side, has the same values on both, or differs.
+    """
+    values = [c for c in GENRE_ITEM_COLUMNS if c not in GENRE_STATS_KEY]
+    left = served.select(*GENRE_STATS_KEY, "source_key", F.struct(*values).alias("served"))
+    right = true_items.select(*GENRE_STATS_KEY, F.lit(None).cast("string").alias("source_key"), F.struct(*values).alias("true"))
+    # Grouping treats nulls as equal, so it pairs the two sides without a null-safe join.
+    both = left.unionByName(right, allowMissingColumns=True).groupBy(*GENRE_STATS_KEY).agg(
+        F.max("served").alias("served"), F.max("true").alias("true"), F.max("source_key").alias("source_key")
+    )
+    status = (
+        F.when(F.col("true").isNull(), "only_served")
+        .when(F.col("served").isNull(), "only_true")
+        .when(F.to_json("served") == F.to_json("true"), "equal")
+        .otherwise("differs")
+    )
+    return both.select(
+        *GENRE_STATS_KEY,
+        F.col("served.listen_count").alias("served_listen_count"),
+        F.col("true.listen_count").alias("true_listen_count"),
+        F.col("served.unique_listeners").alias("served_unique_listeners"),
+        F.col("true.unique_listeners").alias("true_unique_listeners"),
+        "source_key",
+        status.alias("status"),
+    )

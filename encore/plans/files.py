@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,6 +164,38 @@ def read_top_results(spark: SparkSession, run: Run, prep: Prepared) -> DataFrame
     return read_results(spark, prep.routes, run.out, pattern, TOP_SONGS_SCHEMA)
 
 
+def routed_outputs(spark: SparkSession, run: Run, prep: Prepared) -> DataFrame:
+    """What is read back from each accepted file's three places, one row per file and output.
+
+    `rows` counts data lines and `plays` the listens they stand for. A missing
+    place raises an error.
+    """
+    outputs = {
+        "processed": ("processed_key", "processed/*", ENRICHED_SCHEMA, F.lit(1)),
+        "genre_stats": ("genre_stats_key", "presentation/processed/*/genre_stats", GENRE_STATS_SCHEMA, F.col("listen_count")),
+        "top_songs": ("top_songs_key", "presentation/processed/*/top_songs_per_genre", TOP_SONGS_SCHEMA, F.col("play_count")),
+    }
+    parts = []
+    for output, (route, pattern, schema, plays) in outputs.items():
+        def place(path, encoded):
+            bucket, key = locate(path, run.out, encoded)
+            return [bucket.alias("bucket"), F.regexp_replace(key, "/[^/]*$", "").alias("output_key")]
+
+        wanted = prep.routes.select("bucket", "source_key", F.col(route).alias("output_key"))
+        files = spark.read.format("binaryFile").load(f"{run.out}/*/{pattern}").select(*place(F.col("path"), False))
+        missing = wanted.join(files, ["bucket", "output_key"], "left_anti").first()
+        if missing:
+            raise FileNotFoundError(f"{run.out}/{missing.bucket}/{missing.output_key}")
+        rows = scan_result_parts(spark, f"{run.out}/*/{pattern}", schema)
+        rows = rows.select(*place(F.col("_metadata.file_path"), True), plays.alias("plays"))
+        found = rows.groupBy("bucket", "output_key").agg(F.count(F.lit(1)).alias("rows"), F.sum("plays").alias("plays"))
+        parts.append(wanted.join(found, ["bucket", "output_key"], "left").select(
+            "source_key", F.lit(output).alias("output"), "bucket", "output_key",
+            F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("plays", F.lit(0)).cast("bigint").alias("plays"),
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def load_serving(
     spark: SparkSession,
     run: Run,
@@ -169,9 +203,13 @@ def load_serving(
     store: DataFrame,
     results: DataFrame,
     table: str,
+    put: Callable[[str, list[dict]], None] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Upsert one KPI result set into its serving table, file by file in landing order.
 
+    With `put`, the items that this load set are also sent to an external store:
+    put(table, items) runs on the executors and raises on failure.
+
     The serving table starts as a copy of `store` and is updated in place, day
     by day. Returns the table and the number of items put per file. A failing
     write raises and fails the load; rerunning the load gives the same table.
@@ -187,7 +225,7 @@ def load_serving(
     serving_table.initialise(
         store.select(*attrs).withColumn("source_key", F.lit(None).cast("string")), path, [*attrs, "source_key"]
     )
-    serving_table.upsert(
+    merged = serving_table.upsert(
         spark,
         path,
         items,
@@ -196,6 +234,8 @@ def load_serving(
         update_order=[F.col("landed_at"), F.col("source_key"), F.col("bucket")],
         extra=["source_key"],
     )
+    if put:
+        serving_table.publish(merged.where("origin = 'update'").select(*attrs), partial(put, table))
     counts = items.groupBy(*FILE).agg(F.count(F.lit(1)).alias("items"))
     return serving_table.read(spark, path, [*attrs, "source_key"]), counts
 
@@ -231,9 +271,12 @@ def run_all(
     genre_store: DataFrame,
     top_store: DataFrame,
     archive_root: str,
+    put: Callable[[str, list[dict]], None] | None = None,
 ) -> RunResult:
     """The whole run, with one report row per announced (bucket, key).
 
+    `put` also sends the items to an external store (see load_serving).
+
     Order: manifest, enrichment, genre KPIs, top songs, genre serving load, top
     songs serving load, then archiving once everything has been written. Any
     error propagates and leaves the landing area untouched. No messages: no-op.
@@ -245,8 +288,8 @@ def run_all(
         return _nothing_to_load(spark, run, prep, genre_store, top_store, archive_root)
     enriched = enrich_files(spark, run, prep)
     stats, top = kpi_files(spark, run, prep)
-    genre_serving, gs_counts = load_serving(spark, run, prep, genre_store, stats, "genre_stats")
-    top_serving, ts_counts = load_serving(spark, run, prep, top_store, top, "top_songs")
+    genre_serving, gs_counts = load_serving(spark, run, prep, genre_store, stats, "genre_stats", put)
+    top_serving, ts_counts = load_serving(spark, run, prep, top_store, top, "top_songs", put)
     counts = (
         enriched.groupBy(*FILE).agg(F.count(F.lit(1)).alias("enriched_rows"))
         .join(gs_counts.withColumnRenamed("items", "genre_stats_items"), FILE, "full")

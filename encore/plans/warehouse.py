@@ -18,9 +18,6 @@ from encore.plans import cumulative
 from encore.session import scratch_path, use_utc
 from encore.sources.tables import Tables
 
-ROUTE_RUN_TS = dt.datetime(2024, 6, 25, 12, 0, 0)
-INCREMENTAL_CUTOFF = dt.datetime(2024, 6, 16, 0, 0, 0, tzinfo=dt.timezone.utc)
-
 
 def _t(spark: SparkSession, root: str) -> Tables:
     use_utc(spark)
@@ -280,9 +277,9 @@ def valid_files(spark, root):
     return manifest.valid_records(file_manifest(spark, root))
 
 
-def route_files(spark, root):
-    """Output locations of each landed file for one run stamp."""
-    return manifest.route_files(_t(spark, root).landing_files, ROUTE_RUN_TS).drop("bucket")
+def route_files(spark, root, run_ts=dt.datetime(2024, 6, 25, 12)):
+    """Output locations of each landed file for the run that started at `run_ts`."""
+    return manifest.route_files(_t(spark, root).landing_files, run_ts).drop("bucket")
 
 
 def poll_notifications(spark, root):
@@ -300,13 +297,16 @@ def write_enriched_by_day(spark, root):
     return cumulative.read_enriched_by_day(spark, path)
 
 
-def incremental_daily_kpis(spark, root):
-    """Two loads split at a landing time; the second rewrites only its days."""
+def incremental_daily_kpis(spark, root, second_load=dt.datetime(2024, 6, 16, tzinfo=dt.timezone.utc)):
+    """Daily KPIs after two loads, of files landed before `second_load` and of later ones.
+
+    The second load rewrites only the days it touches.
+    """
     t = _t(spark, root)
     enriched_path = scratch_path(spark, "enriched_by_day")
     kpi_path = scratch_path(spark, "daily_genre_stats")
     files = manifest.accepted_files(t.landing_files)
-    early = F.col("landed_at") < F.lit(INCREMENTAL_CUTOFF)
+    early = F.col("landed_at") < F.lit(second_load)
     for load_id, cond in (("1", early), ("2", ~early)):
         keys = files.where(cond).select("source_key")
         listens = t.listens.join(keys, "source_key", "left_semi")

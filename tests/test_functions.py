@@ -95,3 +95,12 @@ def test_header_contract(spark, header, missing, ok):
 def test_url_decode_key(spark, key, want):
     df = spark.createDataFrame([(key,)], "k string")
     assert df.select(url_decode_key(F.col("k"))).first()[0] == want
+
+
+@pytest.mark.parametrize(
+    "text, want",
+    [("12345678901234567890", None), ("213000.99999999999", 213000), ("-1.9", -1), (".5", 0), ("7.", 7), ("1e3", 1000), (".", None), ("1.2.3", None)],
+)
+def test_long_durations_are_cut_not_rounded(spark, text, want):
+    df = spark.createDataFrame([(text,)], "d string")
+    assert df.select(parse_duration_ms(F.col("d"))).first()[0] == want

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -58,7 +59,14 @@ def test_run_all(spark, tmp_root):
     )
     store = spark.createDataFrame([("2024-05-01T00:00:00.000Z", "pop", "1", "1", "1", "1.0")], GS)
     top_store = spark.createDataFrame([("2024-06-01T00:00:00.000Z", "pop", "Old", "9", "3")], TS)
-    res = files.run_all(spark, run, msgs, store, top_store, os.path.join(tmp_root, "archive"))
+
+    def put(table, items):
+        with open(os.path.join(tmp_root, f"{table}-{uuid.uuid4().hex}.json"), "w") as f:
+            json.dump(items, f)
+
+    res = files.run_all(spark, run, msgs, store, top_store, os.path.join(tmp_root, "archive"), put)
+    sent = [item for name in os.listdir(tmp_root) if name.startswith("genre_stats-") for item in json.load(open(f"{tmp_root}/{name}"))]
+    assert sorted(item["track_genre"] for item in sent) == ["pop", "rock"]
     report = {r.key: r for r in res.report.collect()}
     assert set(report) == {"in/a.csv", "in/b+c.csv", "in/bad.csv", "in/gone.csv", "in/empty.csv"}
     a = report["in/a.csv"]

@@ -1,11 +1,13 @@
 """Serving items and keyed upserts."""
 
 import json
+import os
 
 from pyspark.sql import functions as F
 
 from tables import data_dir
 from encore.operators import serving
+from encore.sinks import serving as serving_table
 from encore.plans import warehouse
 
 ATTRS = serving.TOP_ITEM_COLUMNS
@@ -126,3 +128,29 @@ def test_upsert_into_an_empty_store(spark, tmp_root):
     items = spark.createDataFrame([("2024-06-02T00:00:00.000Z", "pop", "X", "1", "1")], SCHEMA)
     table.upsert(spark, path, items, serving.TOP_SONGS_KEY, ATTRS)
     assert [r.track_name for r in table.read(spark, path, ATTRS).collect()] == ["X"]
+
+
+def test_a_store_whose_first_copy_broke_off_is_copied_again(spark, tmp_root):
+    store = spark.createDataFrame([(f"2024-05-0{k}T00:00:00.000Z", "pop", "A", "9", "1") for k in range(1, 6)], SCHEMA)
+    path = os.path.join(tmp_root, "store")
+    # What an interrupted write leaves: one finished day and no mark.
+    serving_table.initialise(store.limit(1), path, ATTRS)
+    os.remove(os.path.join(path, "_SUCCESS"))
+    for _ in range(2):
+        serving_table.initialise(store, path, ATTRS)
+        assert serving_table.read(spark, path).count() == 5
+    update = store.limit(1).withColumn("track_name", F.lit("New"))
+    serving_table.upsert(spark, path, update, serving.TOP_SONGS_KEY, ATTRS)
+    serving_table.initialise(store, path, ATTRS)
+    assert serving_table.read(spark, path).where("track_name = 'New'").count() == 1
+
+
+def test_served_items_beside_true_ones(spark):
+    schema = ", ".join(f"{c} string" for c in serving.GENRE_ITEM_COLUMNS)
+    true = spark.createDataFrame([("d1", "pop", "2", "1", "5", "5.0"), ("d2", None, "1", "1", None, None)], schema)
+    served = spark.createDataFrame(
+        [("d1", "pop", "1", "1", "5", "5.0", "f"), ("d2", None, "1", "1", None, None, "f"), ("d3", "pop", "1", "1", "1", "1.0", None)],
+        schema + ", source_key string",
+    )
+    found = {(r.day, r.status, r.source_key) for r in serving.reconcile(served, true).collect()}
+    assert found == {("d1", "differs", "f"), ("d2", "equal", "f"), ("d3", "only_served", None)}
