@@ -43,8 +43,8 @@ PATHS_PER_READ = 5_000
 
 
 def spread(objects: DataFrame, *by: str) -> DataFrame:
-    """Deal objects to several tasks per core, as Spark would put their few bytes into one."""
-    return objects.repartition(4 * objects.sparkSession.sparkContext.defaultParallelism, *by)
+    """Deal objects to as many tasks as there are cores; Spark would put their few bytes into one."""
+    return objects.repartition(objects.sparkSession.sparkContext.defaultParallelism, *by)
 
 
 def _root_path(root: str) -> str:
