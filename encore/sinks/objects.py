@@ -7,7 +7,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyarrow import fs
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from encore.sources.landing import open_path, spread
 
