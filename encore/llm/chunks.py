@@ -65,15 +65,18 @@ def bucket_cuts(ordered: np.ndarray, bits: int, buckets: int) -> np.ndarray:
 
 
 class Chunk:
-    """The documents of a chunk in the order of their ids; one without an id comes last."""
+    """The documents of a chunk in the order of their ids, those without one last.
+
+    Documents that share an id are in the order of their texts, so an index means the same text in every step.
+    """
 
     def __init__(self, rows: pa.Table):
         self.number = rows.column("chunk")[0].as_py()
         ids = rows.column("doc_id").combine_chunks()
         given = ids.fill_null(LAST).to_numpy()
-        order = np.argsort(given, kind="stable")
-        self.ids, self.given = given[order], ids.take(pa.array(order))
         texts = rows.column("text").cast(pa.large_binary()).fill_null(b"").to_pylist()
+        order = np.array(sorted(range(len(texts)), key=list(zip(given.tolist(), texts)).__getitem__), np.int64)
+        self.ids, self.given = given[order], ids.take(pa.array(order))
         self.texts: list[bytes] = [texts[k] for k in order]
         self.rest = rows.column("rest").combine_chunks().take(pa.array(order))
 

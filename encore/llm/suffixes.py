@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType
 
 from encore.llm.chunks import (
-    CHUNK_BYTES, Chunk, answer, ask, bucket_cuts, conclude, found_in, in_chunks, pack_numbers, pack_sorted,
+    CHUNK_BYTES, LAST, Chunk, answer, ask, bucket_cuts, conclude, found_in, in_chunks, pack_numbers, pack_sorted,
     unpack_numbers, unpack_sorted,
 )
 from encore.llm.words import mixed
@@ -65,22 +65,43 @@ def marks(texts: list[bytes], stretch: int) -> tuple[np.ndarray, np.ndarray, np.
     return starts[begins], np.diff(np.append(begins, len(starts))), values
 
 
-def repeated_starts(data: bytes, starts: np.ndarray, stretch: int) -> np.ndarray:
+def owners(ids: np.ndarray, new_row: np.ndarray) -> np.ndarray:
+    """A number for each id among ascending ones; every row without an id has its own."""
+    return np.cumsum(np.append(True, ids[1:] != ids[:-1]) | (new_row & (ids == LAST)))
+
+
+def repeats(order: np.ndarray, same: np.ndarray, row: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Which places repeat an equal one of a smaller owner, or an earlier one of their own row.
+
+    `order` has equal places side by side and ascending; `same` tells which equal the one before them.
+    """
+    first = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
+    again = same & (row[order] == row[np.roll(order, 1)])
+    return order[again | (owner[order] != owner[first])]
+
+
+def repeated_starts(
+    data: bytes, starts: np.ndarray, stretch: int, row: np.ndarray | None = None, owner: np.ndarray | None = None
+) -> np.ndarray:
     """Which of the ascending starts begin a stretch of `data` that an earlier start begins too.
 
+    With the row and owner of each start, different rows of one owner repeat nothing of each other.
+
     Bucket-pointer refinement: suffixes are first put into buckets by eight bytes. Then each bucket is sorted
     by the bucket that a later place of the suffix is in. Every pass doubles the length that a bucket's
     members share, as it reuses what the last one found for all places; suffixes alone in a bucket are done.
     """
     bucket = eight_bytes(data + bytes(7))
     known, left, out = min(8, stretch), np.arange(len(starts)), np.zeros(len(starts), bool)
+    if row is None or owner is None:
+        row = owner = np.zeros(len(starts), np.int8)
     while len(left):
         own = bucket[starts[left]]
         order = np.argsort(own, kind="stable")
         ordered = own[order]
         same = ordered[1:] == ordered[:-1]
         if known == stretch:
-            out[left[order[1:][same]]] = True
+            out[repeats(left[order], np.append(False, same), row, owner)] = True
             break
         left = np.sort(left[order[np.append(same, False) | np.append(False, same)]])
         step = min(known, stretch - known)
@@ -96,8 +117,9 @@ def remove_repeated_bytes(
 
     Earlier means in a document with a smaller doc_id, or at an earlier byte of the same one. Returns doc_id,
     n_bytes, n_removed, n_spans (maximal runs removed) and kept, the other bytes, for each row, and the
-    columns to carry along as a struct named rest. A cut may fall inside a character. A null text is empty. A null doc_id counts as larger than all others. Rows
-    with the same doc_id count as one text that is there once.
+    columns to carry along as a struct named rest. A cut may fall inside a character. A null text is empty.
+    Rows with the same doc_id remove nothing from each other. Rows without one come after all others, and
+    each is a document of its own, so that one of them keeps what only they have.
     """
     if stretch < MARK_BYTES:
         raise ValueError(f"a string must have {MARK_BYTES} bytes at least")
@@ -118,12 +140,15 @@ def remove_repeated_bytes(
                 yield {"chunk": m["chunk"], "a": pack_sorted(hit)}
 
     def message(bucket: int, chunk: Chunk, offsets: np.ndarray, starts: list, counts: list, texts: list | None) -> dict:
-        """Runs of starts (places in the joined texts) as documents and places there, with their bytes."""
+        """Runs of starts (places in the joined texts) as documents and places there, with their bytes.
+
+        A document is its index in the chunk; with bytes to compare, its id is sent too.
+        """
         at = np.array(starts, np.int64)
         doc = np.searchsorted(offsets, at, side="right") - 1
         return {
             "bucket": bucket,
-            "a": pack_numbers(chunk.ids[doc].view(np.uint64)),
+            "a": pack_numbers((doc if texts is None else np.concatenate((doc, chunk.ids[doc]))).view(np.uint64)),
             "b": pack_numbers((at - offsets[doc]).astype(np.uint64)),
             "c": pack_numbers(np.array(counts, np.uint64)),
             "d": None if texts is None else b"".join(texts),
@@ -139,12 +164,16 @@ def remove_repeated_bytes(
         offsets = np.cumsum(lengths) - lengths
         # Empty texts share their offset with the next text; the last of them is the one with bytes.
         buckets = (hashes[chosen] * np.uint64(count)) >> np.uint64(MARK_BITS)
-        seen: dict[tuple[int, bytes], int] = {}
+        seen: dict[bytes, list[int]] = {}
         sent: dict[int, tuple[list, list, list]] = {}
         again: tuple[list, list] = ([], [])
-        for start, number, bucket in zip(starts[chosen].tolist(), counts[chosen].tolist(), buckets.tolist()):
+        row = np.searchsorted(offsets, starts[chosen], side="right") - 1
+        owner = owners(chunk.ids, np.ones(len(chunk.ids), bool))[row]
+        runs = zip(starts[chosen].tolist(), counts[chosen].tolist(), buckets.tolist(), row.tolist(), owner.tolist())
+        for start, number, bucket, *own in runs:
             text = data[start : start + number + stretch - 1]
-            if seen.setdefault(text, start) != start:
+            before = seen.setdefault(text, own)
+            if before is not own and (before == own or before[1] != own[1]):
                 again[0].append(start)
                 again[1].append(number)
             else:
@@ -160,17 +189,20 @@ def remove_repeated_bytes(
         messages = [m for m in messages if m["d"] is not None]
         if not messages:
             return
-        docs_, places, counts = (np.concatenate([unpack_numbers(m[name]) for m in messages]).view(np.int64) for name in "abc")
-        sender = np.repeat([m["chunk"] for m in messages], [len(unpack_numbers(m["a"])) for m in messages])
+        docs_, ids = np.concatenate([unpack_numbers(m["a"]).reshape(2, -1) for m in messages], axis=1).view(np.int64)
+        places, counts = (np.concatenate([unpack_numbers(m[name]) for m in messages]).view(np.int64) for name in "bc")
+        sender = np.repeat([m["chunk"] for m in messages], [len(unpack_numbers(m["b"])) for m in messages])
         joined, sizes = b"".join(m["d"] for m in messages), counts + stretch - 1
         begins = np.cumsum(sizes) - sizes
-        order = np.lexsort((places, docs_))
+        order = np.lexsort((places, docs_, sender, ids))
         data = b"".join([joined[b : b + s] for b, s in zip(begins[order].tolist(), sizes[order].tolist())])
-        docs_, places, counts, sender, sizes = (x[order] for x in (docs_, places, counts, sender, sizes))
+        docs_, ids, places, counts, sender, sizes = (x[order] for x in (docs_, ids, places, counts, sender, sizes))
+        new_row = np.append(True, (docs_[1:] != docs_[:-1]) | (sender[1:] != sender[:-1]))
+        row, owner = np.cumsum(new_row), owners(ids, new_row)
         run = np.repeat(np.arange(len(counts)), counts)
         inside = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
         starts = (np.cumsum(sizes) - sizes)[run] + inside
-        gone = np.flatnonzero(repeated_starts(data, starts, stretch))
+        gone = np.flatnonzero(repeated_starts(data, starts, stretch, row[run], owner[run]))
         if not len(gone):
             return
         first = np.flatnonzero(np.append(True, (gone[1:] != gone[:-1] + 1) | (run[gone[1:]] != run[gone[:-1]])))
@@ -186,15 +218,15 @@ def remove_repeated_bytes(
             }
 
     def remove(chunk: Chunk, replies: list[dict]) -> pa.Table:
-        ids, places, counts = (
+        docs_, places, counts = (
             np.concatenate([unpack_numbers(m[name]) for m in replies] or [np.empty(0, np.uint64)]).view(np.int64)
             for name in "abc"
         )
-        order = np.argsort(ids, kind="stable")
-        ids, places, counts = ids[order], places[order], counts[order]
-        low, high = np.searchsorted(ids, chunk.ids), np.searchsorted(ids, chunk.ids, side="right")
+        order = np.argsort(docs_, kind="stable")
+        docs_, places, counts = docs_[order], places[order], counts[order]
+        cuts = np.searchsorted(docs_, np.arange(len(chunk.texts) + 1))
         removed, spans, kept = [], [], []
-        for text, a, b in zip(chunk.texts, low.tolist(), high.tolist()):
+        for text, a, b in zip(chunk.texts, cuts[:-1].tolist(), cuts[1:].tolist()):
             if a == b:
                 removed.append(0), spans.append(0), kept.append(text)
                 continue

@@ -44,6 +44,15 @@ def test_rows_without_an_id_come_last_and_repeated_ids_keep_their_text(spark):
     assert [row.n_removed > 0 for row in found if row.doc_id in (None, 9)] == [True, True]
 
 
+@pytest.mark.parametrize("chunk_bytes", [300, 1 << 22])
+def test_byte_strings_are_cut_from_the_rows_that_repeat_them(spark, chunk_bytes):
+    shared, other, lone = (" ".join(f"{name}{k}" for k in range(40)) for name in ("shared", "other", "lone"))
+    rows = [(5, shared), (5, shared), (5, f"{shared}+{shared}"), (9, shared), (None, f"{shared}!"), (None, lone), (None, other), (None, other)]
+    found = suffixes.remove_repeated_bytes(frame(spark, rows), chunk_bytes=chunk_bytes).collect()
+    kept = [(row.doc_id or 99, bytes(row.kept).decode()) for row in found]
+    assert sorted(kept) == sorted([(5, shared), (5, shared), (5, f"{shared}+"), (9, ""), (99, "!"), (99, lone), (99, other), (99, "")])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert passages.remove_repeats(frame(spark, [])).count() == 0
     assert suffixes.remove_repeated_bytes(frame(spark, [])).count() == 0
