@@ -3,7 +3,8 @@
 Which strings can be repeated is found first: every stretch of the wanted length has one marked place, the
 least hash of a few bytes in it, and equal stretches have equal marks. Stretches around marks that occur
 more than once meet in one bucket, where their suffixes are sorted by bucket-pointer refinement until equal
-stretches stand side by side.
+stretches stand side by side. Around a mark that occurs very often, as in a line that many documents have,
+stretches are dealt to buckets by their own hashes instead, so that no bucket gets all of them.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ STRETCH = 100
 MARK_BYTES = 16
 #: Bits of a mark's hash. Marks that only share their hash cost a comparison.
 MARK_BITS = 40
+#: Stretches around a mark that occurs more often than this in the corpus are dealt out by their own hashes.
+OFTEN = 10_000
 _FACTOR = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -65,6 +68,16 @@ def marks(texts: list[bytes], stretch: int) -> tuple[np.ndarray, np.ndarray, np.
     return starts[begins], np.diff(np.append(begins, len(starts))), values
 
 
+def stretch_hashes(data: bytes, starts: np.ndarray, stretch: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes of the stretch of `data` from each start on."""
+    eight, places = eight_bytes(data), [*range(0, stretch - 8, 8), stretch - 8]
+    one, two = np.zeros(len(starts), np.uint64), np.ones(len(starts), np.uint64)
+    for place in places:
+        block = eight[starts + place]
+        one, two = mixed(one * _FACTOR + block), mixed(two * _FACTOR + block)
+    return one, two
+
+
 def owners(ids: np.ndarray, new_row: np.ndarray) -> np.ndarray:
     """A number for each id among ascending ones; every row without an id has its own."""
     return np.cumsum(np.append(True, ids[1:] != ids[:-1]) | (new_row & (ids == LAST)))
@@ -111,7 +124,8 @@ def repeated_starts(
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, stretch: int = STRETCH, chunk_bytes: int = CHUNK_BYTES, carry: tuple[str, ...] = ()
+    docs: DataFrame, stretch: int = STRETCH, chunk_bytes: int = CHUNK_BYTES, carry: tuple[str, ...] = (),
+    often: int = OFTEN,
 ) -> DataFrame:
     """Remove each byte inside a string of `stretch` bytes that also starts earlier in the corpus.
 
@@ -126,18 +140,21 @@ def remove_repeated_bytes(
     chunks, count = in_chunks(docs, chunk_bytes, carry)
 
     def send_marks(chunk: Chunk, _: list[dict]) -> Iterator[dict]:
-        found = np.unique(marks(chunk.texts, stretch)[2])
+        found, times = np.unique(marks(chunk.texts, stretch)[2], return_counts=True)
         cuts = bucket_cuts(found, MARK_BITS, count)
         for k in np.flatnonzero(np.diff(cuts)):
-            yield {"bucket": int(k), "a": pack_sorted(found[cuts[k] : cuts[k + 1]])}
+            part = slice(cuts[k], cuts[k + 1])
+            yield {"bucket": int(k), "a": pack_sorted(found[part]), "b": pack_numbers(times[part].view(np.uint64))}
 
     def match_marks(messages: list[dict]) -> Iterator[dict]:
         sent = [unpack_sorted(m["a"]) for m in messages]
-        everywhere = np.sort(np.concatenate(sent))
-        shared = np.unique(everywhere[1:][everywhere[1:] == everywhere[:-1]])
+        everywhere, which, chunks_with = np.unique(np.concatenate(sent), return_inverse=True, return_counts=True)
+        times = np.bincount(which, np.concatenate([unpack_numbers(m["b"]) for m in messages]))
+        shared = everywhere[chunks_with > 1]
+        frequent = everywhere[(chunks_with > 1) & (times > often)]
         for m, own in zip(messages, sent):
             if len(hit := own[found_in(own, shared)]):
-                yield {"chunk": m["chunk"], "a": pack_sorted(hit)}
+                yield {"chunk": m["chunk"], "a": pack_sorted(hit), "b": pack_sorted(hit[found_in(hit, frequent)])}
 
     def message(bucket: int, chunk: Chunk, offsets: np.ndarray, starts: list, counts: list, texts: list | None) -> dict:
         """Runs of starts (places in the joined texts) as documents and places there, with their bytes.
@@ -154,11 +171,55 @@ def remove_repeated_bytes(
             "d": None if texts is None else b"".join(texts),
         }
 
+    def send_hashes(
+        chunk: Chunk, data: bytes, offsets: np.ndarray, owner_of: np.ndarray, starts: np.ndarray, counts: np.ndarray
+    ) -> Iterator[dict]:
+        """Each different stretch of these runs by its hashes; what repeats within the chunk is settled here."""
+        starts = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        one, two = stretch_hashes(data, starts, stretch)
+        row = np.searchsorted(offsets, starts, side="right") - 1
+        order = np.lexsort((two, one))
+        same = np.append(False, (one[order][1:] == one[order][:-1]) & (two[order][1:] == two[order][:-1]))
+        gone = np.zeros(len(starts), bool)
+        gone[repeats(order, same, row, owner_of[row])] = True
+        if gone.any():
+            yield message(chunk.number, chunk, offsets, starts[gone], np.ones(gone.sum(), np.int64), None)
+        left = order[~gone[order]]
+        cuts = bucket_cuts(one[left], 64, count)
+        for k in np.flatnonzero(np.diff(cuts)):
+            part = left[cuts[k] : cuts[k + 1]]
+            # Buckets from `count` on compare hashes.
+            yield message(count + int(k), chunk, offsets, starts[part], np.ones(len(part), np.int64), []) | {
+                "c": pack_sorted(one[part]), "d": two[part].tobytes(),
+            }
+
+    def match_hashes(messages: list[dict]) -> Iterator[dict]:
+        """The stretches that a smaller document has too."""
+        docs_, ids = np.concatenate([unpack_numbers(m["a"]).reshape(2, -1) for m in messages], axis=1).view(np.int64)
+        one = np.concatenate([unpack_sorted(m["c"]) for m in messages])
+        two = np.concatenate([np.frombuffer(m["d"], np.uint64) for m in messages])
+        places = np.concatenate([unpack_numbers(m["b"]) for m in messages])
+        sizes = [len(m["d"]) // 8 for m in messages]
+        sender = np.repeat([m["chunk"] for m in messages], sizes)
+        order = np.lexsort((docs_, sender, ids, two, one))
+        same = np.append(False, (one[order][1:] == one[order][:-1]) & (two[order][1:] == two[order][:-1]))
+        first = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
+        gone = np.zeros(len(order), bool)
+        # Of documents without an id only the first in its bucket keeps the stretch; ids are equal otherwise.
+        gone[order] = same & ((ids[order] != ids[first]) | (ids[order] == LAST))
+        for m, own in zip(messages, np.split(np.arange(len(order)), np.cumsum(sizes)[:-1])):
+            if len(own := own[gone[own]]):
+                yield {
+                    "chunk": m["chunk"], "a": pack_numbers(docs_[own].view(np.uint64)), "b": pack_numbers(places[own]),
+                    "c": pack_numbers(np.ones(len(own), np.uint64)),
+                }
+
     def send_stretches(chunk: Chunk, replies: list[dict]) -> Iterator[dict]:
         starts, counts, hashes = marks(chunk.texts, stretch)
         values, times = np.unique(hashes, return_counts=True)
         shared = [unpack_sorted(m["a"]) for m in replies] + [values[times > 1]]
-        chosen = np.flatnonzero(found_in(hashes, np.unique(np.concatenate(shared))))
+        frequent = found_in(hashes, np.sort(np.concatenate([unpack_sorted(m["b"]) for m in replies] or [values[:0]])))
+        chosen = np.flatnonzero(found_in(hashes, np.unique(np.concatenate(shared))) & ~frequent)
         data = b"".join(chunk.texts)
         lengths = np.fromiter(map(len, chunk.texts), np.int64, len(chunk.texts))
         offsets = np.cumsum(lengths) - lengths
@@ -167,8 +228,11 @@ def remove_repeated_bytes(
         seen: dict[bytes, list[int]] = {}
         sent: dict[int, tuple[list, list, list]] = {}
         again: tuple[list, list] = ([], [])
+        owner_of = owners(chunk.ids, np.ones(len(chunk.ids), bool))
+        if frequent.any():
+            yield from send_hashes(chunk, data, offsets, owner_of, starts[frequent], counts[frequent])
         row = np.searchsorted(offsets, starts[chosen], side="right") - 1
-        owner = owners(chunk.ids, np.ones(len(chunk.ids), bool))[row]
+        owner = owner_of[row]
         runs = zip(starts[chosen].tolist(), counts[chosen].tolist(), buckets.tolist(), row.tolist(), owner.tolist())
         for start, number, bucket, *own in runs:
             text = data[start : start + number + stretch - 1]
@@ -185,6 +249,9 @@ def remove_repeated_bytes(
             yield message(chunk.number, chunk, offsets, *again, None)
 
     def match_stretches(messages: list[dict]) -> Iterator[dict]:
+        if messages[0]["bucket"] >= count:
+            yield from match_hashes(messages)
+            return
         yield from ({"chunk": m["chunk"]} | {name: m[name] for name in "abc"} for m in messages if m["d"] is None)
         messages = [m for m in messages if m["d"] is not None]
         if not messages:

@@ -1,7 +1,10 @@
+import random
+
 import numpy as np
 import pytest
 from corpus import frame, made_up_texts, words
 from hypothesis import given, settings, strategies as st
+from pyspark.sql import functions as F
 
 from encore.llm import chunks, passages, suffixes
 
@@ -19,8 +22,8 @@ def test_passages_of_earlier_documents_go(spark, chunk_bytes):
     assert {row.doc_id: (row.n_words, row.n_removed, row.text) for row in found} == expected
 
 
-@pytest.mark.parametrize("chunk_bytes", [5_000, 1 << 22])
-def test_earlier_byte_strings_go(spark, chunk_bytes):
+@pytest.mark.parametrize("chunk_bytes, often", [(5_000, 10_000), (5_000, 3), (1 << 22, 10_000)])
+def test_earlier_byte_strings_go(spark, chunk_bytes, often):
     rows, seen, expected = made_up_texts(seed=5), set(), {}
     for doc_id, text in rows:
         data, gone = (text or "").encode(), set()
@@ -30,7 +33,7 @@ def test_earlier_byte_strings_go(spark, chunk_bytes):
             seen.add(data[k : k + 100])
         spans = sum(k - 1 not in gone for k in gone)
         expected[doc_id] = len(data), len(gone), spans, bytes(b for k, b in enumerate(data) if k not in gone)
-    found = suffixes.remove_repeated_bytes(frame(spark, rows), chunk_bytes=chunk_bytes, carry=("source",)).collect()
+    found = suffixes.remove_repeated_bytes(frame(spark, rows), chunk_bytes=chunk_bytes, carry=("source",), often=often).collect()
     assert {row.doc_id: (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) for row in found} == expected
     assert {row.rest.source for row in found} == {"a"}
 
@@ -44,15 +47,33 @@ def test_rows_without_an_id_come_last_and_repeated_ids_keep_their_text(spark):
     assert [row.n_removed > 0 for row in found if row.doc_id in (None, 9)] == [True, True]
 
 
-@pytest.mark.parametrize("chunk_bytes", [300, 1 << 22])
-def test_byte_strings_are_cut_from_the_rows_that_repeat_them(spark, chunk_bytes):
+@pytest.mark.parametrize("chunk_bytes, often", [(300, 10_000), (300, 1), (1 << 22, 10_000)])
+def test_byte_strings_are_cut_from_the_rows_that_repeat_them(spark, chunk_bytes, often):
     shared, other, lone = (" ".join(f"{name}{k}" for k in range(40)) for name in ("shared", "other", "lone"))
     rows = [(5, shared), (5, shared), (5, f"{shared}+{shared}"), (9, shared), (None, f"{shared}!"), (None, lone), (None, other), (None, other)]
-    found = suffixes.remove_repeated_bytes(frame(spark, rows), chunk_bytes=chunk_bytes).collect()
+    found = suffixes.remove_repeated_bytes(frame(spark, rows), chunk_bytes=chunk_bytes, often=often).collect()
     kept = [(row.doc_id or 99, bytes(row.kept).decode()) for row in found]
     assert sorted(kept) == sorted([(5, shared), (5, shared), (5, f"{shared}+"), (9, ""), (99, "!"), (99, lone), (99, other), (99, "")])
 
 
+def test_a_phrase_in_very_many_documents_fills_no_bucket(spark, monkeypatch):
+    """The texts around the phrase differ, so that nothing is repeated and no bucket needs all of them."""
+    draw = random.Random(4)
+    other = lambda: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=120))
+    rows = [(k, f"{other()} the phrase that all of these documents have in common and more {other()}") for k in range(600)]
+    answer = suffixes.answer
+
+    def watched(messages, reply):
+        largest.append(messages.groupBy("bucket").agg(F.sum(F.octet_length("d")).alias("held")).agg(F.max("held")).first()[0] or 0)
+        return answer(messages, reply)
+
+    largest = []
+    monkeypatch.setattr(suffixes, "answer", watched)
+    found = suffixes.remove_repeated_bytes(frame(spark, rows), chunk_bytes=10_000, often=20).collect()
+    assert sum(row.n_removed for row in found) == 0
+    assert max(largest) < 30_000
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert passages.remove_repeats(frame(spark, [])).count() == 0
     assert suffixes.remove_repeated_bytes(frame(spark, [])).count() == 0
