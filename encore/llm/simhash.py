@@ -48,16 +48,21 @@ def fingerprint(text: bytes, size: int = SHINGLE_WORDS, seed: int = 42) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """The fingerprint of each document's whole text as a signed number (doc_id, fingerprint); a null text's is 0."""
+def fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS, hashed: bool = False) -> DataFrame:
+    """The fingerprint of each document's whole text as a signed number (doc_id, fingerprint); a null text's is 0.
+
+    If `hashed`, text_hash tells different texts with the same fingerprint apart.
+    """
+    more = [F.xxhash64("text").alias("text_hash")] if hashed else []
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(text, size) for text in texts_of(batch.column(1))], np.uint64)
-            yield pa.record_batch([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            columns = [batch.column(0), pa.array(found.view(np.int64)), *batch.columns[2:]]
+            yield pa.record_batch(columns, ["doc_id", "fingerprint", "text_hash"][: len(columns)])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(compute, "doc_id long, fingerprint long")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more)
+    return texts.mapInArrow(compute, "doc_id long, fingerprint long" + (", text_hash long" if hashed else ""))
 
 
 def _distance(points: np.ndarray, other: np.ndarray | np.uint64) -> np.ndarray:
@@ -155,6 +160,18 @@ def link_fingerprints(prints: DataFrame, most: int = DISTANCE) -> DataFrame:
     return grouped.applyInArrow(lambda rows: search(rows.select(["shard", "fingerprint"])), "a long, b long")
 
 
+def _groups(prints: DataFrame, first: Column, most: int) -> tuple[DataFrame, DataFrame]:
+    """The component of each fingerprint, and the least `first` of each component (component_id)."""
+    # Equal fingerprints are one node, so that a large group of copies is compared once.
+    nodes = prints.groupBy("fingerprint").agg(first.alias("first"))
+    found = components(link_fingerprints(nodes.select("fingerprint"), most))
+    labelled = nodes.join(found, nodes["fingerprint"] == found["node"], "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
+    )
+    # Stored, so that Spark can split the join where one group has very many fingerprints.
+    return labelled, stored(labelled.groupBy("component").agg(F.min("first").alias("component_id")), "smallest")
+
+
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, most: int = DISTANCE) -> DataFrame:
     """The group of near duplicates of each document: doc_id, fingerprint (a signed number), component_id.
 
@@ -163,13 +180,20 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, most: int = DIST
     any other. Rows without a doc_id link others but don't name a group, unless none of it has one.
     """
     prints = stored(fingerprints(docs, size), "fingerprints")
-    # Equal fingerprints are one node, so that a large group of copies is compared once.
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    found = components(link_fingerprints(nodes.select("fingerprint"), most))
-    labelled = nodes.join(found, nodes["fingerprint"] == found["node"], "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
-    )
-    # Stored, so that Spark can split the join where one group has very many fingerprints.
-    smallest = stored(labelled.groupBy("component").agg(F.min("first").alias("component_id")), "smallest")
+    labelled, smallest = _groups(prints, F.min("doc_id"), most)
     named = labelled.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, most: int = DISTANCE) -> DataFrame:
+    """One row, with all its columns, of each group of near duplicates: that with the smallest doc_id.
+
+    Rows are told by doc_id and text, so those that share an id or have none are judged each by its own text.
+    Rows without an id come last; among rows with the same id the smallest hash of the text decides.
+    """
+    prints = stored(fingerprints(docs, size, hashed=True), "fingerprints")
+    key = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
+    _, smallest = _groups(prints, F.min(key), most)
+    kept = smallest.select("component_id.kept_id", "component_id.kept_hash")
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_hash"))
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)

@@ -70,3 +70,13 @@ def test_copies_and_texts_without_words(spark):
     found = {row.doc_id: row.component_id for row in simhash.near_duplicates(frame(spark, rows)).collect()}
     assert found == {8: 3, 3: 3, 5: 4, 4: 4, None: 4}
     assert simhash.near_duplicates(frame(spark, [])).agg(F.count("*")).first()[0] == 0
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    draw = random.Random(6)
+    one, two, three = (" ".join(f"w{draw.randrange(10**6)}" for _ in range(50)) for _ in range(3))
+    rows = [(None, one), (None, one.upper()), (None, one), (4, two), (5, two.upper()), (5, three), (5, three), (None, three)]
+    kept = simhash.without_near_duplicates(frame(spark, rows))
+    assert kept.columns == frame(spark, rows).columns
+    found = sorted((row.doc_id or 99, row.text.lower()) for row in kept.collect())
+    assert found == [(4, two), (5, three), (99, one)]
