@@ -50,31 +50,33 @@ def template_grams(spark: SparkSession, templates: list[tuple[str, str, bool]])
 
 
 def license_mentions(docs: DataFrame, templates: list[tuple[str, str, bool]] | None = None) -> DataFrame:
-    """Every license mention: doc_id, label, exact, first_word (its place in the text) and alike (share of pairs).
+    """Every license mention: doc_id, text_hash, label, exact, first_word (its place in the text) and alike (share of pairs).
 
-    Null texts have none. Rows that share a doc_id are searched as one document, so a repeated row adds
-    nothing; a null doc_id is a document of its own.
+    Null texts have none. Every text is searched alone, also if rows share a doc_id or have none; rows with
+    the same doc_id and text (told apart by text_hash) have their mentions once.
     """
     if templates is None:
         templates = [(*phrase, True) for phrase in PHRASES] + [(*notice, False) for notice in NOTICES]
-    texts = docs.select("doc_id", words("text").alias("doc_words"))
-    pairs = texts.select("doc_id", F.posexplode(gram_hashes("doc_words", GRAM_WORDS)).alias("at", "gram"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words("text").alias("doc_words"))
+    pairs = texts.select("doc_id", "text_hash", F.posexplode(gram_hashes("doc_words", GRAM_WORDS)).alias("at", "gram"))
     # The templates are the few short texts given above or by the caller.
     hits = pairs.join(F.broadcast(template_grams(docs.sparkSession, templates)), "gram")
     seen = F.bit_or(F.expr("shiftleft(1L, place)"))
-    kind = ["doc_id", "template", "label", "exact", "pairs"]
+    kind = ["doc_id", "text_hash", "template", "label", "exact", "pairs"]
     diagonals = hits.groupBy(*kind, (F.col("at") - F.col("place")).alias("diagonal")).agg(
         seen.alias("seen"), F.min("at").alias("first")
     )
 
-    in_order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
+    in_order = Window.partitionBy("doc_id", "text_hash", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > DRIFT
     begins = (F.col("exact") | F.coalesce(apart, F.lit(True))).cast("int")
     merged = diagonals.withColumn("mention", F.sum(begins).over(in_order))
     merged = merged.groupBy(*kind, "mention").agg(F.expr("bit_or(seen)").alias("seen"), F.min("first").alias("first_word"))
     alike = F.bit_count("seen") / F.col("pairs")
     wanted = F.when(F.col("exact"), F.lit(1.0)).otherwise(F.lit(ALIKE))
-    return merged.select("doc_id", "label", "exact", F.col("first_word").cast("long"), alike.alias("alike")).where(alike >= wanted)
+    return merged.where(alike >= wanted).select(
+        "doc_id", "text_hash", "label", "exact", F.col("first_word").cast("long"), alike.alias("alike")
+    )
 
 
 def license_scan(docs: DataFrame) -> DataFrame:
@@ -85,13 +87,14 @@ def license_scan(docs: DataFrame) -> DataFrame:
     """
     name = F.when(F.col("exact"), F.col("label"))
     place = F.when(F.col("exact"), F.col("first_word"))
-    mentions = license_mentions(docs).groupBy(F.col("doc_id").alias("found_id")).agg(
+    mentions = license_mentions(docs).groupBy(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).agg(
         F.count(place).alias("n_base"), F.min(place).alias("first_word"), F.max(place).alias("last_word"),
         F.sort_array(F.collect_set(name)).alias("base_labels"), F.sort_array(F.collect_set("label")).alias("labels"),
         F.max("alike").alias("score"),
     )
-    counts = docs.select("doc_id", F.size(words("text")).cast("long").alias("n_words"))
-    joined = counts.join(mentions, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
+    counts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.size(words("text")).cast("long").alias("n_words"))
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash"))
+    joined = counts.join(mentions, same, "left")
     listed = lambda column: F.coalesce(F.array_join(column, ","), F.lit("")).alias(column)
     return joined.select(
         "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).alias("n_base"), "first_word", "last_word",

@@ -63,3 +63,12 @@ def test_license_names_and_reworded_notices(spark):
     assert (found[3].n_words, found[3].n_base, found[3].first_word, found[3].labels, found[3].score) == (0, 0, None, "", 0)
     assert (found[4].n_base, found[5].first_word, found[None].labels) == (0, 3001, "mit")
     assert licenses.license_scan(frame(spark, [])).agg(F.count("*")).first()[0] == 0
+
+
+def test_licenses_are_those_of_each_rows_own_text(spark):
+    rows = [(None, "mit license"), (None, "x mit"), (None, "apache license x mit license"), (7, "cc by"), (7, "no mention"), (7, "cc by")]
+    found = licenses.license_scan(frame(spark, rows)).collect()
+    assert sorted((row.doc_id or 0, row.n_words, row.n_base, row.first_word, row.last_word, row.labels) for row in found if row.n_base) == [
+        (0, 2, 1, 0, 0, "mit"), (0, 5, 2, 0, 3, "apache,mit"), (7, 2, 1, 0, 0, "cc-by"), (7, 2, 1, 0, 0, "cc-by"),
+    ]
+    assert sorted((row.doc_id or 0, row.score) for row in found if not row.n_base) == [(0, 0), (7, 0)]
