@@ -36,28 +36,35 @@ def _covered(hits: Column) -> Column:
     return F.aggregate(hits, F.struct(F.lit(0).alias("end"), F.lit(0).alias("words")), step, lambda seen: seen["words"])
 
 
-def _judged(docs: DataFrame, grams: DataFrame, size: int) -> DataFrame:
-    """Each document as a struct named row, with its words and the runs (hits) that the benchmark has too."""
+def found_runs(docs: DataFrame, grams: DataFrame, size: int = GRAM_WORDS) -> DataFrame:
+    """The runs whose hashes the benchmark has too, gathered for each text (hit_id, hit_hash, found).
+
+    A text is told by its doc_id and hash, so rows that share an id or have none don't pile up in one array.
+    """
     lengths = [(row.n, row.grams) for row in
                grams.groupBy(F.size("gram_words").alias("n")).agg(F.count_distinct("gram").alias("grams")).collect()]
     keys = grams.select("gram", "gram_words").distinct()
     if sum(count for _, count in lengths) <= BROADCAST_GRAMS:
         keys = F.broadcast(keys)
 
-    texts = docs.select("doc_id", words("text").alias("doc_words"))
-    runs = [texts.select("doc_id", F.posexplode(gram_hashes("doc_words", n)).alias("start", "gram"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words("text").alias("doc_words"))
+    runs = [texts.select("doc_id", "text_hash", F.posexplode(gram_hashes("doc_words", n)).alias("start", "gram"))
             for n in sorted(n for n, _ in lengths) or [size]]
     found = reduce(DataFrame.unionAll, runs).join(keys, "gram")
-    found = found.groupBy(F.col("doc_id").alias("hit_id")).agg(
+    return found.groupBy(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash")).agg(
         F.sort_array(F.collect_set(F.struct("start", "gram_words", "gram"))).alias("found")
     )
 
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"))
-    judged = rows.join(found, F.col("own_id").eqNullSafe(F.col("hit_id")), "left")
-    judged = judged.select("row", "found", words("row.text").alias("doc_words"))
+
+def _judged(docs: DataFrame, grams: DataFrame, size: int) -> DataFrame:
+    """Each document as a struct named row, with its text's hash and words and the runs (hits) that the benchmark has too."""
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("text_hash"))
+    same = F.col("own_id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_hash"))
+    judged = rows.join(found_runs(docs, grams, size), same, "left")
+    judged = judged.select("row", "text_hash", "found", words("row.text").alias("doc_words"))
     real = F.filter("found", lambda hit: F.slice(
         "doc_words", hit["start"] + 1, F.size(hit["gram_words"])) == hit["gram_words"])
-    return judged.select("row", "doc_words", real.alias("hits"))
+    return judged.select("row", "text_hash", "doc_words", real.alias("hits"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, size: int = GRAM_WORDS) -> DataFrame:
@@ -77,7 +84,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = GRAM_WORDS) ->
     """
     grams = benchmark_grams(benchmark, size)
     judged = _judged(docs.select("doc_id", "text"), grams, size).select(
-        "row.doc_id", F.size("doc_words").cast("long").alias("n_words"), "hits",
+        "row.doc_id", "text_hash", F.size("doc_words").cast("long").alias("n_words"), "hits",
         F.coalesce(_covered(F.col("hits")), F.lit(0)).cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct(F.col("hits.gram"))).alias("grams"),
     )
@@ -87,7 +94,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = GRAM_WORDS) ->
     sets = judged.where("n_hit > 0").select("grams").distinct()
     items = sets.select("grams", F.explode("grams").alias("gram")).join(grams.select("gram", "item_id"), "gram")
     items = items.groupBy("grams").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
-    spread = F.when(F.col("n_hit") > 0, F.col("grams")).otherwise(F.array(F.xxhash64("doc_id")))
+    spread = F.when(F.col("n_hit") > 0, F.col("grams")).otherwise(F.array(F.xxhash64("doc_id", "text_hash")))
     nothing = F.array().cast("array<string>")
     return judged.withColumn("grams", spread).join(items, "grams", "left").select(
         "doc_id", "n_words", F.transform("hits", lambda hit: F.struct(hit["start"], hit["gram_words"])).alias("hits"),

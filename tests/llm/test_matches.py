@@ -72,3 +72,13 @@ def test_licenses_are_those_of_each_rows_own_text(spark):
         (0, 2, 1, 0, 0, "mit"), (0, 5, 2, 0, 3, "apache,mit"), (7, 2, 1, 0, 0, "cc-by"), (7, 2, 1, 0, 0, "cc-by"),
     ]
     assert sorted((row.doc_id or 0, row.score) for row in found if not row.n_base) == [(0, 0), (7, 0)]
+
+
+def test_runs_are_gathered_for_each_text(spark):
+    item = " ".join(f"w{k}" for k in range(10))
+    docs = frame(spark, [(None, f"{k} {item}") for k in range(20)] + [(3, item), (3, f"{item} {item}"), (None, "clean")])
+    benchmark = spark.createDataFrame([("a", item)], "item_id string, text string")
+    found = decontamination.found_runs(docs, decontamination.benchmark_grams(benchmark)).collect()
+    assert sorted(len(row.found) for row in found) == [1] * 21 + [2]
+    assert sorted(row.n_hit for row in decontamination.find_leaks(docs, benchmark).collect()) == [0] + [10] * 21 + [20]
+    assert decontamination.without_leaks(docs, benchmark).count() == 1
