@@ -48,6 +48,11 @@ def clean_songs(songs: DataFrame) -> DataFrame:
     return songs.select(*SONG_COLUMNS).distinct()
 
 
+def typed_songs(songs: DataFrame) -> DataFrame:
+    """The clean songs with their length as whole milliseconds."""
+    return clean_songs(songs).withColumn("duration_ms", parse_duration_ms(F.col("duration_ms")))
+
+
 def _check_no_collision(left: DataFrame, right: DataFrame, key: str) -> None:
     clash = (set(left.columns) & set(right.columns)) - {key}
     if clash:
@@ -92,23 +97,21 @@ def enrich_listens(
 ) -> DataFrame:
     """The enriched listens: both joins, the Unknown fill and typed time and length.
 
-    Conversions run after the joins so the join keys stay exact text; the
-    projections of the snapshots run before `distinct`, since they define what a
-    duplicate is. `hot_tracks` (e.g. from encore.operators.skew.frequent_keys)
+    The projections of the snapshots run before `distinct`, since they define what a
+    duplicate is; lengths are then parsed once per song. `hot_tracks` (e.g. from encore.operators.skew.frequent_keys)
     salts the song join for those tracks.
     """
-    return enrich_with_clean(listens, clean_songs(songs), clean_users(users), hot_tracks)
+    return enrich_with_clean(listens, typed_songs(songs), clean_users(users), hot_tracks)
 
 
 def enrich_with_clean(
     listens: DataFrame, songs: DataFrame, users: DataFrame, hot_tracks=None
 ) -> DataFrame:
-    """enrich_listens with snapshots already reduced by clean_songs and clean_users,
-    e.g. cleaned once and cached for all batches of a stream."""
+    """enrich_listens with snapshots already reduced by typed_songs and clean_users,
+    e.g. once for all batches of a stream."""
     with_songs = fill_unknown(join_songs(listens, songs, hot_tracks))
     with_users = join_users(with_songs, users)
     return (
         with_users.withColumn("listen_time", parse_listen_time(F.col("listen_time")))
-        .withColumn("duration_ms", parse_duration_ms(F.col("duration_ms")))
         .select(*[c for c in ("bucket", *ENRICHED_COLUMNS) if c in with_users.columns])
     )

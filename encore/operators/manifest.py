@@ -11,42 +11,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from encore.functions.headers import missing_columns, passes_contract
 from encore.functions.text import url_decode_key
 from encore.operators.ordering import global_row_number
 
-# The part of a queue message body the pipeline reads: object records with the
-# bucket name and object key.
-NOTIFICATION_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "Records",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField(
-                            "s3",
-                            T.StructType(
-                                [
-                                    T.StructField(
-                                        "bucket",
-                                        T.StructType([T.StructField("name", T.StringType())]),
-                                    ),
-                                    T.StructField(
-                                        "object",
-                                        T.StructType([T.StructField("key", T.StringType())]),
-                                    ),
-                                ]
-                            ),
-                        )
-                    ]
-                )
-            ),
-        )
-    ]
-)
+# The parts of a queue message that the pipeline reads: its object records, and
+# the bucket name and object key of each.
+BODIES_SCHEMA = "array<struct<Records: array<string>>>"
+RECORD_SCHEMA = "eventTime string, s3 struct<bucket: struct<name: string>, object: struct<key: string>>"
 
 POLL_SIZE = 3
 
@@ -65,19 +38,34 @@ def accepted_files(landing: DataFrame) -> DataFrame:
     return landing.where(passes_contract(F.col("header")))
 
 
+def _records(notifications: DataFrame) -> DataFrame:
+    """One row per element of each message's list of records; bodies that aren't one JSON object give none."""
+    # from_json ignores what follows the first value, so the body stands in a list
+    # whose length shows whether it was exactly one.
+    listed = F.from_json(F.concat(F.lit("["), "body", F.lit(", {}]")), BODIES_SCHEMA)
+    bodies = notifications.select("message_id", listed.alias("bodies")).where(F.size("bodies") == 2)
+    elements = bodies.select("message_id", F.posexplode(F.col("bodies")[0]["Records"]).alias("record_index", "element"))
+    return elements.select("message_id", "record_index", F.from_json("element", RECORD_SCHEMA).alias("rec"))
+
+
+def object_events(notifications: DataFrame) -> DataFrame:
+    """The objects that messages name, with the time of each event (null where it is unreadable)."""
+    records = _records(notifications)
+    return records.select(
+        F.col("rec.s3.bucket.name").alias("bucket"),
+        F.col("rec.s3.object.key").alias("source_key"),
+        F.col("rec.eventTime").try_cast("timestamp").alias("landed_at"),
+    )
+
+
 def parse_notifications(notifications: DataFrame, decode: bool = False) -> DataFrame:
     """One (bucket, key) row per Records element of each valid message body.
 
-    Bodies that are not JSON, lack Records or hold an empty list give no rows;
-    from_json in PERMISSIVE mode turns them into nulls rather than errors.
-    Keys stay as sent unless `decode` is set, which URL-decodes them.
+    Bodies that are not JSON, lack Records or hold an empty list give no rows. An
+    element that names no object gives a row without bucket and key. Keys stay as
+    sent unless `decode` is set, which URL-decodes them.
     """
-    parsed = notifications.select(
-        "message_id", F.from_json("body", NOTIFICATION_SCHEMA).alias("msg")
-    )
-    records = parsed.select(
-        "message_id", F.posexplode(F.col("msg.Records")).alias("record_index", "rec")
-    )
+    records = _records(notifications)
     key = F.col("rec.s3.object.key")
     return records.select(
         "message_id",

@@ -1,10 +1,11 @@
 """Serving items: KPI rows as all-text items, and keyed upserts into a table.
 
 An item put replaces the whole stored item with the same key. An upsert is one
-aggregation by key that keeps the highest-priority version (later load wins,
-any update beats the stored row). Grouping treats null keys as equal, which is
-the null-safe key match items need, and max_by combines map-side, so the shuffle
-carries at most one row per key and task.
+aggregation by key that keeps the item of the newest version, be it stored or
+put, so that results of an old file that is processed late replace nothing newer.
+Grouping treats null keys as equal, which is the null-safe key match items need,
+and max_by combines map-side, so the shuffle carries at most one row per key and
+task.
 """
 
 from __future__ import annotations
@@ -62,48 +63,41 @@ def item_json(items: DataFrame, key: Sequence[str], attributes: Sequence[str]) -
     return items.select(*key, F.to_json(F.create_map(*pairs)).alias("item"))
 
 
+def file_version(landed_at: Column, source_key: Column, bucket: Column) -> Column:
+    """A text that orders the items of files: by landing time, then by key and bucket."""
+    return F.concat_ws("\t", F.date_format(landed_at, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"), source_key, bucket)
+
+
 def upsert_items(
     target: DataFrame,
     updates: DataFrame,
     key: Sequence[str],
     attributes: Sequence[str],
-    update_order: Sequence[Column] = (),
+    version: str | None = None,
     extra: Sequence[str] = (),
 ) -> DataFrame:
     """Merge `updates` into `target` by `key`; the whole item is replaced.
 
-    `update_order` ranks several updates of one key (the largest wins), e.g.
-    landing time and file. Target rows always lose to an update. `extra` names
-    update columns carried into the result (taken from the target when it has
-    them, else null for target rows). The result
-    gains `origin`: 'update' or 'store'. Re-applying the same updates yields the
-    same table.
+    `version` names a column of the updates; of several items with one key the one
+    with the greatest version stays. A target item has a version where the target
+    has that column; without one it loses to every update, and so does one of equal
+    version. `extra` names update columns carried into the result (null for target
+    rows that lack them). The result gains `origin`: 'update' or 'store'. Re-applying
+    the same updates yields the same table.
     """
-    value_cols = [c for c in attributes if c not in key]
-    order_fields = [F.lit(1).alias("_u")] + [o.alias(f"_o{i}") for i, o in enumerate(update_order)]
-    upd = updates.select(
-        *key,
-        F.struct(*order_fields).alias("_prio"),
-        F.struct(*value_cols, *extra, F.lit("update").alias("origin")).alias("_v"),
-    )
-    tgt_order = [F.lit(0).alias("_u")] + [
-        F.lit(None).cast(updates.select(o).schema[0].dataType).alias(f"_o{i}")
-        for i, o in enumerate(update_order)
-    ]
-    tgt = target.select(
-        *key,
-        F.struct(*tgt_order).alias("_prio"),
-        F.struct(
-            *value_cols,
-            *[
-                (F.col(e) if e in target.columns else F.lit(None).cast(updates.schema[e].dataType)).alias(e)
-                for e in extra
-            ],
-            F.lit("store").alias("origin"),
-        ).alias("_v"),
-    )
-    merged = upd.unionByName(tgt).groupBy(*key).agg(F.max_by("_v", "_prio").alias("_v"))
-    return merged.select(*key, "_v.*").select(*attributes, *extra, "origin")
+    carried = [*extra, *([version] if version else [])]
+    values = [c for c in attributes if c not in key] + carried
+
+    def candidates(rows: DataFrame, origin: str) -> DataFrame:
+        for name in carried:
+            if name not in rows.columns:
+                rows = rows.withColumn(name, F.lit(None).cast(updates.schema[name].dataType))
+        order = F.struct(F.col(version) if version else F.lit(""), F.lit(origin == "update"))
+        return rows.select(*key, order.alias("_order"), F.struct(*values, F.lit(origin).alias("origin")).alias("_item"))
+
+    both = candidates(updates, "update").unionByName(candidates(target, "store"))
+    merged = both.groupBy(*key).agg(F.max_by("_item", "_order").alias("_item"))
+    return merged.select(*key, "_item.*").select(*attributes, *carried, "origin")
 
 
 def reconcile(served: DataFrame, true_items: DataFrame) -> DataFrame:

@@ -3,18 +3,22 @@ serving loads and archiving, as one Spark application per run.
 
 Every announced, accepted file is processed once, and its results stand alone at
 the places that route_files names. All files of a run are written by one
-distributed write, whose finished parts are then moved to their places.
+distributed write, whose finished parts are then moved to their places. They count
+once the run's record names them, all outputs at the same moment; a run that broke off
+leaves earlier results as they were.
 
   <out>/manifest/, <out>/objects/       manifest rows and announced objects (Parquet)
   <out>/<bucket>/<processed_key>/       a file's enriched rows (CSV)
   <out>/<bucket>/<genre_stats_key>/     its genre KPIs (CSV)
   <out>/<bucket>/<top_songs_key>/       its top songs (CSV)
+  <out>/runs/<stamp>.json               which parts of these count
   <out>/serving/<table>/                merged serving table (Parquet)
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -23,13 +27,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.functions.headers import passes_contract
 from encore.operators import enrich, kpis, manifest, serving
 from encore.session import use_utc
 from encore.sinks import serving as serving_table
 from encore.sinks.csv import write_csv
-from encore.sinks.objects import archive_objects, place_parts
+from encore.sinks.objects import archive_objects, empty_other_parts, place_parts
+from encore.sinks.releases import read_text, write_whole
+from encore.sources import csv
 from encore.sources.csv import scan_result_parts
-from encore.sources.landing import FILE, LISTEN_OUTPUT, locate, probe_objects, read_listen_files
+from encore.sources.landing import FILE, LISTEN_OUTPUT, list_objects, locate, probe_objects, read_listen_files
 
 ENRICHED_SCHEMA = (
     "source_key STRING, user_id STRING, track_id STRING, listen_time TIMESTAMP, device STRING, "
@@ -46,6 +53,14 @@ TOP_SONGS_SCHEMA = (
 )
 
 
+#: Where the outputs of accepted files are, below their bucket.
+PLACES = {
+    "processed_key": "processed/*",
+    "genre_stats_key": "presentation/processed/*/genre_stats",
+    "top_songs_key": "presentation/processed/*/top_songs_per_genre",
+}
+
+
 @dataclass
 class Run:
     """Where one run reads and writes."""
@@ -84,11 +99,18 @@ class Prepared:
     """Inventory, manifest and the accepted announced files of one run."""
 
     inventory: DataFrame
-    manifest: DataFrame
+    manifest: DataFrame | None
     files: DataFrame
     routes: DataFrame
 
 
+def route_objects(objects: DataFrame, run: Run, rows: DataFrame | None = None) -> Prepared:
+    """The accepted ones of these objects, with the places of their results."""
+    files = manifest.accepted_files(objects)
+    routes = manifest.route_files(files, run.run_ts).join(files.select(*FILE, "landed_at"), FILE)
+    return Prepared(objects, rows, files, routes)
+
+
 def prepare(spark: SparkSession, run: Run, notifications: DataFrame) -> Prepared:
     """Parse the queue, check each announced object and route the accepted ones.
 
@@ -101,67 +123,86 @@ def prepare(spark: SparkSession, run: Run, notifications: DataFrame) -> Prepared
     probe_objects(records.withColumnRenamed("key", "source_key"), run.landing).write.mode("overwrite").parquet(run.objects)
     objects = spark.read.parquet(run.objects)
     manifest.file_manifest(records, objects).write.mode("overwrite").parquet(run.manifest)
-    files = manifest.accepted_files(objects)
-    routes = manifest.route_files(files, run.run_ts).join(files.select(*FILE, "landed_at"), FILE)
-    return Prepared(objects, spark.read.parquet(run.manifest), files, routes)
+    return route_objects(objects, run, spark.read.parquet(run.manifest))
 
 
-def write_results(results: DataFrame, routes: DataFrame, key: str, out: str) -> None:
-    """Write each file's rows as headered CSV to <out>/<bucket>/<its route named `key`>.
+@dataclass
+class Written:
+    """One output of a run, whose parts are in place but don't count yet."""
 
-    Every routed file gets its folder, also without rows. Writing again to the
-    same places replaces what is read there.
+    output: str
+    token: str
+    rows: DataFrame
+
+
+def write_results(results: DataFrame, routes: DataFrame, output: str, out: str) -> Written:
+    """Write each file's rows as headered CSV to <out>/<bucket>/<its route named `output`>.
+
+    Every routed file gets its folder, also without rows. The rows are computed once
+    and also kept with their types, for the steps that follow in the same run.
     """
+    spark = results.sparkSession
     token = uuid.uuid4().hex
     staged = f"{out}/staged/{token}"
+    results.write.parquet(f"{staged}/rows")
+    rows = spark.read.schema(results.schema).parquet(f"{staged}/rows")
     columns = [c for c in results.columns if c != "bucket"]
-    places = routes.select(*FILE, F.col(key).alias("output_key"), F.sha1(F.concat_ws("/", "bucket", key)).alias("route"))
-    write_csv(results.join(places.select(*FILE, "route"), FILE).select(*columns, "route"), f"{staged}/parts", ["route"])
-    placed = place_parts(places, f"{staged}/parts", out, token, ",".join(columns))
-    placed.write.mode("overwrite").parquet(f"{staged}/placed")
+    places = routes.select(*FILE, F.col(output).alias("output_key"), F.sha1(F.concat_ws("/", "bucket", output)).alias("route"))
+    write_csv(rows.join(places.select(*FILE, "route"), FILE).select(*columns, "route"), f"{staged}/parts", ["route"])
+    place_parts(places, f"{staged}/parts", out, token, ",".join(columns)).write.parquet(f"{staged}/placed")
+    return Written(output, token, rows)
 
 
-def read_results(spark: SparkSession, routes: DataFrame, out: str, pattern: str, schema: str) -> DataFrame:
-    """The rows of the routed files' folders that match a pattern, each with its file's bucket."""
-    found = scan_result_parts(spark, f"{out}/*/{pattern}", schema)
-    bucket = locate(F.col("_metadata.file_path"), out, encoded=True)[0]
-    return found.select(bucket.alias("bucket"), "*").join(routes.select(*FILE), FILE, "left_semi")
+def run_record(out: str, name: str) -> str:
+    return f"{out}/runs/{name}.json"
 
 
-def enrich_files(spark: SparkSession, run: Run, prep: Prepared) -> DataFrame:
-    """Enrich each accepted file's listens and write them to its processed_key."""
-    listens = read_listen_files(spark, prep.files, run.landing, ["bucket", *LISTEN_OUTPUT])
-    enriched = enrich.enrich_listens(
-        listens, read_snapshot(spark, run.songs), read_snapshot(spark, run.users)
-    )
-    write_results(enriched, prep.routes, "processed_key", run.out)
-    return read_processed(spark, run, prep)
+def publish_results(routes: DataFrame, out: str, name: str, *written: Written) -> None:
+    """Let these outputs of the run `name` count, all at one moment, in place of earlier ones."""
+    record = run_record(out, name)
+    counting = json.loads(read_text(record) or "{}") | {one.output: one.token for one in written}
+    write_whole(record, json.dumps(counting))
+    places = [routes.select("bucket", F.col(one.output).alias("output_key"), F.lit(one.token).alias("token")) for one in written]
+    emptied = empty_other_parts(reduce(DataFrame.unionByName, places), out)
+    emptied.write.parquet(f"{out}/staged/{written[0].token}/emptied")
 
 
-def read_processed(spark: SparkSession, run: Run, prep: Prepared) -> DataFrame:
-    return read_results(spark, prep.routes, run.out, f"processed/*{run.stamp}", ENRICHED_SCHEMA)
+def read_results(spark: SparkSession, run: Run, output: str, schema: str) -> DataFrame:
+    """The rows of one output that count for a run, each with its file's bucket."""
+    token = json.loads(read_text(run_record(run.out, run.stamp)) or "{}").get(output)
+    if token is None:
+        raise FileNotFoundError(f"run {run.stamp} has no complete {output}")
+    found = csv.read_csv(spark, f"{run.out}/*/{PLACES[output]}", schema, pathGlobFilter=f"part-{token}-*.csv")
+    return found.select(locate(F.col("_metadata.file_path"), run.out, encoded=True)[0].alias("bucket"), "*")
 
 
-def kpi_files(spark: SparkSession, run: Run, prep: Prepared) -> tuple[DataFrame, DataFrame]:
-    """Per-file genre KPIs, then top songs, each written to its route.
+def write_enriched(spark: SparkSession, run: Run, prep: Prepared) -> Written:
+    """Enrich each accepted file's listens and write them to its processed_key."""
+    listens = read_listen_files(spark, prep.files, run.landing, ["bucket", *LISTEN_OUTPUT])
+    enriched = enrich.enrich_listens(listens, read_snapshot(spark, run.songs), read_snapshot(spark, run.users))
+    return write_results(enriched, prep.routes, "processed_key", run.out)
 
-    The enriched rows are read back from the processed folders, as the KPI job
-    of a separate run would; genre stats are written before top songs.
-    """
-    enriched = read_processed(spark, run, prep)
-    write_results(kpis.genre_stats(enriched, by=FILE), prep.routes, "genre_stats_key", run.out)
-    write_results(kpis.top_songs_per_genre(enriched, by=FILE), prep.routes, "top_songs_key", run.out)
-    return read_genre_results(spark, run, prep), read_top_results(spark, run, prep)
+
+def write_kpis(enriched: DataFrame, routes: DataFrame, out: str) -> tuple[Written, Written]:
+    """Each file's genre KPIs, then its top songs, written to their routes."""
+    return (
+        write_results(kpis.genre_stats(enriched, by=FILE), routes, "genre_stats_key", out),
+        write_results(kpis.top_songs_per_genre(enriched, by=FILE), routes, "top_songs_key", out),
+    )
 
 
-def read_genre_results(spark: SparkSession, run: Run, prep: Prepared) -> DataFrame:
-    pattern = f"presentation/processed/*{run.stamp * 2}/genre_stats"
-    return read_results(spark, prep.routes, run.out, pattern, GENRE_STATS_SCHEMA)
+def enrich_files(spark: SparkSession, run: Run, prep: Prepared) -> DataFrame:
+    """The enrichment job on its own: the enriched rows, published."""
+    written = write_enriched(spark, run, prep)
+    publish_results(prep.routes, run.out, run.stamp, written)
+    return written.rows
 
 
-def read_top_results(spark: SparkSession, run: Run, prep: Prepared) -> DataFrame:
-    pattern = f"presentation/processed/*{run.stamp * 2}/top_songs_per_genre"
-    return read_results(spark, prep.routes, run.out, pattern, TOP_SONGS_SCHEMA)
+def kpi_files(spark: SparkSession, run: Run, prep: Prepared) -> tuple[DataFrame, DataFrame]:
+    """The KPI job on its own: per-file genre KPIs and top songs of the published enriched rows."""
+    written = write_kpis(read_results(spark, run, "processed_key", ENRICHED_SCHEMA), prep.routes, run.out)
+    publish_results(prep.routes, run.out, run.stamp, *written)
+    return written[0].rows, written[1].rows
 
 
 def routed_outputs(spark: SparkSession, run: Run, prep: Prepared) -> DataFrame:
@@ -171,12 +212,14 @@ def routed_outputs(spark: SparkSession, run: Run, prep: Prepared) -> DataFrame:
     place raises an error.
     """
     outputs = {
-        "processed": ("processed_key", "processed/*", ENRICHED_SCHEMA, F.lit(1)),
-        "genre_stats": ("genre_stats_key", "presentation/processed/*/genre_stats", GENRE_STATS_SCHEMA, F.col("listen_count")),
-        "top_songs": ("top_songs_key", "presentation/processed/*/top_songs_per_genre", TOP_SONGS_SCHEMA, F.col("play_count")),
+        "processed": ("processed_key", ENRICHED_SCHEMA, F.lit(1)),
+        "genre_stats": ("genre_stats_key", GENRE_STATS_SCHEMA, F.col("listen_count")),
+        "top_songs": ("top_songs_key", TOP_SONGS_SCHEMA, F.col("play_count")),
     }
     parts = []
-    for output, (route, pattern, schema, plays) in outputs.items():
+    for output, (route, schema, plays) in outputs.items():
+        pattern = PLACES[route]
+
         def place(path, encoded):
             bucket, key = locate(path, run.out, encoded)
             return [bucket.alias("bucket"), F.regexp_replace(key, "/[^/]*$", "").alias("output_key")]
@@ -220,7 +263,8 @@ def load_serving(
     else:
         items = serving.top_songs_items(results, by=FILE)
         key, attrs = serving.TOP_SONGS_KEY, serving.TOP_ITEM_COLUMNS
-    items = items.join(prep.routes.select(*FILE, "landed_at"), FILE)
+    version = serving.file_version(F.col("landed_at"), F.col("source_key"), F.col("bucket"))
+    items = items.join(prep.routes.select(*FILE, version.alias(serving_table.VERSION)), FILE)
     path = run.serving(table)
     serving_table.initialise(
         store.select(*attrs).withColumn("source_key", F.lit(None).cast("string")), path, [*attrs, "source_key"]
@@ -231,7 +275,6 @@ def load_serving(
         items,
         key,
         attrs,
-        update_order=[F.col("landed_at"), F.col("source_key"), F.col("bucket")],
         extra=["source_key"],
     )
     if put:
@@ -286,8 +329,10 @@ def run_all(
     prep = prepare(spark, run, notifications)
     if prep.routes.isEmpty():
         return _nothing_to_load(spark, run, prep, genre_store, top_store, archive_root)
-    enriched = enrich_files(spark, run, prep)
-    stats, top = kpi_files(spark, run, prep)
+    rows = write_enriched(spark, run, prep)
+    results = write_kpis(rows.rows, prep.routes, run.out)
+    publish_results(prep.routes, run.out, run.stamp, rows, *results)
+    enriched, stats, top = rows.rows, results[0].rows, results[1].rows
     genre_serving, gs_counts = load_serving(spark, run, prep, genre_store, stats, "genre_stats", put)
     top_serving, ts_counts = load_serving(spark, run, prep, top_store, top, "top_songs", put)
     counts = (
@@ -354,6 +399,47 @@ def _nothing_to_load(spark, run, prep, genre_store, top_store, archive_root) ->
     )
 
 
+def recover_missed_files(
+    spark: SparkSession, run: Run, notifications: DataFrame, genre_store: DataFrame, top_store: DataFrame
+) -> DataFrame:
+    """Process the landed files that no queue message names exactly, and report on each.
+
+    `run` has the output folder of the runs that took the announced files, and a time
+    of its own. A message may name a file by its encoded key ('encoded') or not at all
+    ('unannounced'). Items in the serving tables keep the versions of their files, so a
+    recovered file replaces nothing that landed later. Counted are the items of each
+    table that are the file's own afterwards.
+    """
+    use_utc(spark)
+    names = [manifest.parse_notifications(notifications, decode).select("bucket", F.col("key").alias("source_key")) for decode in (False, True)]
+    missed = list_objects(spark, run.landing).join(names[0], FILE, "left_anti")
+    path = f"{run.out}/missed/{run.stamp}"
+    probe_objects(missed, run.landing).write.mode("overwrite").parquet(path)
+    objects = spark.read.parquet(path)
+    prep = route_objects(objects, run)
+    rows = write_enriched(spark, run, prep)
+    results = write_kpis(rows.rows, prep.routes, run.out)
+    publish_results(prep.routes, run.out, run.stamp, rows, *results)
+    counts = [rows.rows.groupBy(*FILE).agg(F.count(F.lit(1)).alias("enriched_rows"))]
+    for table, store, result in (("genre_stats", genre_store, results[0]), ("top_songs", top_store, results[1])):
+        served, _ = load_serving(spark, run, prep, store, result.rows, table)
+        counts.append(served.groupBy("source_key").agg(F.count(F.lit(1)).alias(f"{table}_items")))
+    encoded = names[1].distinct().withColumn("encoded", F.lit(True))
+    report = objects.join(encoded, FILE, "left").join(counts[0], FILE, "left")
+    for count in counts[1:]:
+        report = report.join(count, "source_key", "left")
+    validated = passes_contract(F.col("header"))
+    return report.select(
+        "source_key",
+        F.when(F.col("encoded"), "encoded").otherwise("unannounced").alias("reason"),
+        validated.alias("validated"),
+        *[
+            F.when(validated, F.coalesce(name, F.lit(0))).otherwise(0).cast("bigint").alias(name)
+            for name in ("enriched_rows", "genre_stats_items", "top_songs_items")
+        ],
+    )
+
+
 def daily_run(spark, run, notifications, genre_store, top_store, archive_root) -> DataFrame:
     """The scheduled run's per-file report (see run_all)."""
     return run_all(spark, run, notifications, genre_store, top_store, archive_root).report

@@ -294,7 +294,7 @@ def write_enriched_by_day(spark, root):
     """Enriched listens of accepted files stored partitioned by day, read back."""
     path = scratch_path(spark, "enriched_by_day")
     cumulative.write_enriched_by_day(enriched_accepted(spark, root), path)
-    return cumulative.read_enriched_by_day(spark, path)
+    return spark.read.parquet(path)
 
 
 def incremental_daily_kpis(spark, root, second_load=dt.datetime(2024, 6, 16, tzinfo=dt.timezone.utc)):
@@ -303,16 +303,15 @@ def incremental_daily_kpis(spark, root, second_load=dt.datetime(2024, 6, 16, tzi
     The second load rewrites only the days it touches.
     """
     t = _t(spark, root)
-    enriched_path = scratch_path(spark, "enriched_by_day")
-    kpi_path = scratch_path(spark, "daily_genre_stats")
+    stored = scratch_path(spark, "daily_kpis")
     files = manifest.accepted_files(t.landing_files)
     early = F.col("landed_at") < F.lit(second_load)
     for load_id, cond in (("1", early), ("2", ~early)):
         keys = files.where(cond).select("source_key")
         listens = t.listens.join(keys, "source_key", "left_semi")
         rows = enrich.enrich_listens(listens, t.songs, t.users)
-        cumulative.apply_load(spark, rows, enriched_path, {"genre_stats": kpi_path}, load_id)
-    return cumulative.read_kpis(spark, kpi_path)
+        cumulative.apply_load(spark, rows, stored, ["genre_stats"], load_id)
+    return cumulative.read_kpis(spark, stored, "genre_stats")
 
 
 # CSV round trips

@@ -59,8 +59,7 @@ def place_parts(routes: DataFrame, staged: str, out: str, token: str, header: st
     """Move the part files that a write left in <staged>/route=<route> to <out>/<bucket>/<output_key>.
 
     A route without parts gets one that has only the header line. Parts carry this
-    write's token; parts of an earlier write to the same place are emptied, so
-    that only this write's rows are read.
+    write's token, which tells them from those of an earlier write to the same place.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -75,11 +74,7 @@ def place_parts(routes: DataFrame, staged: str, out: str, token: str, header: st
                         move(f"{staged}/route={route}/{part.base_name}", f"{folder}/part-{token}-{name}.csv")
                 target, place = open_path(folder)
                 target.create_dir(place, recursive=True)
-                found = target.get_file_info(fs.FileSelector(place))
-                own = [part for part in found if token in part.base_name]
-                for part in found:
-                    if token not in part.base_name and part.size:
-                        target.open_output_stream(part.path, compression=None).close()
+                own = [part for part in target.get_file_info(fs.FileSelector(place)) if token in part.base_name]
                 if not own:
                     with target.open_output_stream(f"{place}/part-{token}-none.csv", compression=None) as stream:
                         stream.write(f"{header}\n".encode())
@@ -87,3 +82,23 @@ def place_parts(routes: DataFrame, staged: str, out: str, token: str, header: st
             yield rows[["bucket", "output_key"]].assign(parts=counts)
 
     return spread(routes.select("bucket", "output_key", "route"), "route").mapInPandas(run, PLACED_SCHEMA)
+
+
+def empty_other_parts(places: DataFrame, out: str) -> DataFrame:
+    """Empty the parts at <out>/<bucket>/<output_key> that carry another token than the place's own.
+
+    Who reads such a folder without regard to tokens then finds the newest results only.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            counts = []
+            for bucket, output_key, token in zip(rows["bucket"], rows["output_key"], rows["token"]):
+                store, place = open_path(f"{out.rstrip('/')}/{bucket}/{output_key}")
+                old = [part for part in store.get_file_info(fs.FileSelector(place)) if part.size and token not in part.base_name]
+                for part in old:
+                    store.open_output_stream(part.path, compression=None).close()
+                counts.append(len(old))
+            yield rows[["bucket", "output_key"]].assign(parts=counts)
+
+    return spread(places.select("bucket", "output_key", "token"), "output_key").mapInPandas(run, PLACED_SCHEMA)

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pandas as pd
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,8 +77,6 @@ def locate(path_col, root: str, encoded: bool) -> tuple:
 
 def open_path(uri: str):
     """A pyarrow file system and path for a Spark-style file URI."""
-    import pyarrow.fs as pafs
-
     if uri.startswith("file:"):
         local = uri[len("file:") :]
         while local.startswith("//"):
@@ -128,6 +127,32 @@ def list_landing(spark: SparkSession, root: str) -> DataFrame:
     return inventory_of(files, root)
 
 
+def list_objects(spark: SparkSession, root: str) -> DataFrame:
+    """(bucket, source_key) of every object in the landing area, also of empty ones and of any name.
+
+    Upper folders are listed here, until there are files or enough folders to deal to tasks.
+    """
+    store, base = open_path(root)
+    folders, found = [base], []
+    while folders and not found and len(folders) < spark.sparkContext.defaultParallelism:
+        inside = [entry for folder in folders for entry in store.get_file_info(pafs.FileSelector(folder))]
+        folders = [entry.path for entry in inside if entry.type == pafs.FileType.Directory]
+        found = [entry.path for entry in inside if entry.type == pafs.FileType.File]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for folder in rows["path"]:
+                entries = open_path(root)[0].get_file_info(pafs.FileSelector(folder, recursive=True))
+                yield pd.DataFrame({"path": [entry.path for entry in entries if entry.type == pafs.FileType.File]}, dtype=object)
+
+    upper = spark.createDataFrame([(path,) for path in found], "path string")
+    lower = spread(spark.createDataFrame([(path,) for path in folders], "path string"), "path")
+    files = upper.unionByName(lower.mapInPandas(run, "path string"))
+    inner = F.substring(F.col("path"), len(base.rstrip("/")) + 2, 1 << 30)
+    bucket = F.substring_index(inner, "/", 1)
+    return files.select(bucket.alias("bucket"), F.substr(inner, F.length(bucket) + 2).alias("source_key"))
+
+
 def inventory_of(files: DataFrame, root: str) -> DataFrame:
     """Inventory rows for (path, size_bytes, landed_at) rows, e.g. one stream batch."""
     bucket, key = locate(F.col("path"), root, encoded=False)
@@ -141,8 +166,6 @@ def _prober(root: str):
     base = root.rstrip("/")
 
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import pyarrow.fs as pafs
-
         for pdf in batches:
             out = []
             for bucket, key in zip(pdf["bucket"], pdf["source_key"]):

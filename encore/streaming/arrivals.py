@@ -4,7 +4,10 @@ The store's events drop one small JSON record (bucket, source_key, landed_at) fo
 each landed object into an arrival folder. The stream takes these records in the
 order in which they came, at most `max_files` per trigger, and looks each object up
 where it landed. So no object is missed for its age, its name or its size, and
-the landing area is never listed. The checkpoint records which arrivals are done.
+the landing area is never listed. The checkpoint records which arrivals are done,
+and the stream's state holds the newest version of each object that was taken: a
+store may report an object any number of times, but it is taken once. An object that
+lands again under its old name is taken again, and replaces what it was.
 
 Exact distinct counts and row numbers are not supported on streaming
 DataFrames, so each micro-batch is processed with the batch operators inside
@@ -16,37 +19,61 @@ partitions and changes nothing.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.errors import AnalysisException
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from encore.functions.headers import passes_contract
 from encore.operators import enrich, kpis, manifest, serving
 from encore.plans import cumulative
-from encore.plans.files import read_snapshot, write_results
-from encore.session import use_utc
+from encore.plans.files import publish_results, write_kpis, write_results
+from encore.session import shared_root, use_utc
 from encore.sinks import serving as serving_table
 from encore.sinks.objects import ARCHIVE_SCHEMA, archive_objects
 from encore.sources.landing import FILE, LISTEN_OUTPUT, probe_objects, read_listen_files
+from encore.streaming.snapshots import Snapshots
 
 ARRIVAL_SCHEMA = "bucket STRING, source_key STRING, landed_at TIMESTAMP"
+TAKEN_SCHEMA = "bucket STRING, source_key STRING, again BOOLEAN"
 MAX_FILES_PER_TRIGGER = 3
 #: Spark drops stream input that is older than a week unless told otherwise.
 NEVER_TOO_OLD = "36500d"
 BATCH = "batch_id"
 
 
+def _newer_only(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """A row for an object whose arrival is newer than all that were reported before."""
+    newest = max(int(rows["landed"].max()) for rows in batches)
+    known = state.get[0] if state.exists else None
+    if known is None or newest > known:
+        state.update((newest,))
+        yield pd.DataFrame({"bucket": [key[0]], "source_key": [key[1]], "again": [known is not None]})
+
+
+def taken_once(reports: DataFrame) -> DataFrame:
+    """The objects that a stream of reports (bucket, source_key, landed_at) names, each version once.
+
+    `again` tells that an earlier version was taken before. Reports without a
+    landing time are all of one version. Reports that name no object are left out.
+    """
+    named = reports.where(F.col("bucket").isNotNull() & F.col("source_key").isNotNull())
+    landed = F.coalesce(F.unix_micros("landed_at"), F.lit(0)).alias("landed")
+    return named.select(*FILE, landed).groupBy(*FILE).applyInPandasWithState(
+        _newer_only, TAKEN_SCHEMA, "landed BIGINT", "append", GroupStateTimeout.NoTimeout
+    )
+
+
 def file_arrivals(spark: SparkSession, arrival_dir: str, max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """A stream of (bucket, source_key, landed_at), one row per arrival record.
+    """A stream of the objects that arrival records name, each version of an object once.
 
     Each record is a file of its own. Spark takes them by modification time, so
     records of objects that landed in the same millisecond may change places.
     """
-    return (
+    return taken_once(
         spark.readStream.schema(ARRIVAL_SCHEMA)
         .option("maxFilesPerTrigger", max_files)
         .option("maxFileAge", NEVER_TOO_OLD)
@@ -66,23 +93,6 @@ def overwrite_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "par
     )
 
 
-@dataclass
-class Snapshots:
-    """The song and user snapshots a stream enriches against.
-
-    `songs` and `users` give the snapshot in force; every batch asks anew, so that
-    a running stream sees a replaced snapshot.
-    """
-
-    songs: Callable[[], DataFrame]
-    users: Callable[[], DataFrame]
-
-    @classmethod
-    def at(cls, spark: SparkSession, songs: str, users: str) -> Snapshots:
-        """Snapshots kept at two paths, as Parquet or headered CSV."""
-        return cls(lambda: read_snapshot(spark, songs), lambda: read_snapshot(spark, users))
-
-
 class BatchContext:
     """What one micro-batch knows about its files, computed once."""
 
@@ -90,7 +100,11 @@ class BatchContext:
         self.spark = batch.sparkSession
         self.batch_id = batch_id
         self.root = landing_root
-        self.inventory = probe_objects(batch, landing_root).cache()
+        # The stream's state is saved by the tasks that compute the batch, so all of them run once, here.
+        shared_root(self.spark)
+        self.arrived = batch.checkpoint(eager=True)
+        self.idle = self.arrived.isEmpty()
+        self.inventory = probe_objects(self.arrived, landing_root).cache()
         self._accepted = None
         self._enriched = None
 
@@ -106,9 +120,15 @@ class BatchContext:
     def enriched(self, snaps: Snapshots) -> DataFrame:
         """The batch's enriched rows, computed once and shared by all handlers."""
         if self._enriched is None:
-            self._enriched = enrich.enrich_listens(self.listens(), snaps.songs(), snaps.users()).cache()
+            self._enriched = enrich.enrich_with_clean(self.listens(), *snaps.of_batch(self.batch_id)).cache()
         return self._enriched
 
+    @property
+    def name(self) -> str:
+        """The batch's name among those of all streams; a batch that is processed again keeps it."""
+        query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        return f"{query}-{self.batch_id}"
+
     def release(self) -> None:
         for df in (self.inventory, self._accepted, self._enriched):
             if df is not None:
@@ -144,6 +164,16 @@ def start(
 # handlers, one per output
 
 
+def if_any(handle: Callable[[BatchContext], None]) -> Callable[[BatchContext], None]:
+    """Leave out batches that bring no object, such as those of repeated reports."""
+
+    def run(ctx: BatchContext) -> None:
+        if not ctx.idle:
+            handle(ctx)
+
+    return run
+
+
 def record_arrivals(out: str) -> Callable[[BatchContext], None]:
     """Each arrival with its validation flag, in the partition of its batch."""
 
@@ -154,42 +184,38 @@ def record_arrivals(out: str) -> Callable[[BatchContext], None]:
     return handle
 
 
-def archive_consumed(spark: SparkSession, arrivals: str, landing: str, archive: str, before: int | None = None) -> None:
-    """Move files of recorded batches that aren't archived yet, and note them in the archive.
+def archive_consumed(spark: SparkSession, arrivals: str, landing: str, archive: str, batch_id: int) -> None:
+    """Move the files of one recorded batch, and note them in the archive's list of moves.
 
-    `arrivals` is what `record_arrivals` wrote. `before` leaves that batch and
-    later ones alone. Without it all go, which is right once the stream stopped.
+    `arrivals` is what `record_arrivals` wrote.
     """
-    taken = spark.read.parquet(arrivals)
-    if before is not None:
-        taken = taken.where(F.col(BATCH) < before)
-    log = f"{archive.rstrip('/')}/moves"
-    done = spark.read.schema(f"{ARCHIVE_SCHEMA}, {BATCH} BIGINT")
-    named = taken.select("bucket", F.col("source_key").alias("key"), BATCH)
-    try:
-        named = named.join(done.parquet(log), ["bucket", "key", BATCH], "left_anti")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    moved = archive_objects(named.withColumn("landed", F.lit(True)), landing, archive)
-    moved.join(named, ["bucket", "key"]).write.mode("append").parquet(log)
+    taken = spark.read.parquet(arrivals).where(F.col(BATCH) == batch_id)
+    named = taken.select("bucket", F.col("source_key").alias("key"), F.lit(True).alias("landed"))
+    overwrite_partition(archive_objects(named, landing, archive), f"{archive.rstrip('/')}/moves", batch_id)
 
 
 def archive_previous(arrivals: str, landing: str, archive: str) -> Callable[[BatchContext], None]:
-    """Archive the files of earlier batches, which have committed once a new batch runs."""
+    """Archive the files of the batch before, which has committed once a new batch runs."""
 
     def handle(ctx: BatchContext) -> None:
         if ctx.batch_id:
-            archive_consumed(ctx.spark, arrivals, landing, archive, before=ctx.batch_id)
+            archive_consumed(ctx.spark, arrivals, landing, archive, ctx.batch_id - 1)
 
     return handle
 
 
+def archive_last(spark: SparkSession, arrivals: str, landing: str, archive: str) -> None:
+    """Archive the files of the last batch, once the stream has stopped."""
+    last = spark.read.parquet(arrivals).agg(F.max(BATCH)).first()[0]
+    if last is not None:
+        archive_consumed(spark, arrivals, landing, archive, last)
+
+
 def write_enriched(out: str, snaps: Snapshots) -> Callable[[BatchContext], None]:
     def handle(ctx: BatchContext) -> None:
         overwrite_partition(ctx.enriched(snaps), out, ctx.batch_id)
 
-    return handle
+    return if_any(handle)
 
 
 def routed_results(out: str, run_ts: dt.datetime, snaps: Snapshots) -> Callable[[BatchContext], None]:
@@ -202,11 +228,11 @@ def routed_results(out: str, run_ts: dt.datetime, snaps: Snapshots) -> Callable[
     def handle(ctx: BatchContext) -> None:
         routes = manifest.route_files(ctx.accepted, run_ts)
         enriched = ctx.enriched(snaps)
-        write_results(enriched, routes, "processed_key", out)
-        write_results(kpis.genre_stats(enriched, by=FILE), routes, "genre_stats_key", out)
-        write_results(kpis.top_songs_per_genre(enriched, by=FILE), routes, "top_songs_key", out)
+        rows = write_results(enriched, routes, "processed_key", out)
+        written = [rows, *write_kpis(rows.rows, routes, out)]
+        publish_results(routes, out, f"{manifest.run_stamp(run_ts)}-{ctx.name}", *written)
 
-    return handle
+    return if_any(handle)
 
 
 def per_file_kpis(
@@ -222,7 +248,7 @@ def per_file_kpis(
             top = kpis.top_songs_per_genre(enriched, by=FILE)
             overwrite_partition(top, top_out, ctx.batch_id)
 
-    return handle
+    return if_any(handle)
 
 
 def serving_upsert(
@@ -247,29 +273,32 @@ def serving_upsert(
                 kpis.top_songs_per_genre(enriched, by=FILE), by=FILE
             )
             key = serving.TOP_SONGS_KEY
-        items = items.join(ctx.accepted.select(*FILE, "landed_at"), FILE)
+        version = serving.file_version(F.col("landed_at"), F.col("source_key"), F.col("bucket"))
+        items = items.join(ctx.accepted.select(*FILE, version.alias(serving_table.VERSION)), FILE)
         serving_table.upsert(
             ctx.spark,
             path,
             items,
             key,
             attrs,
-            update_order=[F.col("landed_at"), F.col("source_key"), F.col("bucket")],
             extra=["source_key"],
         )
 
-    return handle
+    return if_any(handle)
 
 
-def daily_kpis(
-    enriched_path: str, kpi_paths: dict[str, str], snaps: Snapshots
-) -> Callable[[BatchContext], None]:
-    """Append the batch's enriched rows by day and recompute every day it touches."""
+def daily_kpis(root: str, kinds: Sequence[str], snaps: Snapshots) -> Callable[[BatchContext], None]:
+    """Add the batch's enriched rows to the set at `root` and recompute every day it touches.
+
+    Files that arrived again replace their earlier rows.
+    """
 
     def handle(ctx: BatchContext) -> None:
-        cumulative.apply_load(ctx.spark, ctx.enriched(snaps), enriched_path, kpi_paths, str(ctx.batch_id))
+        again = ctx.arrived.where("again").join(ctx.inventory, FILE, "left_semi").select(*FILE)
+        replaced = None if again.isEmpty() else again
+        cumulative.apply_load(ctx.spark, ctx.enriched(snaps), root, kinds, ctx.name, replaced)
 
-    return handle
+    return if_any(handle)
 
 
 def chain(*handlers: Callable[[BatchContext], None]) -> Callable[[BatchContext], None]:

@@ -114,6 +114,12 @@ BODIES = [
     ("m5", '{"Records":[]}'),
     ("m6", '{bad'),
     ("m7", '{"Records":[{"s3":{"bucket":{"name":"b"}}}]}'),
+    ("m8", '{"Records":[{"s3":{"bucket":{"name":"b"},"object":{"key":"k"}}}]} and more'),
+    ("m9", '{"Records":[{"s3":{"bucket":{"name":"b"},"object":{"key":"k"}}}]}]'),
+    ("n1", '{"Event":"test"}, {"Records":[{"s3":{"bucket":{"name":"b"},"object":{"key":"k"}}}]}'),
+    ("n2", '{"Records":[7, {"s3":{"bucket":{"name":"b"},"object":{"key":"k \\u00e9"}}}, null]}'),
+    ("n3", None),
+    ("n4", ""),
 ]
 
 
@@ -123,6 +129,7 @@ def test_parse_notifications(spark):
     assert got == sorted([
         ("m1", 0, "landing", "in/a.csv"), ("m2", 0, "b", "x+y.csv"), ("m2", 1, "b", "z.csv"),
         ("m3", 0, "landing", "in/a.csv"), ("m7", 0, "b", None),
+        ("n2", 0, None, None), ("n2", 1, "b", "k é"), ("n2", 2, None, None),
     ], key=str)
     dec = {(r.message_id, r.record_index): r.key for r in manifest.parse_notifications(df, decode=True).collect()}
     assert dec[("m2", 0)] == "x y.csv"

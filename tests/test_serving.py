@@ -48,9 +48,22 @@ def test_later_update_wins(spark):
         SCHEMA + ", landed int, source_key string",
     )
     merged = serving.upsert_items(
-        store, upd, serving.TOP_SONGS_KEY, ATTRS, update_order=[F.col("landed")], extra=["source_key"]
-    ).collect()
-    assert [(r.track_name, r.source_key) for r in merged] == [("New", "f2")]
+        store, upd, serving.TOP_SONGS_KEY, ATTRS, version="landed", extra=["source_key"]
+    )
+    assert [(r.track_name, r.source_key) for r in merged.collect()] == [("New", "f2")]
+    late = serving.upsert_items(merged, upd.where("landed = 1"), serving.TOP_SONGS_KEY, ATTRS, version="landed", extra=["source_key"])
+    assert [(r.track_name, r.origin) for r in late.collect()] == [("New", "store")]
+
+
+def test_an_older_item_never_replaces_a_newer_one_in_the_table(spark, tmp_root):
+    path = f"{tmp_root}/versions"
+    store = spark.createDataFrame([("2024-06-01T00:00:00.000Z", "pop", "A", "9", "1")], SCHEMA)
+    serving_table.initialise(store, path, ATTRS)
+    for title, version in (("Second", "2"), ("First", "1"), ("Second again", "2")):
+        item = store.withColumn("track_name", F.lit(title)).withColumn("version", F.lit(version))
+        serving_table.upsert(spark, path, item, serving.TOP_SONGS_KEY, ATTRS)
+        expected = "Second again" if title == "Second again" else "Second"
+        assert [r.track_name for r in serving_table.read(spark, path).collect()] == [expected]
 
 
 def test_item_json_keeps_nulls(spark):

@@ -138,7 +138,7 @@ def test_consumed_files_are_archived_and_results_are_at_their_routes(spark, tmp_
     source = arrivals.file_arrivals(spark, f"{tmp_root}/came")
     arrivals.start(source, handler, landing, f"{tmp_root}/ck").awaitTermination()
     assert sorted(os.listdir(f"{landing}/bkt/in")) == ["d.csv", "e.csv", "f.csv"]
-    arrivals.archive_consumed(spark, out, landing, archive)
+    arrivals.archive_last(spark, out, landing, archive)
     assert os.listdir(f"{landing}/bkt/in") == []
     assert sorted(os.listdir(f"{archive}/bkt/archived/in")) == sorted(name for name, _, _ in FILES)
     moves = spark.read.parquet(f"{archive}/moves").collect()
@@ -152,7 +152,7 @@ def test_a_replaced_snapshot_is_used_from_the_next_batch_on(spark, tmp_root):
     names = ["track_id", "track_name", "track_genre", "artists", "album_name", "duration_ms"]
     spark.createDataFrame(SONGS, names).write.option("header", True).csv(songs)
     spark.createDataFrame(USERS, ["user_id", "user_name"]).write.option("header", True).csv(users)
-    write = arrivals.write_enriched(f"{tmp_root}/enriched", arrivals.Snapshots.at(spark, songs, users))
+    write = arrivals.write_enriched(f"{tmp_root}/enriched", arrivals.Snapshots.at(spark, songs, users, f"{tmp_root}/kept"))
 
     def handler(ctx):
         write(ctx)
