@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators import approx, enrich, kpis, manifest, quality, serving, sessions
+from encore.operators import approx, enrich, kpis, listening, manifest, quality, serving, sessions
 from encore.plans import cumulative
 from encore.session import scratch_path, use_utc
 from encore.sources.tables import Tables
@@ -191,6 +191,24 @@ def approx_daily_listeners(spark, root):
     return approx.approx_daily_listeners(_t(spark, root).listens)
 
 
+def genre_weekly_reach(spark, root):
+    """Plays and approximate listeners per genre over the last seven days, for every day, from stored summaries."""
+    path = scratch_path(spark, "listener-summaries")
+    approx.listener_summaries(enriched_all(spark, root)).write.mode("overwrite").parquet(path)
+    return approx.reach_by_day(spark.read.parquet(path))
+
+
+def genre_heard_time(spark, root):
+    """Listening time per day and genre as heard, a play ending when its listener starts a later one."""
+    return listening.genre_heard_time(enriched_all(spark, root), _t(spark, root).listens)
+
+
+def artist_stats(spark, root):
+    """Plays, listeners and tracks per day and credited artist."""
+    t = _t(spark, root)
+    return listening.artist_stats(t.listens, t.songs)
+
+
 # serving items and upserts
 
 
