@@ -5,24 +5,23 @@ bucket, key, size, landing time and first line. `list_landing` lists the whole
 area with Spark's binaryFile source, selecting only metadata columns so no
 content is read; `probe_objects` looks up only the objects a queue announced.
 Either reads each file's first line in a small per-task helper (one short read
-per file). Listen files are then read with the CSV source, one read per distinct
-header layout: Spark binds CSV columns by position, so files with different
-headers must never share a read. Each read binds columns by the header's names.
+per file). Listen files are then read by byte ranges in one pass. Fields are bound by
+the names in their own file's header, so the plan is the same for any number of files
+and headers.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from functools import reduce
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.functions.headers import BOM
+from encore.functions.headers import BOM, header_names
 from encore.functions.text import path_part
 
 LISTEN_OUTPUT = ["source_key", "user_id", "track_id", "listen_time", "device"]
@@ -39,8 +38,11 @@ INVENTORY_SCHEMA = T.StructType(
 )
 
 FILE = ["bucket", "source_key"]
-#: Paths that one read names, about.
-PATHS_PER_READ = 5_000
+#: A task reads about so much of a file, in pieces of this size.
+RANGE_BYTES = 64 << 20
+PIECE_BYTES = 1 << 20
+MOST_TASKS = 100_000
+LINE_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
 def spread(objects: DataFrame, *by: str) -> DataFrame:
@@ -215,32 +217,54 @@ def layout_names(header: str) -> list[str]:
     return out
 
 
-LISTEN_READ_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
-}
+def _column_place(names: Column, column: str) -> Column:
+    """Where a header has a column, from 1: the name written in lower case if it is there, else any; 0 for none."""
+    exact = F.array_position(names, column)
+    return F.when(exact > 0, exact).otherwise(F.array_position(F.transform(names, F.lower), column)).cast("int")
+
+
+def _whole_lines(source: pa.NativeFile, start: int, end: int) -> Iterator[str]:
+    """The lines that begin in [start, end) of a file, in pieces of about PIECE_BYTES; the file's first is left out."""
+    source.seek(max(start - 1, 0))
+    place, rest, inside = max(start - 1, 0), b"", False
+    while piece := source.read(PIECE_BYTES):
+        if not inside:
+            cut = piece.find(b"\n") + 1
+            place += cut or len(piece)
+            if not cut:
+                continue
+            if place >= end:
+                return
+            piece, inside = piece[cut:], True
+        # The last line that begins before the end is the first to finish at end - 1 or later.
+        last = piece.find(b"\n", max(end - 1 - place, 0)) + 1
+        place += len(piece)
+        cut = last or piece.rfind(b"\n") + 1
+        if cut:
+            yield (rest + piece[:cut]).decode("utf-8", "replace")
+            rest = piece[cut:]
+        else:
+            rest += piece
+        if last:
+            return
+    if rest:
+        yield rest.decode("utf-8", "replace")
 
 
-def _hidden_lines(files: DataFrame) -> DataFrame:
-    """Lines after the first of files that Spark's sources skip for their names (path, line)."""
+LINES_SCHEMA = "bucket string, source_key string, places array<int>, lines array<string>"
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import io
 
-        for rows in batches:
-            for uri in rows["path"]:
-                store, path = open_path(uri)
-                with store.open_input_stream(path, compression=None) as source:
-                    lines = io.TextIOWrapper(io.BufferedReader(source), "utf-8", "replace", newline="\n")
-                    next(lines, None)
-                    while part := lines.readlines(1 << 20):
-                        yield pd.DataFrame({"path": uri, "line": [line.rstrip("\r\n") for line in part]})
-
-    return spread(files.select("path"), "path").mapInPandas(run, "path string, line string").where("line != ''")
+def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            store, path = open_path(row["path"])
+            with store.open_input_file(path) as source:
+                for text in _whole_lines(source, row["start"], row["end"]):
+                    lines = text.replace("\r\n", "\n").removesuffix("\n").split("\n")
+                    yield pa.RecordBatch.from_pydict(
+                        {"bucket": [row["bucket"]], "source_key": [row["source_key"]], "places": [row["places"]], "lines": [lines]},
+                        pa.schema([("bucket", pa.string()), ("source_key", pa.string()), ("places", pa.list_(pa.int32())), ("lines", pa.list_(pa.string()))]),
+                    )
 
 
 def read_listen_files(
@@ -248,32 +272,27 @@ def read_listen_files(
 ) -> DataFrame:
     """Data lines of the given landed files, bound by header name and tagged by file.
 
-    `files` has path and header (inventory rows). Files with one header layout are
-    read together, about PATHS_PER_READ at a time. Spark's sources skip files
-    whose names begin with '_' or '.', so those are read line by line in tasks. A
-    missing column is null in all of a file's rows; values keep their exact text
-    and an empty field is null. `columns` may include bucket.
+    `files` are inventory rows. All are read in one pass, whatever their headers and
+    names: tasks take byte ranges and read the lines that begin there, each file's
+    layout travels with its lines, and Spark parses them. A missing column is null in
+    all of a file's rows; values keep their exact text and an empty field is null.
+    `columns` may include bucket.
     """
-    name = F.substring_index("path", "/", -1)
-    known = files.where(F.col("header").isNotNull()).withColumn("hidden", name.rlike("^[_.]"))
-    piece = F.pmod(F.xxhash64("path"), F.lit(1 + known.count() // PATHS_PER_READ))
-    groups = known.withColumn("piece", piece).groupBy("header", "hidden", "piece").agg(F.collect_list("path").alias("paths"))
-    parts = []
-    for group in groups.toLocalIterator():
-        names = layout_names(group["header"])
-        schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))])
-        if group["hidden"]:
-            lines = _hidden_lines(spark.createDataFrame([(path,) for path in group["paths"]], "path string"))
-            parsed = F.from_csv("line", ", ".join(f"_c{i} string" for i in range(len(names))), {**LISTEN_READ_OPTIONS, "header": "false"})
-            df = lines.select("path", parsed.alias("fields")).select("path", "fields.*")
-        else:
-            exact = [re.sub(r"([\[\]{}*?\\])", r"\\\1", path) for path in group["paths"]]
-            df = spark.read.options(**LISTEN_READ_OPTIONS).schema(schema).csv(exact)
-            df = df.withColumn("path", F.col("_metadata.file_path"))
-        bucket, key = locate(F.col("path"), root, encoded=not group["hidden"])
-        bound = {"bucket": bucket, "source_key": key}
-        bound |= {n: F.col(f"_c{i}") for i, n in enumerate(names) if n not in bound}
-        parts.append(df.select(*[bound.get(c, F.lit(None).cast("string")).alias(c) for c in columns]))
-    if not parts:
+    names = header_names(F.col("header"))
+    wanted = [name for name in columns if name not in FILE]
+    known = files.where(F.col("header").isNotNull())
+    width, ranges = known.agg(F.max(F.size(names)), F.sum(F.ceil(F.col("size_bytes") / RANGE_BYTES))).first()
+    if width is None:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in columns))
-    return reduce(DataFrame.unionByName, parts)
+    starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(RANGE_BYTES)))
+    parts = known.select(
+        "path", "bucket", "source_key", F.array(*[_column_place(names, name) for name in wanted]).alias("places"), starts.alias("start")
+    ).withColumn("end", F.col("start") + RANGE_BYTES)
+    tasks = max(spark.sparkContext.defaultParallelism, min(ranges, MOST_TASKS))
+    pieces = parts.repartition(tasks, "path", "start").mapInArrow(_read_ranges, LINES_SCHEMA)
+    lines = pieces.select(*FILE, "places", F.explode("lines").alias("line")).where(F.trim("line") != "")
+    schema = ", ".join(f"_c{k} string" for k in range(width))
+    fields = lines.select(*FILE, "places", F.from_csv("line", schema, LINE_OPTIONS).alias("fields"))
+    values = fields.select(*FILE, "places", F.array(*[F.col(f"fields._c{k}") for k in range(width)]).alias("value"))
+    bound = {name: F.get("value", F.col("places")[k] - 1).alias(name) for k, name in enumerate(wanted)}
+    return values.select(*[bound.get(name, F.col(name)) for name in columns])
