@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from encore.llm import classifier, decontamination, licenses, packing, passages, rules, sharding, simhash, suffixes, warc
+from encore.llm import classifier, decontamination, infilling, licenses, packing, passages, rules, sharding, simhash, suffixes, warc
 from encore.llm.labels import held_out, labelled_sample
 from encore.llm.statistics import text_statistics
 from encore.session import scratch_path
@@ -57,6 +57,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for filling in its middle, with digests of the output and of the restored text."""
+    return infilling.fill_in_middle_digests(infilling.store_frames(table(spark, folder, "documents")))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat ten words in a row of a benchmark item, and of which items."""
     leaks = decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
