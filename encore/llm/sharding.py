@@ -15,10 +15,10 @@ from encore.llm.files import stored
 SHARDS = 24
 #: Parcels per shard that ordinary groups are hashed to.
 PARCELS = 256
-#: A group of more than this share of a shard is cut into parcels of its own.
-LARGE = 1 / 64
+#: A group of more than this share of a shard would unbalance it, and is cut into parcels of the other share.
+WHOLE, CUT = 1 / 2, 1 / 64
 #: How much bytes, words and rows count in the dot product.
-WEIGHTS = (0.98, 0.01, 0.01)
+WEIGHTS = (0.8, 0.1, 0.1)
 #: Rows numbered by one task.
 NUMBERED = 20_000
 
@@ -26,12 +26,13 @@ NUMBERED = 20_000
 def place_parcels(sizes: np.ndarray, shards: int, weights: tuple[float, ...] = WEIGHTS) -> np.ndarray:
     """The shard of each parcel, given its size in each dimension.
 
-    Sizes and free capacity are taken as shares of what a shard gets if all are equal.
+    Sizes and free capacity are taken as shares of what a shard gets if all are equal. Parcels that are
+    large in any dimension come first.
     """
     share = sizes / np.maximum(sizes.sum(axis=0) / shards, 1)
     free = np.ones((shards, sizes.shape[1]))
     out = np.zeros(len(sizes), int)
-    for k in np.argsort(-share[:, 0], kind="stable"):
+    for k in np.argsort(-share.max(axis=1), kind="stable"):
         out[k] = (free @ (share[k] * weights)).argmax()
         free[out[k]] -= share[k]
     return out
@@ -41,7 +42,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """A shard from 0 on and a place in it for each document: doc_id, size, text_crc32, shard, slot.
 
     A document's size is that of its text in UTF-8 and 8 bytes for its id. Equal texts stay together
-    unless they are more than a small part of a shard. A null text is empty; repeated rows each get a
+    unless they are more than half of a shard. A null text is empty; repeated rows each get a
     place of their own; an empty table gives no rows.
     """
     spark, text = docs.sparkSession, F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -52,12 +53,12 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     )
     sized = stored(sized, "sizes")
     total = sized.agg(F.sum("size").alias("size"), F.count("*").alias("rows")).first()
-    limit = max(1, int((total.size or 0) / shards * LARGE))
+    share = max(1, int((total.size or 0) / shards))
 
-    # Their number is bounded: at most shards / LARGE groups can be above the limit.
+    # Their number is bounded: at most shards / WHOLE groups can be above the limit.
     large = sized.groupBy("equal").agg(F.sum("size").alias("held"), F.count("*").alias("copies"))
-    large = large.where((F.col("held") > limit) & (F.col("copies") > 1))
-    large = large.select("equal", F.ceil(F.col("held") / limit).alias("parts"))
+    large = large.where((F.col("held") > share * WHOLE) & (F.col("copies") > 1))
+    large = large.select("equal", F.ceil(F.col("held") / (share * CUT)).alias("parts"))
     part = F.pmod(F.xxhash64("doc_id", "equal"), F.col("parts"))
     parcel = F.when(F.col("parts").isNull(), F.pmod("equal", F.lit(shards * PARCELS))).otherwise(
         -1 - F.pmod(F.xxhash64("equal", part), F.lit(1 << 40))

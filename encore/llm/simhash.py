@@ -195,5 +195,6 @@ def without_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, most: in
     key = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
     _, smallest = _groups(prints, F.min(key), most)
     kept = smallest.select("component_id.kept_id", "component_id.kept_hash")
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_hash"))
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    # The rows are structs here, so that no column of theirs can be taken for one of these.
+    same = F.col("row.doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("row.text") == F.col("kept_hash"))
+    return docs.select(F.struct("*").alias("row")).join(kept, same, "left_semi").select("row.*").dropDuplicates(["doc_id", "text"])

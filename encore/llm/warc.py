@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from encore.llm.files import open_store
 
 MAGIC = b"\x1f\x8b\x08"
-#: Bytes read at a time.
-BLOCK = 1 << 20
+#: Compressed bytes that are decompressed at a time, and bytes of records that are passed on together.
+PIECE, PASSED_ON = 1 << 16, 8 << 20
 #: Compressed bytes that surely hold the beginning of a record's header.
 PROBE = 1 << 12
 RANGE_BYTES = 32 << 20
@@ -91,39 +91,57 @@ def list_archives(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path", "length")
 
 
-def _starts_record(source: pa.NativeFile, position: int) -> bool:
-    source.seek(position)
+class Forward:
+    """A file that is read forward, a stretch at a time; bytes are looked at again without another read."""
+
+    def __init__(self, source: pa.NativeFile, ahead: int):
+        self.source, self.ahead = source, ahead
+        self.start, self.held = 0, b""
+
+    def read(self, position: int, size: int) -> bytes:
+        """Bytes from a position on, fewer at the file's end."""
+        if not self.start <= position <= self.start + len(self.held):
+            self.start, self.held = position, b""
+        missing = position + size - self.start - len(self.held)
+        if missing > 0:
+            self.start, self.held = position, self.held[position - self.start :]
+            self.source.seek(self.start + len(self.held))
+            self.held += self.source.read(max(missing, self.ahead))
+        return self.held[position - self.start : position - self.start + size]
+
+
+def _starts_record(source: Forward, position: int) -> bool:
     try:
-        header = zlib.decompressobj(31).decompress(source.read(PROBE), 64)
+        header = zlib.decompressobj(31).decompress(source.read(position, PROBE), 64)
     except zlib.error:
         return False
     return re.match(rb"WARC/\d\.\d\r\n", header) is not None
 
 
-def _next_record(source: pa.NativeFile, low: int, high: int) -> int | None:
-    """The first position in [low, high) where a record starts."""
+def _next_record(source: Forward, low: int, high: int) -> int | None:
+    """The first position in [low, high) where a record starts; after a record that is usually the first."""
     while low < high:
-        source.seek(low)
-        block = source.read(min(BLOCK, high - low) + len(MAGIC) - 1)
+        if _starts_record(source, low):
+            return low
+        block = source.read(low + 1, min(source.ahead, high - low - 1) + len(MAGIC) - 1)
         at = block.find(MAGIC)
-        while at >= 0:
-            if _starts_record(source, low + at):
-                return low + at
-            at = block.find(MAGIC, at + 1)
-        low += BLOCK
+        if at >= 0:
+            low += 1 + at
+        else:
+            low += max(1, len(block) - len(MAGIC) + 2)
     return None
 
 
-def _inflate(source: pa.NativeFile, position: int) -> tuple[bytes, int]:
+def _inflate(source: Forward, position: int) -> tuple[bytes, int]:
     """The record at a position, and where it ends."""
-    source.seek(position)
-    member, parts = zlib.decompressobj(31), []
+    member, parts, at = zlib.decompressobj(31), [], position
     while not member.eof:
-        block = source.read(BLOCK if parts else BLOCK >> 4)
+        block = source.read(at, PIECE)
         if not block:
             raise ValueError(f"the record at byte {position} is cut off")
         parts.append(member.decompress(block))
-    return b"".join(parts), source.tell() - len(member.unused_data)
+        at += len(block)
+    return b"".join(parts), at - len(member.unused_data)
 
 
 def parse(data: bytes) -> dict:
@@ -168,13 +186,14 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
             for row in batch.to_pylist():
                 store, path = open_store(row["path"])
                 rows, held = [], 0
-                with store.open_input_file(path) as source:
+                with store.open_input_file(path) as file:
+                    source = Forward(file, range_bytes // 8 + 1)
                     at = _next_record(source, row["low"], row["high"])
                     while at is not None:
                         data, end = _inflate(source, at)
                         rows.append({"path": row["path"], "position": at} | parse(data))
                         held += len(data)
-                        if held > 8 * BLOCK:
+                        if held > PASSED_ON:
                             yield pa.RecordBatch.from_pylist(rows, schema)
                             rows, held = [], 0
                         at = _next_record(source, end, row["high"])

@@ -1,3 +1,4 @@
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -27,3 +28,19 @@ def test_shards_are_balanced_and_numbered_without_gaps(spark, monkeypatch):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert sharding.shard_documents(frame(spark, [])).count() == 0
+
+
+def test_sizes_and_equal_texts(spark):
+    """Equal texts share a shard unless half of one could not hold them."""
+    rows = [(k, f"text {k} é" * (k % 40)) for k in range(2000)] + [(3000 + k, "a group of copies " * 3) for k in range(150)]
+    found = sharding.shard_documents(frame(spark, rows), 8).collect()
+    texts, shards = dict(rows), defaultdict(set)
+    for row in found:
+        data = texts[row.doc_id].encode()
+        assert (row.size, row.text_crc32) == (len(data) + 8, zlib.crc32(data))
+        shards[texts[row.doc_id]].add(row.shard)
+    assert all(len(places) == 1 for places in shards.values())
+    sizes = Counter()
+    for row in found:
+        sizes[row.shard] += row.size
+    assert max(sizes.values()) < 1.05 * min(sizes.values())

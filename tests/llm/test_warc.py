@@ -1,4 +1,5 @@
 import gzip
+import random
 
 from pyspark.sql import functions as F
 
@@ -39,3 +40,33 @@ def test_archives_are_gzip_files_that_a_listing_finds(spark, tmp_root):
 
 def test_no_pages_give_no_archive(spark, tmp_root):
     assert warc.read_archives(written(spark, f"{tmp_root}/c", [])).count() == 0
+
+
+def test_archives_are_read_about_once(spark, tmp_root):
+    """Many small records; ranges may read a little of their neighbours."""
+    draw = random.Random(1)
+    rows = [(k, f"http://{k}", f"{k} {draw.getrandbits(8000):x}") for k in range(4000)]
+    archive = written(spark, f"{tmp_root}/d", rows).orderBy(F.desc("length")).first()
+    store, path = open_store(archive.path)
+
+    class Counted:
+        def __init__(self, file):
+            self.file, self.seek, self.bytes = file, file.seek, 0
+
+        def read(self, size):
+            data = self.file.read(size)
+            self.bytes += len(data)
+            return data
+
+    step, read, records = 1 << 18, 0, 0
+    with store.open_input_file(path) as file:
+        for low in range(0, archive.length, step):
+            counted = Counted(file)
+            source, high = warc.Forward(counted, step // 8 + 1), min(low + step, archive.length)
+            at = warc._next_record(source, low, high)
+            while at is not None:
+                records += 1
+                at = warc._next_record(source, warc._inflate(source, at)[1], high)
+            read += counted.bytes
+    assert records == archive.records
+    assert read < 1.5 * archive.length
