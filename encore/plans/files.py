@@ -251,7 +251,9 @@ def load_serving(
     """Upsert one KPI result set into its serving table, file by file in landing order.
 
     With `put`, the items that this load set are also sent to an external store:
-    put(table, items) runs on the executors and raises on failure.
+    put(table, items) runs on the executors and raises on failure. Each item has a
+    `version`; a store that keeps the greatest one of each key holds the same items
+    after loads that broke off, were repeated or came late.
 
     The serving table starts as a copy of `store` and is updated in place, day
     by day. Returns the table and the number of items put per file. A failing
@@ -278,7 +280,7 @@ def load_serving(
         extra=["source_key"],
     )
     if put:
-        serving_table.publish(merged.where("origin = 'update'").select(*attrs), partial(put, table))
+        serving_table.publish(merged.where("origin = 'update'").select(*attrs, serving_table.VERSION), partial(put, table))
     counts = items.groupBy(*FILE).agg(F.count(F.lit(1)).alias("items"))
     return serving_table.read(spark, path, [*attrs, "source_key"]), counts
 

@@ -132,3 +132,27 @@ def test_no_messages_is_a_no_op(spark, tmp_root):
     assert res.report.count() == 0
     assert os.path.exists(os.path.join(run.landing, "bkt", "in", "a.csv"))
     assert res.enriched.where(F.lit(True)).count() == 0
+
+
+def test_a_run_that_broke_off_leaves_earlier_results(spark, tmp_root):
+    """Its parts may be in place already; they count only when the run publishes them."""
+    run = _setup(spark, tmp_root)
+    messages = spark.createDataFrame([_message("m1", ["in/a.csv"])], "message_id string, body string")
+    prep = files.prepare(spark, run, messages)
+    assert files.enrich_files(spark, run, prep).count() == 3
+    other = files.write_results(spark.createDataFrame([("bkt", "in/a.csv", "9")], "bucket string, source_key string, user_id string"), prep.routes, "processed_key", run.out)
+    assert files.read_results(spark, run, "processed_key", files.ENRICHED_SCHEMA).count() == 3
+    files.publish_results(prep.routes, run.out, run.stamp, other)
+    place = f"{run.out}/bkt/{prep.routes.first().processed_key}"
+    assert [r.user_id for r in spark.read.option("header", True).csv(place).collect()] == ["9"]
+
+
+def test_missed_files_are_recovered_and_replace_nothing_newer(spark, tmp_root):
+    run = _setup(spark, tmp_root)
+    stores = spark.createDataFrame([], GS), spark.createDataFrame([], TS)
+    messages = spark.createDataFrame([_message("m1", ["in/bad.csv", "in/b+c.csv"])], "message_id string, body string")
+    late = files.Run(run.landing, run.out, run.songs, run.users, dt.datetime(2024, 6, 2, 13))
+    files.run_all(spark, run, spark.createDataFrame([_message("m0", ["in/a.csv"])], "message_id string, body string"), *stores, f"{tmp_root}/archive")
+    found = {r.source_key: tuple(r)[1:] for r in files.recover_missed_files(spark, late, messages, *stores).collect()}
+    # b c.csv landed after a.csv, so its one item of the day's pop replaces that of a.csv.
+    assert found == {"in/b c.csv": ("encoded", True, 2, 1, 1), "in/empty.csv": ("unannounced", False, 0, 0, 0)}

@@ -7,8 +7,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from encore.plans import cumulative
 from encore.sinks import serving as serving_table
 from encore.streaming import arrivals
+from encore.streaming.snapshots import Snapshots
 
 SONGS = [("A", "Alpha", "pop", "x", "y", "100"), ("B", "Beta", "rock", "x", "y", "200"), ("B", "Beta", "pop", "x", "y", "200")]
 USERS = [("1", "Ana"), ("2", "Bo")]
@@ -34,18 +36,18 @@ def _land(root):
     return os.path.join(root, "landing")
 
 
-def _arrive(root, name, minute):
+def _arrive(root, name, minute, landed=None):
     """The store's record of a landed file; its own age is what Spark sees."""
     os.makedirs(f"{root}/came", exist_ok=True)
     came = dt.datetime(2024, 6, 1, 0, minute, tzinfo=dt.timezone.utc)
     with open(f"{root}/came/{minute:03d}.json", "w") as f:
-        f.write(json.dumps({"bucket": "bkt", "source_key": f"in/{name}", "landed_at": came.isoformat()}))
+        f.write(json.dumps({"bucket": "bkt", "source_key": f"in/{name}", "landed_at": (landed or came).isoformat()}))
     os.utime(f"{root}/came/{minute:03d}.json", (came.timestamp(), came.timestamp()))
 
 
 @pytest.fixture()
 def snaps(spark):
-    return arrivals.Snapshots(
+    return Snapshots(
         lambda: spark.createDataFrame(SONGS, "track_id string, track_name string, track_genre string, artists string, album_name string, duration_ms string"),
         lambda: spark.createDataFrame(USERS, "user_id string, user_name string"),
     )
@@ -152,7 +154,7 @@ def test_a_replaced_snapshot_is_used_from_the_next_batch_on(spark, tmp_root):
     names = ["track_id", "track_name", "track_genre", "artists", "album_name", "duration_ms"]
     spark.createDataFrame(SONGS, names).write.option("header", True).csv(songs)
     spark.createDataFrame(USERS, ["user_id", "user_name"]).write.option("header", True).csv(users)
-    write = arrivals.write_enriched(f"{tmp_root}/enriched", arrivals.Snapshots.at(spark, songs, users, f"{tmp_root}/kept"))
+    write = arrivals.write_enriched(f"{tmp_root}/enriched", Snapshots.at(spark, songs, users, f"{tmp_root}/kept"))
 
     def handler(ctx):
         write(ctx)
@@ -163,3 +165,39 @@ def test_a_replaced_snapshot_is_used_from_the_next_batch_on(spark, tmp_root):
     arrivals.start(source, handler, landing, f"{tmp_root}/ck").awaitTermination()
     genres = {(r.batch_id, r.track_genre) for r in spark.read.parquet(f"{tmp_root}/enriched").collect()}
     assert genres == {(0, "pop"), (0, "rock"), (1, "new")}
+
+
+def test_a_repeated_report_changes_nothing_and_a_new_version_replaces_the_old(spark, tmp_root, snaps):
+    landing, root = _land(tmp_root), f"{tmp_root}/daily"
+    handler = arrivals.daily_kpis(root, ["genre_stats"], snaps)
+
+    def run():
+        source = arrivals.file_arrivals(spark, f"{tmp_root}/came")
+        arrivals.start(source, handler, landing, f"{tmp_root}/ck").awaitTermination()
+        found = cumulative.read_kpis(spark, root, "genre_stats").collect()
+        return {(str(r.day)[:10], r.track_genre): (r.listen_count, r.unique_listeners) for r in found}
+
+    first = run()
+    assert first["2024-06-01", "pop"] == (5, 2) and first["2024-06-02", "rock"] == (1, 1)
+    # The store reports a.csv and c.csv once more, after a restart.
+    for minute, (name, landed) in enumerate((("a.csv", 0), ("c.csv", 2)), 40):
+        _arrive(tmp_root, name, minute, dt.datetime(2024, 6, 1, 0, landed, tzinfo=dt.timezone.utc))
+    assert run() == first
+    # Then c.csv lands again with other lines.
+    with open(f"{landing}/bkt/in/c.csv", "w") as f:
+        f.write("user_id,track_id,listen_time\n2,A,2024-06-01 23:00:00\n")
+    _arrive(tmp_root, "c.csv", 50)
+    corrected = run()
+    assert corrected["2024-06-01", "pop"] == (6, 2) and ("2024-06-02", "rock") not in corrected
+
+
+def test_a_batch_that_is_processed_again_uses_the_same_snapshot(spark, tmp_root):
+    songs, users = f"{tmp_root}/songs", f"{tmp_root}/users"
+    names = ["track_id", "track_name", "track_genre", "artists", "album_name", "duration_ms"]
+    spark.createDataFrame(SONGS, names).write.option("header", True).csv(songs)
+    spark.createDataFrame(USERS, ["user_id", "user_name"]).write.option("header", True).csv(users)
+    snaps = Snapshots.at(spark, songs, users, f"{tmp_root}/kept")
+    assert snaps.of_batch(0)[0].count() == 3
+    spark.createDataFrame(SONGS[:1], names).write.mode("overwrite").option("header", True).csv(songs)
+    assert snaps.of_batch(1)[0].count() == 1
+    assert snaps.of_batch(0)[0].count() == 3
