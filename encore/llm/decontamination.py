@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, functions as F
 
 from encore.llm.files import stored
-from encore.llm.grams import gram_hashes, words
+from encore.llm.grams import runs_of_words, words
 
 GRAM_WORDS = 10
 #: A benchmark of at most this many different runs is broadcast, about 100 bytes each; a larger one is shuffled.
@@ -48,9 +46,8 @@ def found_runs(docs: DataFrame, grams: DataFrame, size: int = GRAM_WORDS) -> Dat
         keys = F.broadcast(keys)
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words("text").alias("doc_words"))
-    runs = [texts.select("doc_id", "text_hash", F.posexplode(gram_hashes("doc_words", n)).alias("start", "gram"))
-            for n in sorted(n for n, _ in lengths) or [size]]
-    found = reduce(DataFrame.unionAll, runs).join(keys, "gram")
+    runs = runs_of_words(texts, "doc_words", sorted(n for n, _ in lengths) or [size]).drop("run")
+    found = runs.join(keys, "gram")
     return found.groupBy(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash")).agg(
         F.sort_array(F.collect_set(F.struct("start", "gram_words", "gram"))).alias("found")
     )

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 #: ASCII characters other than digits and lower-case letters end a word.
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -21,10 +22,16 @@ def words(text: str) -> Column:
     return F.array_remove(F.split(lowered, _BETWEEN), "")
 
 
-def gram_hashes(words_column: str, size: int) -> Column:
-    """The hash of each run of `size` words, in order; none if there are fewer words."""
-    held = F.col(words_column)
-    hashed = F.transform(
-        F.sequence(F.lit(1), F.size(held) - size + 1), lambda at: F.xxhash64(F.slice(held, at, size))
-    )
-    return F.when(F.size(held) >= size, hashed).otherwise(F.array().cast("array<long>"))
+def runs_of_words(texts: DataFrame, held: str, sizes: Iterable[int]) -> DataFrame:
+    """Every run of so many words, for each of the sizes, in place of the column of words.
+
+    Adds start (the run's first word, from 0), run (its words) and gram (their hash). The texts' words are
+    split once for all sizes. Texts with fewer words have no run.
+    """
+    # Plain explodes and slices stay in generated code, which a lambda over the array would leave.
+    places = F.when(F.size(held) > 0, F.sequence(F.lit(1), F.size(held)))
+    placed = texts.select("*", F.explode(places).alias("_at"))
+    sized = placed.select("*", F.explode(F.array(*[F.lit(size) for size in sizes])).alias("_size"))
+    whole = sized.where(F.col("_at") + F.col("_size") <= F.size(held) + 1)
+    runs = whole.withColumns({"start": F.col("_at") - 1, "run": F.slice(held, F.col("_at"), F.col("_size"))})
+    return runs.withColumn("gram", F.xxhash64("run")).drop(held, "_at", "_size")

@@ -1,3 +1,4 @@
+import random
 import string
 
 from corpus import frame, made_up_texts
@@ -5,6 +6,7 @@ from pyspark.sql import functions as F
 
 from encore.llm import decontamination, licenses
 from encore.llm.grams import words as words_of
+from encore.llm.license_texts import BSD_2_CLAUSE, MIT
 
 
 def plain_words(text):
@@ -82,3 +84,44 @@ def test_runs_are_gathered_for_each_text(spark):
     assert sorted(len(row.found) for row in found) == [1] * 21 + [2]
     assert sorted(row.n_hit for row in decontamination.find_leaks(docs, benchmark).collect()) == [0] + [10] * 21 + [20]
     assert decontamination.without_leaks(docs, benchmark).count() == 1
+
+
+def test_items_of_all_lengths_are_found_in_one_pass_over_the_documents(spark):
+    text = " ".join(f"w{k}" for k in range(40))
+    own = text.split()
+    docs = frame(spark, [(1, text), (2, " ".join(own[3:6])), (3, "w1 w3"), (4, "")])
+    items = [("three", own[3:6]), ("seven", own[8:15]), ("twelve", own[20:32]), ("none", ["w1", "w3", "w5"])]
+    benchmark = spark.createDataFrame([(name, " ".join(run)) for name, run in items], "item_id string, text string")
+    found = {row.doc_id: (row.n_hit, row.items) for row in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {1: (22, ["seven", "three", "twelve"]), 2: (3, ["three"]), 3: (0, []), 4: (0, [])}
+
+    def leaves(some):
+        runs = decontamination.found_runs(docs, decontamination.benchmark_grams(some))
+        return runs._jdf.queryExecution().optimizedPlan().collectLeaves().size()
+
+    assert leaves(benchmark) == leaves(benchmark.where("item_id = 'three'"))
+
+
+def test_exact_names_match_a_plain_search(spark):
+    draw = random.Random(5)
+    vocabulary = "gnu general public license apache cc by mit x".split()
+    rows = [(k, " ".join(draw.choices(vocabulary, k=draw.randint(0, 400)))) for k in range(60)]
+    found = {row.doc_id: row for row in licenses.license_scan(frame(spark, rows)).collect()}
+    for doc_id, text in rows:
+        own, places = text.split(), []
+        for label, phrase in licenses.PHRASES:
+            size = len(phrase.split())
+            places += [(k, label) for k in range(len(own)) if own[k : k + size] == phrase.split()]
+        row, starts = found[doc_id], [k for k, _ in places]
+        assert (row.n_words, row.n_base, row.first_word, row.last_word, row.base_labels) == (
+            len(own), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places})))
+
+
+def test_whole_license_texts(spark):
+    changed = MIT.replace("free of charge", "without any charge at all").replace("publish, distribute, ", "")
+    half = " ".join(MIT.split()[:80])
+    rows = [(1, f"int main\n{MIT} return 0"), (2, changed), (3, half), (4, BSD_2_CLAUSE), (5, "x " * 70)]
+    found = {row.doc_id: row.labels.split(",") for row in licenses.license_scan(frame(spark, rows)).collect()}
+    assert found == {1: ["mit", "mit-text"], 2: ["mit-text"], 3: ["mit"], 4: ["bsd", "bsd-2-clause-text"], 5: [""]}
+    exact = licenses.license_mentions(frame(spark, rows), [("whole", MIT, True)]).collect()
+    assert [(row.doc_id, row.first_word, row.alike) for row in exact] == [(1, 2, 1.0)]
