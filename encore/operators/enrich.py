@@ -115,3 +115,24 @@ def enrich_with_clean(
         with_users.withColumn("listen_time", parse_listen_time(F.col("listen_time")))
         .select(*[c for c in ("bucket", *ENRICHED_COLUMNS) if c in with_users.columns])
     )
+
+
+def changed_tracks(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Tracks whose clean rows differ between two catalogs, with the enriched rows that each play had before (copies)."""
+    sides = [clean_songs(songs).withColumn("before", F.lit(had)) for songs, had in ((before, 1), (now, 0))]
+    rows = sides[0].unionByName(sides[1]).where(F.col("track_id").isNotNull())
+    rows = rows.groupBy(*SONG_COLUMNS).agg(F.sum("before").alias("before"), F.count(F.lit(1)).alias("catalogs"))
+    tracks = rows.groupBy("track_id").agg(F.sum("before").alias("before"), F.min("catalogs").alias("catalogs"))
+    return tracks.where(F.col("catalogs") < 2).select("track_id", F.greatest("before", F.lit(1)).alias("copies"))
+
+
+def enrich_again(enriched: DataFrame, changed: DataFrame, songs: DataFrame) -> DataFrame:
+    """The enriched rows of changed tracks (see changed_tracks) with the songs of another catalog.
+
+    A play that had a row for each of several songs becomes one play first.
+    """
+    own = [name for name in enriched.columns if name not in SONG_ATTRIBUTES]
+    plays = enriched.join(changed, "track_id").groupBy(*own, "copies").agg(F.count(F.lit(1)).alias("rows"))
+    each = F.explode(F.sequence(F.lit(1), (F.col("rows") / F.col("copies")).cast("int")))
+    plays = plays.select(*own, each.alias("play"))
+    return fill_unknown(plays.join(typed_songs(songs), "track_id", "left")).select(enriched.columns)

@@ -188,3 +188,21 @@ def genre_daily_share(enriched: DataFrame) -> DataFrame:
         "day_listeners",
         safe_average(F.col("unique_listeners"), F.col("day_listeners")).alias("listener_share"),
     )
+
+
+def changed_stats(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Days and genres whose plays, listeners or time differ between two tables of genre KPIs, with both figures.
+
+    The figures of a table that lacks the group are null.
+    """
+    figures = ["listen_count", "unique_listeners", "total_listen_time"]
+
+    def side(stats: DataFrame, own: str) -> DataFrame:
+        values = [F.col(name) if age == own else F.lit(None).cast("bigint") for name in figures for age in ("old", "new")]
+        names = [f"{age}_{name}" for name in figures for age in ("old", "new")]
+        return stats.select("day", "track_genre", *[value.alias(name) for value, name in zip(values, names)])
+
+    both = side(before, "old").unionByName(side(after, "new"))
+    paired = both.groupBy("day", "track_genre").agg(*[F.max(name).alias(name) for name in both.columns[2:]])
+    same = [F.col(f"old_{name}").eqNullSafe(F.col(f"new_{name}")) for name in figures]
+    return paired.where(~(same[0] & same[1] & same[2]))

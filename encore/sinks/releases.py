@@ -50,6 +50,11 @@ class Table:
     def without_days(self, days: set[str]) -> Table:
         return Table(self.schema, {name: size for name, size in self.folders.items() if day_of_folder(name) not in days})
 
+    def split(self, names: set[str]) -> tuple[Table, Table]:
+        """The named folders, and the others."""
+        named = {name: size for name, size in self.folders.items() if name in names}
+        return Table(self.schema, named), Table(self.schema, {name: size for name, size in self.folders.items() if name not in names})
+
     def plus(self, other: Table) -> Table:
         return Table(other.schema, self.folders | other.folders)
 
