@@ -24,7 +24,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from encore.functions.headers import passes_contract
@@ -135,6 +135,22 @@ class BatchContext:
                 df.unpersist()
 
 
+def start_small(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a stream of small batches, whose shuffles and state have no more partitions than there are cores.
+
+    Spark doesn't merge small partitions in streams with state, so each batch would run
+    all of the session's partitions in every step. A stream that is restarted keeps the
+    number in its checkpoint.
+    """
+    name = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(usual), spark.sparkContext.defaultParallelism)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(name, usual)
+
+
 def start(
     stream: DataFrame,
     handler: Callable[[BatchContext], None],
@@ -158,7 +174,7 @@ def start(
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_small(writer, stream.sparkSession)
 
 
 # handlers, one per output

@@ -201,3 +201,19 @@ def test_a_batch_that_is_processed_again_uses_the_same_snapshot(spark, tmp_root)
     spark.createDataFrame(SONGS[:1], names).write.mode("overwrite").option("header", True).csv(songs)
     assert snaps.of_batch(1)[0].count() == 1
     assert snaps.of_batch(0)[0].count() == 3
+
+
+def test_stream_has_no_more_state_partitions_than_cores(spark, tmp_root):
+    os.makedirs(f"{tmp_root}/came")
+    with open(f"{tmp_root}/came/1.json", "w") as file:
+        json.dump({"bucket": "b", "source_key": "k", "landed_at": "2024-06-01T00:00:00Z"}, file)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        stream = arrivals.file_arrivals(spark, f"{tmp_root}/came")
+        arrivals.start(stream, lambda batch: None, tmp_root, f"{tmp_root}/ck").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    state = [name for name in os.listdir(f"{tmp_root}/ck/state/0") if name.isdigit()]
+    assert len(state) == spark.sparkContext.defaultParallelism
