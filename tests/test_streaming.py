@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from encore.plans import cumulative
 from encore.sinks import serving as serving_table
-from encore.streaming import arrivals
+from encore.streaming import arrivals, notifications
 from encore.streaming.snapshots import Snapshots
 
 SONGS = [("A", "Alpha", "pop", "x", "y", "100"), ("B", "Beta", "rock", "x", "y", "200"), ("B", "Beta", "pop", "x", "y", "200")]
@@ -203,6 +203,22 @@ def test_a_batch_that_is_processed_again_uses_the_same_snapshot(spark, tmp_root)
     assert snaps.of_batch(0)[0].count() == 3
 
 
+def test_many_polls_share_a_batch(spark, tmp_root):
+    # Made-up messages; the fifth and the last announce nothing.
+    queue = f"{tmp_root}/queue"
+    os.makedirs(queue)
+    for n in range(8):
+        record = {"s3": {"bucket": {"name": "b"}, "object": {"key": f"k{n}"}}}
+        body = json.dumps({"Records": [] if n in (4, 7) else [record]})
+        with open(f"{queue}/{n}.json", "w") as file:
+            json.dump({"message_id": f"m{n % 2}", "sent_at": f"2024-06-01T00:00:0{n}Z", "receive_count": 1, "body": body}, file)
+        os.utime(f"{queue}/{n}.json", (n + 1, n + 1))
+    notifications.record_polls(spark, queue, f"{tmp_root}/polls", f"{tmp_root}/ck").awaitTermination()
+    rows = spark.read.parquet(f"{tmp_root}/polls")
+    assert sorted((row.poll, row.key) for row in rows.collect()) == [(n // 3, f"k{n}") for n in (0, 1, 2, 3, 5, 6)]
+    assert rows.select("batch_id").distinct().count() == 1
+
+
 def test_stream_has_no_more_state_partitions_than_cores(spark, tmp_root):
     os.makedirs(f"{tmp_root}/came")
     with open(f"{tmp_root}/came/1.json", "w") as file:
