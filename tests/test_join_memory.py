@@ -36,7 +36,7 @@ LISTENS = ", ".join(f"{name} string" for name in enrich.LISTEN_COLUMNS)
 SONGS = ", ".join(f"{name} string" for name in enrich.SONG_COLUMNS)
 
 
-@pytest.mark.parametrize("kpi", [kpis.genre_stats, kpis.genre_stats_sql])
+@pytest.mark.parametrize("kpi", [kpis.genre_stats, kpis.genre_stats_sql, kpis.genre_daily_share])
 def test_plays_are_dealt_by_listener_before_they_are_grouped(spark, kpi):
     plays = [("f", f"u{n % 5}", "hot", "2024-06-01 10:00:00", None) for n in range(40)] + [("f", None, "hot", None, None)]
     songs = spark.createDataFrame([("hot", "Title", "pop", None, None, "1000")], SONGS)
