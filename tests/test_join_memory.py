@@ -2,7 +2,7 @@
 
 import pytest
 
-from encore.operators import enrich, kpis
+from encore.operators import enrich, kpis, quality
 
 
 @pytest.mark.parametrize("broadcast", ["-1", "10MB"])
@@ -47,3 +47,12 @@ def test_plays_are_dealt_by_listener_before_they_are_grouped(spark, kpi):
     assert "REPARTITION_BY_NUM" in above[dealt:].split("\n")[0]
     assert "Aggregate" in above[:dealt] and "Aggregate" not in above[dealt:]
     assert sorted((str(row.day)[:10], row.listen_count, row.unique_listeners) for row in stats.collect()) == [("2024-06-01", 40, 5), ("None", 1, 0)]
+
+
+def test_only_listens_of_unknown_tracks_are_grouped(spark):
+    plays = [(file, "u", track, None, None) for file in "ab" for track in ("hot", "hot", "gone", None)]
+    songs = spark.createDataFrame([("hot", "Title", "pop", None, None, "1000")], SONGS)
+    found = quality.unmatched_tracks(spark.createDataFrame(plays + plays[:4], LISTENS), songs)
+    grouped, below = plan_of(found).split("ShuffledHashJoin")
+    assert "source_key" in grouped and below.count("HashAggregate") == 2, "below the join, only the catalog is grouped"
+    assert [tuple(row) for row in found.collect()] == [("gone", 3, 2)]
