@@ -119,6 +119,21 @@ def test_files_are_read_whatever_their_names_and_headers(spark, tmp_root):
     }
 
 
+def test_rows_go_to_their_places_without_a_join(spark, tmp_root, monkeypatch):
+    run, plans, write = _setup(spark, tmp_root), [], files.write_csv
+
+    def watched(rows, *more):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        write(rows, *more)
+
+    monkeypatch.setattr(files, "write_csv", watched)
+    prep = files.prepare(spark, run, spark.createDataFrame([_message("m1", ["in/a.csv", "in/b c.csv"])], "message_id string, body string"))
+    files.enrich_files(spark, run, prep)
+    assert len(plans) == 1 and "Join" not in plans[0]
+    found = files.read_results(spark, run, "processed_key", files.ENRICHED_SCHEMA)
+    assert {r.source_key: r["count"] for r in found.groupBy("source_key").count().collect()} == {"in/a.csv": 3, "in/b c.csv": 2}
+
+
 def test_objects_are_dealt_to_many_tasks(spark, tmp_root):
     pairs = spark.range(5000).select(F.lit("bkt").alias("bucket"), F.col("id").cast("string").alias("source_key"))
     assert probe_objects(pairs, tmp_root).rdd.getNumPartitions() >= 8
