@@ -62,6 +62,22 @@ def test_listens_bind_by_header_name(spark, landing):
     ]
 
 
+def test_small_files_share_tasks(spark, tmp_root):
+    for n in range(30):
+        _write(f"{tmp_root}/l/bkt/{n}.csv", "user_id,track_id,listen_time\n1,A,t\n")
+    rows = read_listen_files(spark, list_landing(spark, f"{tmp_root}/l"), f"{tmp_root}/l")
+    assert rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert rows.count() == 30
+
+
+def test_lines_with_and_without_quotes_are_read_alike(spark, tmp_root):
+    lines = ['1,A,,x', '"1","A",,x', "1,A", '"1",A', ",,", '"",A,', "1,a\rb, t ", '1,"a\rb", t ']
+    _write(f"{tmp_root}/l/bkt/a.csv", "\n".join(["user_id,track_id,listen_time", *lines]) + "\n")
+    found = read_listen_files(spark, list_landing(spark, f"{tmp_root}/l"), f"{tmp_root}/l", ["user_id", "track_id", "listen_time"])
+    a, b = ("1", "A", None), ("1", "a\rb", " t ")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([a] * 4 + [(None, None, None), (None, "A", None), b, b], key=str)
+
+
 TRICKY = [
     ("a,b", 'say "hi"', "line\nbreak", "  padded  ", "NA", 1, dt.datetime(2024, 6, 1, 1, 2, 3, 456789), 12345678.5),
     (None, "Ünïcødé ✓", "x" * 5000, "\\back\\slash", "null", None, None, None),
